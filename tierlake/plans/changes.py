@@ -72,16 +72,3 @@ SELECT {CUSTOMER_COLUMNS} FROM customers
 UNION ALL
 SELECT {CUSTOMER_COLUMNS} FROM latest d
 WHERE d.op = 'I' AND NOT EXISTS (SELECT 1 FROM customers t WHERE t.id = d.id)"""
-
-DAILY_REPLAY_RESULT_SQL = f"""
-WITH dated AS (
-  SELECT *, CAST(updated_at AS DATE) AS day FROM customer_updates WHERE updated_at IS NOT NULL),
-last_day AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY day DESC,
-      updated_at DESC NULLS LAST, op DESC NULLS LAST, name DESC NULLS LAST,
-      sex DESC NULLS LAST, address DESC NULLS LAST, phone DESC NULLS LAST,
-      email DESC NULLS LAST, photo_url DESC NULLS LAST, birth_date DESC NULLS LAST,
-      profession DESC NULLS LAST) AS rn FROM dated) WHERE rn = 1)
-SELECT {CUSTOMER_COLUMNS} FROM customers c WHERE NOT EXISTS (SELECT 1 FROM last_day l WHERE l.id = c.id)
-UNION ALL
-SELECT {CUSTOMER_COLUMNS} FROM last_day WHERE op <> 'D'"""

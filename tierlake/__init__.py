@@ -23,3 +23,21 @@ from datetime import date
 DEFAULT_RUN_DATE = date(2027, 1, 1)
 """Run date used for ages when a job is not given one (the day after the
 change batch's time span ends)."""
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers.
+
+    Pandas UDFs, ``mapInPandas`` hooks and ``foreachPartition`` writers then
+    run on executors that do not have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

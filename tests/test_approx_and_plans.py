@@ -73,6 +73,10 @@ def test_log_transform_has_no_shuffle(spark, sf001):
 
 
 def test_error_filter_is_pushed_to_the_scan(spark, sf001):
-    plan = _plan(logs.error_events(read_table(spark, sf001, "log_lines")))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(logs.error_events(read_table(spark, sf001, "log_lines")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(log_group,/fn/source-loader)" in plan
     assert "StringContains(message,Error)" in plan

@@ -22,7 +22,7 @@ def publish(spark: SparkSession, database: str, locations: Mapping[str, str]) ->
     for table, location in locations.items():
         qualified = f"{_quote(database)}.{_quote(table)}"
         loc = location.replace("'", "\\'")
-        if spark.catalog.tableExists(table, database):
+        if spark.catalog.tableExists(f"{database}.{table}"):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{loc}'")
         else:
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{loc}'")

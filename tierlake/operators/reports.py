@@ -132,15 +132,14 @@ def customers_without_flights(customers: DataFrame, flights: DataFrame) -> DataF
 def hot_customer_keys(flights: DataFrame, share: float = 0.01) -> DataFrame:
     """Customer keys whose flight rows exceed ``share`` of all flight rows.
 
-    The total is a one-row aggregate joined back by broadcast (its size is one
-    row by construction).
+    The total is a scalar subquery, evaluated once and inlined as a literal,
+    so no join is needed to compare each key's count with it.
     """
     per_key = flights.groupBy("customer_id").agg(F.count(F.lit(1)).alias("row_count"))
-    total = flights.agg(F.count(F.lit(1)).alias("total"))
-    return (per_key.crossJoin(F.broadcast(total))
-            .where(F.col("row_count") > F.lit(share) * F.col("total"))
+    total = flights.agg(F.count(F.lit(1))).scalar()
+    return (per_key.where(F.col("row_count") > F.lit(share) * total)
             .select("customer_id", "row_count",
-                    (F.col("row_count") / F.col("total")).cast("double").alias("row_share")))
+                    (F.col("row_count") / total).cast("double").alias("row_share")))
 
 
 def profile_fanout(customers: DataFrame, vehicles: DataFrame, credit: DataFrame,
@@ -162,23 +161,17 @@ def profile_fanout(customers: DataFrame, vehicles: DataFrame, credit: DataFrame,
 def customer_flight_items(customers: DataFrame, flights: DataFrame) -> DataFrame:
     """One nested item per customer: sorted distinct airports and airlines and flight count.
 
-    Flights are pre-aggregated per (customer, airport) and (customer, airline)
-    before any list is built, so a hot customer's list holds one entry per
-    distinct value rather than one per row.
+    One aggregation per customer key builds both sets and the count; the
+    sets are de-duplicated on each mapper before the shuffle, so a hot
+    customer's lists hold one entry per distinct value rather than one per
+    row, and the memory per key is bounded by its distinct values.
     """
-    f = flights.select(F.col("customer_id").alias("ck"), "airport", "airline")
-    counts = f.groupBy("ck").agg(F.count(F.lit(1)).alias("flight_rows"))
-    airports = (f.where(F.col("airport").isNotNull()).select("ck", "airport").distinct()
-                .groupBy(F.col("ck").alias("ak"))
-                .agg(F.array_sort(F.collect_list("airport")).alias("airports")))
-    airlines = (f.where(F.col("airline").isNotNull()).select("ck", "airline").distinct()
-                .groupBy(F.col("ck").alias("lk"))
-                .agg(F.array_sort(F.collect_list("airline")).alias("airlines")))
+    per_key = (flights.groupBy(F.col("customer_id").alias("ck"))
+               .agg(F.count(F.lit(1)).alias("flight_rows"),
+                    F.array_sort(F.collect_set("airport")).alias("airports"),
+                    F.array_sort(F.collect_set("airline")).alias("airlines")))
     empty = F.array().cast("array<string>")
-    out = (customers.select("id", "name")
-           .join(counts, F.col("id") == F.col("ck"), "left")
-           .join(airports, F.col("id") == F.col("ak"), "left")
-           .join(airlines, F.col("id") == F.col("lk"), "left"))
+    out = customers.select("id", "name").join(per_key, F.col("id") == F.col("ck"), "left")
     return out.select("id", "name",
                       F.coalesce("airports", empty).alias("airports"),
                       F.coalesce("airlines", empty).alias("airlines"),

@@ -16,6 +16,7 @@ the table or is merged into it (:class:`MergeSpec`).
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
@@ -117,24 +118,42 @@ def build_mart_with_sql(spark: SparkSession, store: TableStore, inputs: Sequence
     return save(store, GOLD, mart, spark.sql(sql), merge, props)
 
 
+def each_table(work: Callable[[str], object], tables: Sequence[str]) -> None:
+    """Run one table's write per table, concurrently.
+
+    The tables of one layer are independent, so their Spark jobs are
+    submitted from separate threads and share the cluster; the call returns
+    when all are committed and raises the first failure.
+    """
+    if len(tables) <= 1:
+        for t in tables:
+            work(t)
+        return
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for future in [pool.submit(work, t) for t in tables]:
+            future.result()
+
+
 def write_bronze(spark: SparkSession, store: TableStore, landing: Mapping[str, str],
                  tables: Sequence[str] = ENTITY_TABLES, fmt: str = "parquet",
                  key: str | None = None) -> None:
     """Landing snapshot -> bronze allow-list, one committed table per source."""
-    for t in tables:
-        if _done(store, BRONZE, t, key):
-            continue
-        landed = scan_files(spark, landing[t], fmt, SCHEMAS.get(t))
-        store.write(BRONZE, t, refine.bronze_project(landed, t), {"run_key": key})
+    def one(t: str) -> None:
+        if not _done(store, BRONZE, t, key):
+            landed = scan_files(spark, landing[t], fmt, SCHEMAS.get(t))
+            store.write(BRONZE, t, refine.bronze_project(landed, t), {"run_key": key})
+
+    each_table(one, tables)
 
 
 def write_silver(store: TableStore, as_of: date, tables: Sequence[str] = ENTITY_TABLES,
                  key: str | None = None) -> None:
     """Stored bronze -> silver refinements, one run date for the whole run."""
-    for t in tables:
-        if _done(store, SILVER, t, key):
-            continue
-        store.write(SILVER, t, refine.refine(t, store.read(BRONZE, t), as_of), {"run_key": key})
+    def one(t: str) -> None:
+        if not _done(store, SILVER, t, key):
+            store.write(SILVER, t, refine.refine(t, store.read(BRONZE, t), as_of), {"run_key": key})
+
+    each_table(one, tables)
 
 
 def mart(name: str, silver: Callable[[str], DataFrame]) -> DataFrame:
@@ -149,14 +168,16 @@ def mart(name: str, silver: Callable[[str], DataFrame]) -> DataFrame:
 def write_gold(store: TableStore, key: str | None = None,
                names: Sequence[str] = (FLIGHT_MART, PROFILE_MART)) -> None:
     """Stored silver -> the gold marts; each mart is written after all its inputs exist."""
-    for name in names:
+    def one(name: str) -> None:
         if _done(store, GOLD, name, key):
-            continue
+            return
         missing = [t for t in GOLD_INPUTS[name] if not store.exists(SILVER, t)]
         if missing:
             raise FileNotFoundError(f"mart {name} needs silver tables {missing}")
         store.write(GOLD, name, mart(name, lambda t: store.read(SILVER, t)), {"run_key": key})
 
+    each_table(one, names)
+
 
 def landing_paths(source_dir: str, tables: Sequence[str] = ENTITY_TABLES) -> dict[str, str]:
     """Landing snapshot folder of each operational table under ``source_dir``."""

@@ -7,7 +7,7 @@ default band.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from typing import Sequence
 
 from pyspark.sql import Column
@@ -55,6 +55,22 @@ def run_date(as_of: date | str | Column | None) -> Column:
     return F.lit(as_of if isinstance(as_of, date) else date.fromisoformat(as_of))
 
 
+def stamp_time(df, column: str = "updated_at", as_of=None):
+    """Stamp every row with one clock value: ``as_of`` if given, else the query's start time.
+
+    Spark evaluates ``current_timestamp()`` once per query, so all rows of a
+    run carry the same stamp.
+    """
+    if as_of is None:
+        value = F.current_timestamp().cast("timestamp_ntz")
+    elif isinstance(as_of, Column):
+        value = as_of.cast("timestamp_ntz")
+    else:
+        value = F.lit(as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))
+                      ).cast("timestamp_ntz")
+    return df.withColumn(column, value)
+
+
 def age_years(birth, as_of) -> Column:
     """Elapsed days from ``birth`` to ``as_of`` divided by 365.25, rounded down.
 

@@ -91,6 +91,23 @@ def enrich_left(customers: DataFrame, credit: DataFrame, flights: DataFrame,
         credit_counts, F.col("id") == F.col("credit_key"), "left")
     trips = flights.select(F.col("customer_key").alias("flight_key"), "airport", "airline")
     joined = left_join_split(people, trips, "id", "flight_key")
-    repeats = F.coalesce(F.col("credit_rows"), F.lit(1)).cast("int")
-    return (joined.withColumn("copy", F.explode(F.sequence(F.lit(1), repeats)))
-            .select(*columns))
+    return replicate(joined, F.coalesce(F.col("credit_rows"), F.lit(1))).select(*columns)
+
+
+REPLICATE_CHUNK = 4096
+
+
+def replicate(df: DataFrame, times) -> DataFrame:
+    """Each row of ``df`` repeated ``times`` times (a column; at least 1).
+
+    Copies are generated in two levels (chunks of at most 4096, then copies
+    within a chunk), so no row ever holds an array longer than
+    ``max(times / 4096, 4096)`` even when one key must be repeated a
+    billion times.
+    """
+    n = times.cast("bigint")
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / REPLICATE_CHUNK).cast("bigint"))
+    with_chunk = df.withColumn("__n", n).withColumn("__chunk", F.explode(chunks))
+    size = F.least(F.lit(REPLICATE_CHUNK).cast("bigint"), F.col("__n") - F.col("__chunk") * REPLICATE_CHUNK)
+    return (with_chunk.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
+            .drop("__n", "__chunk", "__copy"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,16 +96,20 @@ ACCEPTED = "accepted"
 
 
 def validate_rows(df: DataFrame, key: str = "id", required: Sequence[str] = ("id",)) -> DataFrame:
-    """Tag each row with its validation outcome (column ``outcome``).
+    """Distinct rows of ``df`` with their validation ``outcome`` and number of ``copies``.
 
-    ``missing_key`` when a required column is NULL; ``conflicting_key`` for
-    every row of a key that has more than one distinct row; ``repeated_row``
-    for each copy beyond the first of an identical row; else ``accepted``.
+    Outcomes, the first that applies: ``missing_key`` when a required column
+    is NULL; ``conflicting_key`` for every copy of every row of a key that
+    has more than one distinct row; ``repeated_row`` for each copy beyond the
+    first of an identical row; else ``accepted``. A distinct row appears once
+    per outcome it has (at most twice: one accepted copy and its repeats), so
+    the accepted rows are exactly one copy of each clean row and the
+    quarantine keeps every other input row through its ``copies`` count.
 
     Identical rows are counted with a partial aggregation (copies collapse
-    before the shuffle), distinct rows per key are counted the same way, and
-    the per-row output is rebuilt by replicating each distinct row by its copy
-    count. No window sorts a hot key's rows in one task.
+    before the shuffle) and distinct rows per key the same way; nothing is
+    expanded back to one row per copy, so a row repeated a billion times
+    costs one output row.
     """
     cols = df.columns
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
@@ -113,18 +117,38 @@ def validate_rows(df: DataFrame, key: str = "id", required: Sequence[str] = ("id
     variants = (copies.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__k"))
                 .agg(F.count(F.lit(1)).alias("__variants")))
     tagged = copies.join(variants, F.col(key) == F.col("__k"), "left")
+    clean = ~missing & (F.coalesce(F.col("__variants"), F.lit(1)) <= 1)
     first = (F.when(missing, MISSING_KEY)
              .when(F.col("__variants") > 1, CONFLICTING_KEY)
              .otherwise(ACCEPTED))
-    rest = (F.when(missing, MISSING_KEY)
-            .when(F.col("__variants") > 1, CONFLICTING_KEY)
-            .otherwise(REPEATED_ROW))
-    outcomes = F.when(F.col("__n") > 1,
-                      F.concat(F.array(first), F.array_repeat(rest, (F.col("__n") - 1).cast("int")))
-                      ).otherwise(F.array(first))
-    return tagged.select(*cols, F.explode(outcomes).alias("outcome"))
+    entries = F.array(
+        F.struct(first.alias("outcome"),
+                 F.when(clean, F.lit(1).cast("bigint")).otherwise(F.col("__n")).alias("copies")),
+        F.struct(F.lit(REPEATED_ROW).alias("outcome"),
+                 F.when(clean, F.col("__n") - 1).otherwise(F.lit(0).cast("bigint")).alias("copies")))
+    return (tagged.select(*cols, F.explode(entries).alias("__e"))
+            .where(F.col("__e.copies") > 0)
+            .select(*cols, "__e.outcome", "__e.copies"))
 
 
 def outcome_counts(table_name: str, tagged: DataFrame) -> DataFrame:
-    return (tagged.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
+    """Input rows per outcome (sum of copies) of rows tagged by :func:`validate_rows`."""
+    return (tagged.groupBy("outcome").agg(F.sum("copies").cast("bigint").alias("row_count"))
             .select(F.lit(table_name).alias("table_name"), "outcome", "row_count"))
+
+
+def split_rejects(df: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """Split rows by named rules into accepted rows and rejected rows with a ``reason``.
+
+    ``rules`` maps a reason to a predicate that marks a row as bad; the
+    first matching reason (in mapping order) is reported and a NULL
+    predicate counts as not matching. Both outputs come from one tagged
+    plan, so accepted plus rejected rows are exactly the input rows.
+    """
+    reason = None
+    for name, bad in rules.items():
+        cond = F.coalesce(bad, F.lit(False))
+        reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
+    tagged = df.withColumn("reason", reason if reason is not None else F.lit(None).cast("string"))
+    return (tagged.where(F.col("reason").isNull()).drop("reason"),
+            tagged.where(F.col("reason").isNotNull()))

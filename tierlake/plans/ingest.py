@@ -67,7 +67,7 @@ def validate_landing(store: TableStore, table: str, landed: DataFrame) -> None:
 
     The tagged rows are written once, partitioned by outcome, so accepted
     and quarantined rows come from one pass; the accepted partition is what
-    later layers read.
+    later layers read, and quarantined rows carry their number of copies.
     """
     tagged = profiling.validate_rows(landed, "id", required_columns(table))
     store.write(ACCEPTED_LAYER, table, tagged, partition_by=("outcome",))
@@ -87,8 +87,9 @@ def landing_validation_quarantine(spark: SparkSession, source_dir: str) -> DataF
 
 
 def accepted_rows(store: TableStore, table: str) -> DataFrame:
+    """The accepted rows of a validated table (one copy of each clean row)."""
     return (store.read(ACCEPTED_LAYER, table).where(F.col("outcome") == profiling.ACCEPTED)
-            .drop("outcome"))
+            .drop("outcome", "copies"))
 
 
 def log_failure_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

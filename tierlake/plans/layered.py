@@ -103,18 +103,26 @@ def _done(store: TableStore, layer: str, table: str, key: str | None) -> bool:
     return c is not None and c.props.get("run_key") == key
 
 
+def scan_layer(store: TableStore, layer: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Current versions of stored layer tables, each also a temporary view named after it."""
+    frames = {}
+    for name in names:
+        frames[name] = store.read(layer, name)
+        frames[name].createOrReplaceTempView(name)
+    return frames
+
+
 def refine_with_sql(spark: SparkSession, store: TableStore, table: str, sql: str,
                     merge: MergeSpec | None = None, props: dict | None = None) -> Commit:
     """Run user SQL over the stored bronze table (a view named ``table``) into silver."""
-    store.read(BRONZE, table).createOrReplaceTempView(table)
+    scan_layer(store, BRONZE, [table])
     return save(store, SILVER, table, spark.sql(sql), merge, props)
 
 
 def build_mart_with_sql(spark: SparkSession, store: TableStore, inputs: Sequence[str], mart: str,
                         sql: str, merge: MergeSpec | None = None, props: dict | None = None) -> Commit:
     """Run user SQL over stored silver tables (views named after them) into a gold mart."""
-    for name in inputs:
-        store.read(SILVER, name).createOrReplaceTempView(name)
+    scan_layer(store, SILVER, inputs)
     return save(store, GOLD, mart, spark.sql(sql), merge, props)
 
 

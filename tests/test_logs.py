@@ -101,3 +101,15 @@ def test_packed_events_decode_back_in_order(spark, sf001):
     flat = logs.flatten_events(packed.select("record_id", "data"))
     assert flat.count() == events.count()
     assert packed.where(F.size(F.from_json(F.lit("[]"), "array<string>")) > 0).count() == 0
+
+
+def test_delivery_by_group_counts_records_and_events(spark):
+    recs = spark.createDataFrame([
+        ("a", _rec({"messageType": "DATA_MESSAGE", "logGroup": "/g1", "logEvents": [{"message": "x"}] * 3})),
+        ("b", _rec({"messageType": "CONTROL_MESSAGE", "logGroup": "/g1", "logEvents": [{"message": "y"}]})),
+        ("c", _rec({"messageType": "DATA_MESSAGE", "logGroup": "/g2"})),
+        ("d", "%%%"),
+    ], "record_id string, data string")
+    got = {(r.log_group, r.result): (r.records, r.events) for r in logs.delivery_by_group(recs).collect()}
+    assert got == {("/g1", "Ok"): (1, 3), ("/g1", "Dropped"): (1, 1),
+                   ("/g2", "ProcessingFailed"): (1, 0), (None, "ProcessingFailed"): (1, 0)}

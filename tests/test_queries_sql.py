@@ -45,6 +45,8 @@ CASES = [
     (serving.serve_flight_items, serving.SERVED_FLIGHTS_SQL),
     (ingest.reject_log_lines, ingest.REJECT_LINES_SQL),
     (ingest.record_hook, ingest.ANNOTATED_RECORDS_SQL),
+    (analytics.customer_360, analytics.CUSTOMER_SUMMARY_SQL),
+    (analytics.stale_change_rows, analytics.STALE_CHANGES_SQL),
 ]
 
 STORED_CASES = [

@@ -193,3 +193,14 @@ def pack_events(events: DataFrame, per_record: int = 100, owner: str = "tierlake
                             F.date_format("__hour", "yyyyMMddHH"), F.col("__chunk").cast("string"))
     return grouped.select(record_id.alias("record_id"), "log_stream",
                           pack_payload(F.to_json(envelope)).alias("data"))
+
+
+def delivery_by_group(records: DataFrame) -> DataFrame:
+    """Per envelope log group (NULL when the record does not decode) and routing result:
+    records and the events they carry."""
+    d = route(decode_records(records))
+    group = F.when(F.col("__decoded"), F.col("__env.logGroup"))
+    return (d.groupBy(group.alias("log_group"), "result")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.coalesce(F.sum(F.when(F.col("__events").isNotNull(), F.size("__events"))),
+                            F.lit(0)).cast("bigint").alias("events")))

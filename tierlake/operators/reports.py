@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.bands import (age_band, age_years, credit_band, lenient_int,
-                                      vehicle_band)
+from tierlake.functions.bands import (CREDIT_DEFAULT, CREDIT_STEPS, age_band, age_years,
+                                      credit_band, lenient_int, threshold_band, vehicle_band)
 
 
 def customers_per_age_band(customers: DataFrame, as_of: date | str) -> DataFrame:
@@ -183,3 +183,55 @@ def change_summary_by_day(updates: DataFrame) -> DataFrame:
     return (updates.groupBy(F.to_date("updated_at").alias("change_date"), "op")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.countDistinct("id").alias("distinct_ids")))
+
+
+def customer_360(customers: DataFrame, flights: DataFrame, vehicles: DataFrame,
+                 credit: DataFrame, as_of: date | str) -> DataFrame:
+    """One summary row per customer across its flight, vehicle and credit rows.
+
+    Each child table is reduced to one row per customer key first (partial
+    aggregation, so a hot key is summed on the mappers), then the three
+    summaries are left-joined to the customers on the key.
+    """
+    f = (flights.groupBy(F.col("customer_id").alias("fk"))
+         .agg(F.count(F.lit(1)).alias("flight_rows"),
+              F.countDistinct("airline").alias("airlines")))
+    v = (vehicles.groupBy(F.col("customer_id").alias("vk"))
+         .agg(F.count(F.lit(1)).alias("vehicle_rows"),
+              F.max("vehicle_year").alias("newest_vehicle_year")))
+    c = (credit.groupBy(F.col("customer_id").alias("ck"))
+         .agg(F.count(F.lit(1)).alias("credit_rows"),
+              F.max(lenient_int("credit_score")).alias("best_reading")))
+    people = customers.select("id", "name", age_band(age_years("birth_date", as_of)).alias("age_band"))
+    out = (people.join(f, F.col("id") == F.col("fk"), "left")
+           .join(v, F.col("id") == F.col("vk"), "left")
+           .join(c, F.col("id") == F.col("ck"), "left"))
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "id", "name", "age_band",
+        F.coalesce("flight_rows", zero).alias("flight_rows"),
+        F.coalesce("airlines", zero).alias("airlines"),
+        F.coalesce("vehicle_rows", zero).alias("vehicle_rows"),
+        "newest_vehicle_year",
+        F.coalesce("credit_rows", zero).alias("credit_rows"),
+        F.when(F.col("credit_rows").isNotNull(), credit_band_of_reading("best_reading"))
+        .alias("best_credit_band"))
+
+
+def credit_band_of_reading(reading) -> Column:
+    """Credit band of an integer reading (NULL reads as the lowest band)."""
+    return threshold_band(reading, CREDIT_STEPS, CREDIT_DEFAULT)
+
+
+def stale_change_rows(customers: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per op of the latest change versions: how many there are, how many update a
+    stored customer, and how many of those are not newer than the stored row
+    (so a timestamp-guarded apply ignores them)."""
+    stored = customers.select(F.col("id").alias("sid"), F.col("updated_at").alias("stored_at"))
+    joined = latest.join(stored, F.col("id") == F.col("sid"), "left")
+    matched = F.col("sid").isNotNull()
+    newer = F.coalesce(F.col("updated_at") > F.col("stored_at"), F.lit(False))
+    return (joined.groupBy("op")
+            .agg(F.count(F.lit(1)).alias("latest_rows"),
+                 F.count_if(matched).alias("matched_rows"),
+                 F.count_if(matched & ~newer).alias("stale_rows")))

@@ -197,3 +197,50 @@ CHANGES_PER_DAY_SQL = """
 SELECT CAST(updated_at AS DATE) AS change_date, op, count(*) AS row_count,
        count(DISTINCT id) AS distinct_ids
 FROM customer_updates GROUP BY 1, 2"""
+
+
+def customer_360(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """One summary row per customer: flights, airlines, vehicles, newest model year,
+    credit rows and best credit band."""
+    return reports.customer_360(read_table(spark, source_dir, "customers"),
+                                read_table(spark, source_dir, "flight"),
+                                read_table(spark, source_dir, "vehicle"),
+                                read_table(spark, source_dir, "credit_score"), as_of)
+
+
+CUSTOMER_SUMMARY_SQL = f"""
+SELECT c.id, c.name, {age_band_sql('c.birth_date')} AS age_band,
+       COALESCE(f.flight_rows, 0) AS flight_rows, COALESCE(f.airlines, 0) AS airlines,
+       COALESCE(v.vehicle_rows, 0) AS vehicle_rows, v.newest_vehicle_year,
+       COALESCE(s.credit_rows, 0) AS credit_rows,
+       CASE WHEN s.credit_rows IS NOT NULL THEN {credit_band_sql('s.best_text')} END AS best_credit_band
+FROM customers c
+LEFT JOIN (SELECT customer_id, count(*) AS flight_rows, count(DISTINCT airline) AS airlines
+           FROM flight GROUP BY customer_id) f ON f.customer_id = c.id
+LEFT JOIN (SELECT customer_id, count(*) AS vehicle_rows, max(vehicle_year) AS newest_vehicle_year
+           FROM vehicle GROUP BY customer_id) v ON v.customer_id = c.id
+LEFT JOIN (SELECT customer_id, count(*) AS credit_rows,
+                  CAST(max({reading_sql()}) AS VARCHAR) AS best_text
+           FROM credit_score GROUP BY customer_id) s ON s.customer_id = c.id"""
+
+
+def stale_change_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest change versions per op, those matching a stored customer, and those
+    not newer than it."""
+    from tierlake.operators import changes
+    latest = changes.latest_versions(read_table(spark, source_dir, "customer_updates"))
+    return reports.stale_change_rows(read_table(spark, source_dir, "customers"), latest)
+
+
+def _stale_sql():
+    from tierlake.plans.sql_parts import LATEST_VERSIONS_SQL_BODY
+    return f"""
+WITH latest AS ({LATEST_VERSIONS_SQL_BODY})
+SELECT l.op, count(*) AS latest_rows, count(c.id) AS matched_rows,
+       count(*) FILTER (WHERE c.id IS NOT NULL
+                        AND NOT COALESCE(l.updated_at > c.updated_at, FALSE)) AS stale_rows
+FROM latest l LEFT JOIN customers c ON c.id = l.id
+GROUP BY l.op"""
+
+
+STALE_CHANGES_SQL = _stale_sql()

@@ -133,6 +133,21 @@ class TableStore:
         schema = T.StructType.fromJson(json.loads(c.schema_json))
         return self._commit(layer, table, loc, v, path, files, schema, dict(c.props, **(props or {})))
 
+    def add_files(self, layer: str, table: str, files: list[str], props: dict | None = None) -> Commit:
+        """Commit a new version holding the current files plus ``files`` (already written).
+
+        A metadata-only append: nothing is rewritten, the added files must
+        have the table's schema and stay where they are.
+        """
+        c = self.current(layer, table)
+        if c is None:
+            raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
+        loc = self.location(layer, table)
+        v = self._next_version(loc)
+        schema = T.StructType.fromJson(json.loads(c.schema_json))
+        return self._commit(layer, table, loc, v, c.path, list(c.files) + list(files), schema,
+                            dict(c.props, **(props or {})))
+
     def create_if_absent(self, layer: str, table: str, schema: T.StructType) -> Commit:
         """Commit an empty first version with ``schema`` unless the table exists."""
         c = self.current(layer, table)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -41,14 +42,24 @@ class Files:
     """Small file-system operations on any Hadoop-supported store (local, HDFS, object stores)."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
+        jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        # Resolved once: every lookup through the JVM view is a round trip.
+        self._path_class = jvm.org.apache.hadoop.fs.Path
+        self._io_utils = jvm.org.apache.commons.io.IOUtils
+        self._filesystems: dict[str, object] = {}
 
     def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
+        return self._path_class(p)
 
     def _fs(self, p: str):
-        return self._path(p).getFileSystem(self._conf)
+        parts = urlsplit(p)
+        key = f"{parts.scheme}://{parts.netloc}"
+        fs = self._filesystems.get(key)
+        if fs is None:
+            fs = self._path(p).getFileSystem(self._conf)
+            self._filesystems[key] = fs
+        return fs
 
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
@@ -84,14 +95,7 @@ class Files:
     def read_text(self, p: str) -> str:
         stream = self._fs(p).open(self._path(p))
         try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
+            return str(self._io_utils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 

@@ -91,8 +91,7 @@ def run_key(spark: SparkSession, landing: Mapping[str, str], as_of: date) -> str
     files = Files(spark)
     h = hashlib.sha256(as_of.isoformat().encode())
     for name in sorted(landing):
-        for entry in files.fingerprint(landing[name]):
-            h.update(repr((name,) + tuple(entry)).encode())
+        h.update(repr((name, landing[name]) + files.fingerprint(landing[name])).encode())
     return h.hexdigest()[:32]
 
 

@@ -88,6 +88,9 @@ class TableStore:
         schema = T.StructType.fromJson(json.loads(c.schema_json)) if c.schema_json else None
         if c.props.get("partitioned"):
             return self.spark.read.parquet(c.path)
+        if c.props.get("whole_folder") and c.files:
+            # Every live file is in the version folder: let Spark list it.
+            return self.spark.read.schema(schema).parquet(c.path)
         if not c.files:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
@@ -116,7 +119,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        props = dict(props or {}, partitioned=bool(partition_by))
+        props = dict(props or {}, partitioned=bool(partition_by), whole_folder=True)
         return self._commit(layer, table, loc, v, path, self.files.list_data_files(path),
                             df.schema, props)
 
@@ -131,7 +134,8 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         files = list(c.files) + self.files.list_data_files(path)
         schema = T.StructType.fromJson(json.loads(c.schema_json))
-        return self._commit(layer, table, loc, v, path, files, schema, dict(c.props, **(props or {})))
+        props = dict(c.props, **(props or {}), whole_folder=False)
+        return self._commit(layer, table, loc, v, path, files, schema, props)
 
     def add_files(self, layer: str, table: str, files: list[str], props: dict | None = None) -> Commit:
         """Commit a new version holding the current files plus ``files`` (already written).
@@ -146,7 +150,7 @@ class TableStore:
         v = self._next_version(loc)
         schema = T.StructType.fromJson(json.loads(c.schema_json))
         return self._commit(layer, table, loc, v, c.path, list(c.files) + list(files), schema,
-                            dict(c.props, **(props or {})))
+                            dict(c.props, **(props or {}), whole_folder=False))
 
     def create_if_absent(self, layer: str, table: str, schema: T.StructType) -> Commit:
         """Commit an empty first version with ``schema`` unless the table exists."""

@@ -47,6 +47,7 @@ class Files:
         # Resolved once: every lookup through the JVM view is a round trip.
         self._path_class = jvm.org.apache.hadoop.fs.Path
         self._io_utils = jvm.org.apache.commons.io.IOUtils
+        self._spark = spark
         self._filesystems: dict[str, object] = {}
 
     def _path(self, p: str):
@@ -75,14 +76,16 @@ class Files:
                 for s in self._fs(p).listStatus(self._path(p))]
 
     def list_data_files(self, p: str) -> list[str]:
-        """Data files under a folder at any depth, skipping names that start with ``_`` or ``.``."""
-        out = []
-        for path, is_dir, _ in self.list(p):
-            name = path.rstrip("/").rsplit("/", 1)[-1]
-            if name.startswith(("_", ".")):
-                continue
-            out.extend(self.list_data_files(path) if is_dir else [path])
-        return sorted(out)
+        """Data files under a folder at any depth, skipping names that start with ``_`` or ``.``.
+
+        Spark's own file index does the listing (in parallel for many
+        folders, without opening any file), which costs one call per file
+        name rather than several per folder entry.
+        """
+        if not self.exists(p):
+            return []
+        df = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+        return sorted(df.inputFiles())
 
     def rename(self, src: str, dst: str) -> None:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
@@ -127,12 +130,14 @@ class Files:
     def read_json(self, p: str):
         return json.loads(self.read_text(p))
 
-    def fingerprint(self, p: str) -> list[tuple[str, int, int]]:
-        """``(path, length, modification time)`` of the files under ``p`` - identifies an input."""
+    def fingerprint(self, p: str) -> tuple[int, int, int, int]:
+        """(bytes, files, folders, modification time) of everything under ``p``.
+
+        One summary call per input, computed inside the file system client;
+        it changes when files are added, removed or rewritten.
+        """
         fs = self._fs(p)
-        it = fs.listFiles(self._path(p), True)
-        out = []
-        while it.hasNext():
-            s = it.next()
-            out.append((str(s.getPath().toString()), int(s.getLen()), int(s.getModificationTime())))
-        return sorted(out)
+        path = self._path(p)
+        summary = fs.getContentSummary(path)
+        return (int(summary.getLength()), int(summary.getFileCount()),
+                int(summary.getDirectoryCount()), int(fs.getFileStatus(path).getModificationTime()))

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run on DuckDB, on the smallest scale and the odd tables."""
+"""Each job against its equivalent SQL statement run on DuckDB, on the smallest scale and the odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Report jobs over the operational tables, each with reference SQL.
+"""Report jobs over the operational tables, each with an equivalent SQL statement.
 
 The ``*_SQL`` constants state each report in plain SQL over tables named
 ``customers``, ``credit_score``, ``flight``, ``vehicle`` and

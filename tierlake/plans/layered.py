@@ -300,7 +300,7 @@ def _count_sql(layer: str | None, name: str, sql: str) -> str:
     return f"SELECT {head}'{name}' AS table_name, count(*) AS row_count FROM ({sql})"
 
 
-def _reference_counts(layer: str | None, tables=ENTITY_TABLES) -> list[str]:
+def _count_statements(layer: str | None, tables=ENTITY_TABLES) -> list[str]:
     return [_count_sql(layer, t, f"SELECT * FROM {t}") for t in tables]
 
 
@@ -308,7 +308,7 @@ BRONZE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, "
     f"'{','.join(refine.BRONZE_COLUMNS[t])}' AS kept_columns FROM {t}" for t in ENTITY_TABLES)
 
-SILVER_COUNTS_SQL = " UNION ALL ".join(_reference_counts(None))
+SILVER_COUNTS_SQL = " UNION ALL ".join(_count_statements(None))
 
 
 def _gold_counts(layer):
@@ -319,7 +319,7 @@ def _gold_counts(layer):
 
 GOLD_COUNTS_SQL = " UNION ALL ".join(_gold_counts(None))
 LAYER_COUNTS_SQL = " UNION ALL ".join(
-    _reference_counts(BRONZE) + _reference_counts(SILVER) + _gold_counts(GOLD))
+    _count_statements(BRONZE) + _count_statements(SILVER) + _gold_counts(GOLD))
 
 REPLACED_FLIGHTS_SQL = """
 SELECT customer_id AS customer_key, airport, airline FROM flight WHERE airline IS NOT NULL"""

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that tests run on DuckDB.
+"""Shared fragments of the equivalent SQL statements that tests run on DuckDB.
 
 The fragments restate the column rules in plain SQL: the age in whole years
 of 365.25 days, the threshold bands and the integer reading of a score text.

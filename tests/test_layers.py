@@ -103,3 +103,15 @@ def test_suffix_scan_ignores_decoys(spark, sf001):
     Files(spark).write_text(f"{root}/t/notes.SNAPPY.PARQUET", "not data")
     got = scan_by_suffix(spark, f"{root}/t", ".snappy.parquet", FLIGHT)
     assert rows_of(got) == rows_of(flight)
+
+
+def test_landing_file_of_another_shape_fails_loudly(spark, sf001):
+    import pytest
+    from tierlake.sources.tables import SchemaMismatch, check_schema, CUSTOMERS
+    root = run_folder(spark, "shape-test")
+    read_table(spark, sf001, "customers").drop("email").write.parquet(f"{root}/customers.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column email"):
+        check_schema(spark, f"{root}/customers.parquet", CUSTOMERS)
+    store = _store(spark, "shape-store")
+    with pytest.raises(SchemaMismatch):
+        layered.write_bronze(spark, store, {"customers": f"{root}/customers.parquet"}, ("customers",))

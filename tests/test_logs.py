@@ -113,3 +113,16 @@ def test_delivery_by_group_counts_records_and_events(spark):
     got = {(r.log_group, r.result): (r.records, r.events) for r in logs.delivery_by_group(recs).collect()}
     assert got == {("/g1", "Ok"): (1, 3), ("/g1", "Dropped"): (1, 1),
                    ("/g2", "ProcessingFailed"): (1, 0), (None, "ProcessingFailed"): (1, 0)}
+
+
+def test_event_times_do_not_depend_on_session_time_zone(spark):
+    recs = spark.createDataFrame(
+        [("r", _rec({"messageType": "DATA_MESSAGE",
+                     "logEvents": [{"id": "1", "timestamp": 1767225600123, "message": "m"}]}))],
+        "record_id string, data string")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = logs.flatten_events(recs).first()["event_ts"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert str(got) == "2026-01-01 00:00:00.123000"

@@ -102,7 +102,9 @@ def flatten_events(records: DataFrame) -> DataFrame:
     return e.select(
         "record_id", F.col("position").cast("int").alias("position"),
         F.col("e.id").alias("event_id"),
-        F.timestamp_millis(F.col("e.timestamp")).cast("timestamp_ntz").alias("event_ts"),
+        # Epoch milliseconds as a UTC clock value, whatever the session time zone.
+        F.expr("timestampadd(MILLISECOND, e.timestamp, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+        .alias("event_ts"),
         F.col("e.message").alias("message"),
     )
 
@@ -180,7 +182,8 @@ def pack_events(events: DataFrame, per_record: int = 100, owner: str = "tierlake
     numbered = events.withColumn("__hour", hour).withColumn("__n", F.row_number().over(w) - 1)
     chunked = numbered.withColumn("__chunk", F.floor(F.col("__n") / per_record))
     ev = F.struct(F.col("event_id").alias("id"),
-                  F.unix_millis(F.col("event_ts").cast("timestamp")).alias("timestamp"),
+                  F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_ts)")
+                  .alias("timestamp"),
                   F.col("message").alias("message"))
     grouped = (chunked.groupBy("log_stream", "__hour", "__chunk")
                .agg(F.array_sort(F.collect_list(F.struct(F.col("__n"), ev.alias("e")))).alias("evs")))

@@ -15,7 +15,7 @@ from tierlake.plans.quality import required_columns
 from tierlake.sources.layers import TableStore
 from tierlake.sources.snapshots import LANDING, matching_tables, snapshot
 from tierlake.sources.storage import run_folder
-from tierlake.sources.tables import CUSTOMERS, ENTITY_TABLES, read_table
+from tierlake.sources.tables import CUSTOMERS, ENTITY_TABLES, read_checked, read_table
 
 
 def _landing_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
@@ -76,12 +76,13 @@ def validate_landing(store: TableStore, table: str, landed: DataFrame) -> None:
 def landing_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the four landing snapshots, store accepted and quarantined rows, count outcomes.
 
-    The snapshots are read with their declared schemas, so a file of another
-    shape fails the read instead of being quarantined row by row.
+    The snapshots' files are checked against their declared schemas first,
+    so a file of another shape fails the job instead of being quarantined
+    row by row or read with silently missing columns.
     """
     store = TableStore(spark, run_folder(spark, "landing_validation"))
     for t in ENTITY_TABLES:
-        validate_landing(store, t, read_table(spark, source_dir, t))
+        validate_landing(store, t, read_checked(spark, source_dir, t))
     frames = [profiling.outcome_counts(t, store.read(ACCEPTED_LAYER, t)) for t in ENTITY_TABLES]
     return reduce(DataFrame.unionByName, frames)
 

@@ -30,7 +30,8 @@ from tierlake.operators import marts, refine
 from tierlake.operators.merge import merge_rows
 from tierlake.sources.layers import Commit, TableStore
 from tierlake.sources.storage import Files, run_folder
-from tierlake.sources.tables import ENTITY_TABLES, SCHEMAS, scan_files, table_path
+from tierlake.sources.tables import (ENTITY_TABLES, SCHEMAS, check_schema, scan_files,
+                                     table_path)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -147,6 +148,8 @@ def write_bronze(spark: SparkSession, store: TableStore, landing: Mapping[str, s
     """Landing snapshot -> bronze allow-list, one committed table per source."""
     def one(t: str) -> None:
         if not _done(store, BRONZE, t, key):
+            if t in SCHEMAS:
+                check_schema(spark, landing[t], SCHEMAS[t], fmt)
             landed = scan_files(spark, landing[t], fmt, SCHEMAS.get(t))
             store.write(BRONZE, t, refine.bronze_project(landed, t), {"run_key": key})
 

@@ -72,7 +72,8 @@ def _null_profile_sql(table):
     parts = []
     for f in SCHEMAS[table].fields:
         is_text = f.dataType.typeName() == "string"
-        blank = (f"count(*) FILTER (WHERE {f.name} IS NOT NULL AND regexp_matches({f.name}, '^\\s*$'))"
+        blank = (f"count(*) FILTER (WHERE {f.name} IS NOT NULL AND "
+                 f"regexp_matches({f.name}, '^[ \\t\\r\\n]*$'))"
                  if is_text else "CAST(0 AS BIGINT)")
         parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
                      f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, {blank} AS blank_count "

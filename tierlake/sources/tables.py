@@ -98,3 +98,40 @@ def scan_by_suffix(spark: SparkSession, path: str, suffix: str = ".snappy.parque
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+class SchemaMismatch(ValueError):
+    """A landing file whose columns or types differ from the declared schema."""
+
+
+def _comparable(t: T.DataType) -> str:
+    return t.simpleString()
+
+
+def check_schema(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet") -> None:
+    """Fail loudly when the files at ``path`` do not carry the declared columns and types.
+
+    A Parquet read with a declared schema fills a missing column with NULLs
+    without complaint, so the files' own schema (read from their footers,
+    not their data) is compared with the declaration first.
+    """
+    found = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
+    problems = []
+    for f in declared.fields:
+        if f.name not in found:
+            problems.append(f"missing column {f.name}")
+        elif _comparable(found[f.name]) != _comparable(f.dataType):
+            problems.append(f"column {f.name} is {found[f.name].simpleString()}, "
+                            f"declared {f.dataType.simpleString()}")
+    extra = sorted(set(found) - set(declared.fieldNames()))
+    if extra:
+        problems.append(f"undeclared columns {extra}")
+    if problems:
+        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+
+
+def read_checked(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read an input table after checking its files against the declared schema."""
+    path = table_path(source_dir, name)
+    check_schema(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.operators import changes, logs, profiling
+from tierlake.plans.layered import each_table
 from tierlake.plans.quality import required_columns
 from tierlake.sources.layers import TableStore
 from tierlake.sources.snapshots import LANDING, matching_tables, snapshot
@@ -81,8 +82,7 @@ def landing_validation_quarantine(spark: SparkSession, source_dir: str) -> DataF
     row by row or read with silently missing columns.
     """
     store = TableStore(spark, run_folder(spark, "landing_validation"))
-    for t in ENTITY_TABLES:
-        validate_landing(store, t, read_checked(spark, source_dir, t))
+    each_table(lambda t: validate_landing(store, t, read_checked(spark, source_dir, t)), ENTITY_TABLES)
     frames = [profiling.outcome_counts(t, store.read(ACCEPTED_LAYER, t)) for t in ENTITY_TABLES]
     return reduce(DataFrame.unionByName, frames)
 

@@ -137,19 +137,32 @@ class TableStore:
         props = dict(c.props, **(props or {}), whole_folder=False)
         return self._commit(layer, table, loc, v, path, files, schema, props)
 
-    def add_files(self, layer: str, table: str, files: list[str], props: dict | None = None) -> Commit:
+    def add_files(self, layer: str, table: str, files: list[str], props: dict | None = None,
+                  after: Commit | None = None) -> Commit:
         """Commit a new version holding the current files plus ``files`` (already written).
 
         A metadata-only append: nothing is rewritten, the added files must
-        have the table's schema and stay where they are.
+        have the table's schema and stay where they are. A writer that just
+        made commit ``after`` may pass it to skip re-reading the table state.
         """
+        c = after or self.current(layer, table)
+        if c is None:
+            raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
+        loc = self.location(layer, table)
+        v = c.version + 1 if after is not None else self._next_version(loc)
+        schema = T.StructType.fromJson(json.loads(c.schema_json))
+        return self._commit(layer, table, loc, v, c.path, list(c.files) + list(files), schema,
+                            dict(c.props, **(props or {}), whole_folder=False))
+
+    def truncate(self, layer: str, table: str, props: dict | None = None) -> Commit:
+        """Commit an empty version (metadata only; earlier versions stay on disk)."""
         c = self.current(layer, table)
         if c is None:
             raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
         loc = self.location(layer, table)
         v = self._next_version(loc)
         schema = T.StructType.fromJson(json.loads(c.schema_json))
-        return self._commit(layer, table, loc, v, c.path, list(c.files) + list(files), schema,
+        return self._commit(layer, table, loc, v, f"{loc}/v{v:08d}", [], schema,
                             dict(c.props, **(props or {}), whole_folder=False))
 
     def create_if_absent(self, layer: str, table: str, schema: T.StructType) -> Commit:

@@ -72,3 +72,15 @@ def test_bronze_stream_reads_each_file_once(spark, sf001):
     start_bronze_stream(spark, "flight", landing, f"{root}/bronze", f"{root}/ck").awaitTermination()
     assert rows_of(bronze_rows(spark, "flight", f"{root}/bronze")) == rows_of(
         flight.select("customer_id", "airport", "airline"))
+
+
+def test_continuous_delivery_equals_batch(spark, sf001):
+    root = run_folder(spark, "continuous-test")
+    records = read_table(spark, sf001, "log_records")
+    stream = delivery.read_record_stream(spark, sf001, glob="log_records.parquet")
+    query = delivery.deliver_logs(stream, f"{root}/out", f"{root}/ck", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(delivery.delivered(spark, f"{root}/out")) == rows_of(_batch_expectation(records))

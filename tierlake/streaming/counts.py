@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators import logs
+from tierlake.streaming.delivery import with_trigger
 
 LATENESS = "73 hours"
 """Three days of allowed lateness plus one hour of margin for the hour window."""
@@ -42,13 +43,13 @@ def windowed_reject_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFr
 
 
 def start_counts(lines: DataFrame, dest: str, checkpoint: str,
-                 lateness: str = LATENESS) -> StreamingQuery:
+                 lateness: str = LATENESS, processing_time: str | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{dest}/batch={batch_id}")
 
-    return (windowed_reject_counts(lines, lateness).writeStream.outputMode("update")
-            .foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (windowed_reject_counts(lines, lateness).writeStream.outputMode("update")
+              .foreachBatch(write).option("checkpointLocation", checkpoint))
+    return with_trigger(writer, processing_time).start()
 
 
 def current_counts(spark: SparkSession, dest: str) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators import logs
-from tierlake.streaming.delivery import RECEIPTS, deliver_batch
+from tierlake.streaming.delivery import RECEIPTS, deliver_batch, with_trigger
 
 PACKED = "packed"
 
 
 def start_error_flow(lines: DataFrame, dest: str, checkpoint: str, term: str = logs.ERROR_TERM,
-                     per_record: int = 100) -> StreamingQuery:
+                     per_record: int = 100, processing_time: str | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         events = logs.error_events(batch, term)
         packed = logs.pack_events(events, per_record, id_prefix=f"b{batch_id}")
@@ -30,8 +30,8 @@ def start_error_flow(lines: DataFrame, dest: str, checkpoint: str, term: str = l
         stored = batch.sparkSession.read.parquet(packed_path)
         deliver_batch(logs.routed_records(stored), dest, batch_id)
 
-    return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, processing_time).start()
 
 
 def delivered_events(spark: SparkSession, dest: str) -> DataFrame:

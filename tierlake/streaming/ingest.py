@@ -13,14 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators.refine import bronze_project
 from tierlake.sources.tables import SCHEMAS
-from tierlake.streaming.delivery import read_stream
+from tierlake.streaming.delivery import read_stream, with_trigger
 
 
 def start_bronze_stream(spark: SparkSession, table: str, landing: str, bronze: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Append the allow-listed columns of new landing files of ``table`` to ``bronze``."""
     stream = read_stream(spark, landing, SCHEMAS[table], "*.parquet", max_files_per_trigger)
-    return (bronze_project(stream, table).writeStream.format("parquet")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(bronze))
+    writer = (bronze_project(stream, table).writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, processing_time).start(bronze)
 
 
 def bronze_rows(spark: SparkSession, table: str, bronze: str) -> DataFrame:

@@ -115,3 +115,17 @@ def test_landing_file_of_another_shape_fails_loudly(spark, sf001):
     store = _store(spark, "shape-store")
     with pytest.raises(SchemaMismatch):
         layered.write_bronze(spark, store, {"customers": f"{root}/customers.parquet"}, ("customers",))
+
+
+def test_export_manifests_list_exactly_the_current_rows(spark, sf001):
+    listed = layered.export_manifests(spark, sf001).collect()
+    by_table = {}
+    for r in listed:
+        by_table.setdefault((r.layer, r.table_name), []).append(r.file_path)
+    assert len(by_table) == 10
+    expected = {("gold", "customer_flights"): refining.gold_customer_flights(spark, sf001),
+                ("silver", "flight"): refining.silver_flights(spark, sf001),
+                ("bronze", "vehicle"): read_table(spark, sf001, "vehicle").select(
+                    "customer_id", "model", "make", "vehicle_year")}
+    for key, df in expected.items():
+        assert rows_of(spark.read.parquet(*by_table[key])) == rows_of(df)

@@ -93,3 +93,11 @@ def test_put_partitions_writes_every_item_once(spark):
     put_partitions(items, lambda: _FileWriter(folder), batch_size=7)
     put_partitions(items, lambda: _FileWriter(folder), batch_size=7)
     assert sorted(os.listdir(folder)) == sorted(f"{i}.json" for i in range(100))
+
+
+def test_customer_items_parse_back_to_rows(spark, sf001):
+    served = {r["id"]: r.asDict() for r in serving_jobs.serve_customer_items(spark, sf001).collect()}
+    items = serving_jobs.customer_items_json(spark, sf001).collect()
+    assert len(items) == len(served)
+    for r in items:
+        assert json.loads(r["item"]) == served[r["id"]]

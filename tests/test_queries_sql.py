@@ -47,6 +47,7 @@ CASES = [
     (ingest.record_hook, ingest.ANNOTATED_RECORDS_SQL),
     (analytics.customer_360, analytics.CUSTOMER_SUMMARY_SQL),
     (analytics.stale_change_rows, analytics.STALE_CHANGES_SQL),
+    (analytics.mart_hot_keys, analytics.MART_HOT_KEYS_SQL),
 ]
 
 STORED_CASES = [

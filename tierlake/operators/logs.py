@@ -207,3 +207,14 @@ def delivery_by_group(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"),
                  F.coalesce(F.sum(F.when(F.col("__events").isNotNull(), F.size("__events"))),
                             F.lit(0)).cast("bigint").alias("events")))
+
+
+def routes_by_arrival_day(records: DataFrame) -> DataFrame:
+    """Records per arrival day and routing result, and how many of them were redelivered
+    copies (rows beyond the first with the same record id on that day)."""
+    routed = route(decode_records(records))
+    per_id = (routed.groupBy(F.to_date("arrival_ts").alias("arrival_date"), "result", "record_id")
+              .agg(F.count(F.lit(1)).alias("__n")))
+    return (per_id.groupBy("arrival_date", "result")
+            .agg(F.sum("__n").cast("bigint").alias("records"),
+                 F.sum(F.col("__n") - 1).cast("bigint").alias("redelivered")))

@@ -235,3 +235,22 @@ def stale_change_rows(customers: DataFrame, latest: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("latest_rows"),
                  F.count_if(matched).alias("matched_rows"),
                  F.count_if(matched & ~newer).alias("stale_rows")))
+
+
+def mart_hot_keys(marts: dict[str, DataFrame], share: float = 0.001) -> DataFrame:
+    """Per mart, the customer ids holding more than ``share`` of its rows.
+
+    Each mart is counted per id with a partial aggregation and compared with
+    its total, a scalar subquery evaluated once.
+    """
+    frames = []
+    for name, mart in marts.items():
+        per_id = mart.groupBy("id").agg(F.count(F.lit(1)).alias("row_count"))
+        total = mart.agg(F.count(F.lit(1))).scalar()
+        frames.append(per_id.where(F.col("row_count") > F.lit(share) * total)
+                      .select(F.lit(name).alias("table_name"), "id", "row_count",
+                              (F.col("row_count") / total).cast("double").alias("row_share")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

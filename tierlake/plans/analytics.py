@@ -244,3 +244,30 @@ GROUP BY l.op"""
 
 
 STALE_CHANGES_SQL = _stale_sql()
+
+
+def mart_hot_keys(spark: SparkSession, source_dir: str, share: float = 0.001,
+                  as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Customers holding more than ``share`` of the rows of either gold mart."""
+    people = _silver(spark, source_dir, "customers", as_of)
+    return reports.mart_hot_keys({
+        "customer_flights": marts.customer_flights(people, _silver(spark, source_dir, "flight")),
+        "customers": marts.customer_profile(people, _silver(spark, source_dir, "vehicle"),
+                                            _silver(spark, source_dir, "credit_score")),
+    }, share)
+
+
+def _mart_hot_keys_sql(share: float = 0.001) -> str:
+    from tierlake.plans.sql_parts import flight_mart_sql
+    parts = []
+    for name, body in (("customer_flights", flight_mart_sql(silver_customers_sql())),
+                       ("customers", profile_mart_sql(silver_customers_sql()))):
+        parts.append(f"""
+SELECT '{name}' AS table_name, id, count(*) AS row_count,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM ({body})) AS row_share
+FROM ({body}) GROUP BY id
+HAVING count(*) > {share} * (SELECT count(*) FROM ({body}))""")
+    return " UNION ALL ".join(parts)
+
+
+MART_HOT_KEYS_SQL = _mart_hot_keys_sql()

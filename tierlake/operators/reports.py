@@ -136,7 +136,8 @@ def hot_customer_keys(flights: DataFrame, share: float = 0.01) -> DataFrame:
     so no join is needed to compare each key's count with it.
     """
     per_key = flights.groupBy("customer_id").agg(F.count(F.lit(1)).alias("row_count"))
-    total = flights.agg(F.count(F.lit(1))).scalar()
+    # Summing the per-key counts lets the subquery reuse the same shuffle.
+    total = per_key.agg(F.sum("row_count")).scalar()
     return (per_key.where(F.col("row_count") > F.lit(share) * total)
             .select("customer_id", "row_count",
                     (F.col("row_count") / total).cast("double").alias("row_share")))
@@ -237,16 +238,16 @@ def stale_change_rows(customers: DataFrame, latest: DataFrame) -> DataFrame:
                  F.count_if(matched & ~newer).alias("stale_rows")))
 
 
-def mart_hot_keys(marts: dict[str, DataFrame], share: float = 0.001) -> DataFrame:
+def mart_hot_keys(marts: dict[str, DataFrame], share: float = 0.01) -> DataFrame:
     """Per mart, the customer ids holding more than ``share`` of its rows.
 
     Each mart is counted per id with a partial aggregation and compared with
-    its total, a scalar subquery evaluated once.
+    its total, a scalar subquery over the same counts evaluated once.
     """
     frames = []
     for name, mart in marts.items():
         per_id = mart.groupBy("id").agg(F.count(F.lit(1)).alias("row_count"))
-        total = mart.agg(F.count(F.lit(1))).scalar()
+        total = per_id.agg(F.sum("row_count")).scalar()
         frames.append(per_id.where(F.col("row_count") > F.lit(share) * total)
                       .select(F.lit(name).alias("table_name"), "id", "row_count",
                               (F.col("row_count") / total).cast("double").alias("row_share")))

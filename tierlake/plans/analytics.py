@@ -246,7 +246,7 @@ GROUP BY l.op"""
 STALE_CHANGES_SQL = _stale_sql()
 
 
-def mart_hot_keys(spark: SparkSession, source_dir: str, share: float = 0.001,
+def mart_hot_keys(spark: SparkSession, source_dir: str, share: float = 0.01,
                   as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Customers holding more than ``share`` of the rows of either gold mart."""
     people = _silver(spark, source_dir, "customers", as_of)
@@ -257,7 +257,7 @@ def mart_hot_keys(spark: SparkSession, source_dir: str, share: float = 0.001,
     }, share)
 
 
-def _mart_hot_keys_sql(share: float = 0.001) -> str:
+def _mart_hot_keys_sql(share: float = 0.01) -> str:
     from tierlake.plans.sql_parts import flight_mart_sql
     parts = []
     for name, body in (("customer_flights", flight_mart_sql(silver_customers_sql())),

@@ -126,3 +126,18 @@ def test_event_times_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(got) == "2026-01-01 00:00:00.123000"
+
+
+def test_packed_records_keep_time_order_and_every_event(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    events = logs.error_events(lines)
+    packed = logs.pack_events(events, per_record=5)
+    flat = logs.flatten_events(packed.select("record_id", "data"))
+    times = {}
+    for r in flat.collect():
+        times.setdefault(r.record_id, []).append((r.position, r.event_ts))
+    for evs in times.values():
+        ordered = [t for _, t in sorted(evs)]
+        assert ordered == sorted(ordered)
+    from conftest import rows_of
+    assert rows_of(flat.select("event_id", "message")) == rows_of(events.select("event_id", "message"))

@@ -169,24 +169,28 @@ def ingest_lag_by_group(lines: DataFrame, late_after_s: float = 3600.0,
 
 def pack_events(events: DataFrame, per_record: int = 100, owner: str = "tierlake",
                 group: str = LOADER_GROUP, id_prefix: str = "") -> DataFrame:
-    """Pack log events into DATA_MESSAGE records of one log stream each.
-
-    Events of a stream are numbered in (event_ts, event_id) order within each
-    hour and cut into records of at most ``per_record`` events, so neither a
-    record nor an aggregation group grows with the stream. Returns
-    ``(record_id, log_stream, data)``; the record id names the stream, hour
-    and chunk, so packing the same events again gives the same ids.
+    """Pack log events into DATA_MESSAGE records of one log stream each, events in time order.
+
+    Events of each (stream, hour) are counted first (a tiny aggregate), then
+    spread over ``ceil(count / per_record)`` chunks by a deterministic hash
+    of the event and its position in the input, so records hold about
+    ``per_record`` events and no task has to sort a busy stream on its own;
+    each record's events are sorted by (time, id) when it is built. Returns
+    ``(record_id, log_stream, data)``; ids name the stream, hour and chunk.
     """
-    hour = F.date_trunc("hour", "event_ts")
-    w = Window.partitionBy("log_stream", "__hour").orderBy("event_ts", "event_id")
-    numbered = events.withColumn("__hour", hour).withColumn("__n", F.row_number().over(w) - 1)
-    chunked = numbered.withColumn("__chunk", F.floor(F.col("__n") / per_record))
+    hour = F.date_trunc("hour", "event_ts").cast("timestamp_ntz")
+    keyed = events.withColumn("__hour", hour).withColumn("__pos", F.monotonically_increasing_id())
+    sizes = keyed.groupBy("log_stream", "__hour").agg(F.count(F.lit(1)).alias("__count"))
+    chunks = F.ceil(F.col("__count") / F.lit(per_record)).cast("bigint")
+    spread = F.pmod(F.xxhash64("event_id", "event_ts", "message", "__pos"), chunks)
+    chunked = keyed.join(sizes, ["log_stream", "__hour"]).withColumn("__chunk", spread)
     ev = F.struct(F.col("event_id").alias("id"),
                   F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_ts)")
                   .alias("timestamp"),
                   F.col("message").alias("message"))
+    order = F.struct(F.col("event_ts"), F.col("event_id"), F.col("__pos"))
     grouped = (chunked.groupBy("log_stream", "__hour", "__chunk")
-               .agg(F.array_sort(F.collect_list(F.struct(F.col("__n"), ev.alias("e")))).alias("evs")))
+               .agg(F.array_sort(F.collect_list(F.struct(order.alias("k"), ev.alias("e")))).alias("evs")))
     envelope = F.struct(
         F.lit(DATA_MESSAGE).alias("messageType"), F.lit(owner).alias("owner"),
         F.lit(group).alias("logGroup"), F.col("log_stream").alias("logStream"),

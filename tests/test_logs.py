@@ -40,6 +40,8 @@ CASES = [
      "ProcessingFailed", None, "bad_gzip"),
     ("truncated", _rec(raw='{"messageType":"DATA_MESS'), "ProcessingFailed", None, "bad_json"),
     ("array", _rec(raw="[1, 2]"), "ProcessingFailed", None, "bad_json"),
+    ("trailing", _rec(raw='{"messageType":"CONTROL_MESSAGE"} extra'), "ProcessingFailed", None, "bad_json"),
+    ("spaced", _rec(raw='\r\n {"messageType":"CONTROL_MESSAGE"}\n\t'), "Dropped", None, None),
     ("badutf8", base64.b64encode(gzip.compress(b"\xff\xfe")).decode(), "ProcessingFailed", None,
      "bad_json"),
     ("null", None, "ProcessingFailed", None, "null_data"),

@@ -35,9 +35,12 @@ def decode_records(records: DataFrame, data_col: str = "data") -> DataFrame:
     unpacked = records.withColumn("__unpacked", unpack_payload(F.col(data_col)))
     env = parse_envelope(F.col("__unpacked.text"))
     with_env = unpacked.withColumn("__env", env)
-    is_object = (F.col("__unpacked.text").isNotNull() & F.col("__env").isNotNull()
+    text = F.col("__unpacked.text")
+    # A JSON object: the parser accepted it, and nothing but JSON white space
+    # surrounds its braces (the parser would ignore text after the object).
+    is_object = (text.isNotNull() & F.col("__env").isNotNull()
                  & F.col(f"__env.{CORRUPT}").isNull()
-                 & F.ltrim(F.col("__unpacked.text")).startswith("{"))
+                 & text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$"))
     failure = F.coalesce(F.col("__unpacked.failure"), F.when(~is_object, F.lit(BAD_JSON)))
     return (with_env
             .withColumn("__decoded", failure.isNull())

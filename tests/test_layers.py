@@ -129,3 +129,19 @@ def test_export_manifests_list_exactly_the_current_rows(spark, sf001):
                     "customer_id", "model", "make", "vehicle_year")}
     for key, df in expected.items():
         assert rows_of(spark.read.parquet(*by_table[key])) == rows_of(df)
+
+
+def test_bronze_from_json_landing(spark, sf001):
+    import pytest
+    from tierlake.operators.refine import bronze_project
+    root = run_folder(spark, "json-landing")
+    flight = read_table(spark, sf001, "flight")
+    flight.write.json(f"{root}/flight")
+    store = _store(spark, "json-store")
+    layered.write_bronze(spark, store, {"flight": f"{root}/flight"}, ("flight",), fmt="json")
+    assert rows_of(store.read("bronze", "flight")) == rows_of(bronze_project(flight, "flight"))
+    # A record that does not parse fails loudly.
+    Files(spark).write_text(f"{root}/bad/part-0.json", '{"customer_id": 1, "airport": "A"\n')
+    with pytest.raises(Exception):
+        layered.write_bronze(spark, _store(spark, "json-bad"), {"flight": f"{root}/bad"}, ("flight",),
+                             fmt="json")

@@ -35,6 +35,9 @@ from tierlake.sources.tables import (ENTITY_TABLES, SCHEMAS, check_schema, scan_
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
+SELF_DESCRIBING = ("parquet", "orc")
+"""Landing formats whose files carry their own schema, checked before reading."""
+
 FLIGHT_MART = "customer_flights"
 PROFILE_MART = "customers"
 GOLD_INPUTS: dict[str, tuple[str, ...]] = {
@@ -148,9 +151,13 @@ def write_bronze(spark: SparkSession, store: TableStore, landing: Mapping[str, s
     """Landing snapshot -> bronze allow-list, one committed table per source."""
     def one(t: str) -> None:
         if not _done(store, BRONZE, t, key):
-            if t in SCHEMAS:
+            options = {}
+            if t in SCHEMAS and fmt in SELF_DESCRIBING:
                 check_schema(spark, landing[t], SCHEMAS[t], fmt)
-            landed = scan_files(spark, landing[t], fmt, SCHEMAS.get(t))
+            elif t in SCHEMAS:
+                # Text formats carry no schema: a record that does not parse fails the job.
+                options["mode"] = "FAILFAST"
+            landed = scan_files(spark, landing[t], fmt, SCHEMAS.get(t), **options)
             store.write(BRONZE, t, refine.bronze_project(landed, t), {"run_key": key})
 
     each_table(one, tables)

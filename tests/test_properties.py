@@ -83,3 +83,25 @@ def test_results_do_not_depend_on_partition_count(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results["1"] == results["13"]
+
+
+def _reading_by_hand(text):
+    """Integer reading: optional sign and digits, optional dot and digits, white space around."""
+    import re
+    if text is None:
+        return None
+    m = re.fullmatch(r"[ \t\n\r\f\v]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\n\r\f\v]*", text)
+    if not m:
+        return None
+    value = int(m.group(1))
+    return value if -2**31 <= value < 2**31 else None
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=" \t+-.0123456789e9xé", max_size=12)),
+                min_size=1, max_size=30))
+def test_integer_reading_matches_rule(spark, texts):
+    from tierlake.functions.bands import lenient_int
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(lenient_int("s")).collect()]
+    assert got == [_reading_by_hand(t) for t in texts]

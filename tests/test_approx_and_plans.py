@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
-
 from tierlake.functions.bands import lenient_int
 from tierlake.operators import logs
 from tierlake.plans import analytics, logs as log_jobs, refining

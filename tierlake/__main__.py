@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from tierlake import DEFAULT_RUN_DATE
 from tierlake.plans import analytics, ingest, layered, logs, merging, publishing, quality
 from tierlake.sources.layers import TableStore
-from tierlake.sources.tables import ENTITY_TABLES, LOG_RECORDS, table_path
+from tierlake.sources.tables import CUSTOMER_UPDATES, ENTITY_TABLES, LOG_RECORDS, table_path
 from tierlake.streaming import delivery
 
 REPORTS = {
@@ -86,7 +86,7 @@ def main(argv=None) -> None:
         layered.table_counts(store, written).show(truncate=False)
     elif args.command == "replay-changes":
         store = TableStore(spark, args.store)
-        updates = spark.read.schema(ingest.CUSTOMER_UPDATES_SCHEMA).parquet(args.updates)
+        updates = spark.read.schema(CUSTOMER_UPDATES).parquet(args.updates)
         print("applied", merging.replay_daily(store, args.table, updates))
     elif args.command == "validate-landing":
         store = TableStore(spark, args.store)

@@ -16,7 +16,6 @@ from tierlake.plans.quality import required_columns
 from tierlake.sources.layers import TableStore
 from tierlake.sources.snapshots import LANDING, matching_tables, snapshot
 from tierlake.sources.storage import run_folder
-from tierlake.sources.tables import CUSTOMER_UPDATES as CUSTOMER_UPDATES_SCHEMA
 from tierlake.sources.tables import CUSTOMERS, ENTITY_TABLES, read_checked, read_table
 
 

@@ -3,8 +3,8 @@
 Each layer reads the previous layer's stored tables (not the in-memory
 plan), every table write is a new committed version (see
 :mod:`tierlake.sources.layers`), and every commit refreshes the table's
-manifest. A run is identified by a run key made of the run date and the
-listing of the landing files; with ``resume=True`` a table whose current
+manifest. A run is identified by a run key made of the run date and a
+summary of the landing folders; with ``resume=True`` a table whose current
 version was committed under the same run key is kept, so a restarted job
 finishes only what is missing and never exposes a partial table.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from typing import Callable, Mapping, Sequence
@@ -63,8 +63,6 @@ class MergeSpec:
     insert_if: str | None = None
     target_alias: str = "t"
     source_alias: str = "d"
-    carry: tuple[str, ...] = field(default=())
-    """Source-only columns that conditions may use (dropped from the result)."""
 
 
 def merge_into(store: TableStore, layer: str, table: str, source: DataFrame,
@@ -91,7 +89,8 @@ def save(store: TableStore, layer: str, table: str, df: DataFrame,
 
 
 def run_key(spark: SparkSession, landing: Mapping[str, str], as_of: date) -> str:
-    """Identity of a run: the run date and the listing (path, size, time) of its landing files."""
+    """Identity of a run: the run date and a summary (bytes, files, folders, modification
+    time) of each landing folder, so a changed input starts a fresh run."""
     files = Files(spark)
     h = hashlib.sha256(as_of.isoformat().encode())
     for name in sorted(landing):

@@ -71,7 +71,8 @@ def main(argv=None) -> None:
     p.add_argument("--glob", default="*.parquet", help="names of the record files in --source")
     p.add_argument("--every", help="processing-time trigger; default: drain available input and stop")
 
-    p = sub.add_parser("report", help="run a report over landing tables and write it as Parquet")
+    p = sub.add_parser("report", help="run a report over landing tables and write it as Parquet "
+                                      "to a new folder")
     p.add_argument("name", choices=sorted(REPORTS))
     p.add_argument("--source", required=True)
     p.add_argument("--out", required=True)
@@ -102,7 +103,7 @@ def main(argv=None) -> None:
                                       processing_time=args.every)
         query.awaitTermination()
     elif args.command == "report":
-        REPORTS[args.name](spark, args.source).write.mode("overwrite").parquet(args.out)
+        REPORTS[args.name](spark, args.source).write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -4,7 +4,7 @@ A table is a folder of immutable versions::
 
     <root>/<layer>/<table>/v00000003/part-*.parquet   data of version 3
     <root>/<layer>/<table>/_commits/v00000003.json    commit record of version 3
-    <root>/<layer>/<table>/_manifest.txt              live data files, one per line
+    <root>/<layer>/<table>/_manifest/v00000003.txt     live data files of version 3
 
 Writing a table writes a new version folder and then publishes its commit
 record; the highest committed version is the table's current content. A
@@ -16,8 +16,9 @@ an uncommitted folder that no reader looks at; a later write takes the next
 number.
 
 The commit record lists the version's data files; the same list is written
-to ``_manifest.txt`` after every write (overwrite or merge) so that outside
-engines can read the current version. Commit records may carry properties,
+as a plain manifest after every write (overwrite or merge) so that outside
+engines can read the current version. Nothing is ever overwritten or
+deleted: each version has its own commit record and manifest. Commit records may carry properties,
 such as the run key that lets a restarted job skip tables it already
 finished. Old versions are kept; this assumes one writer per table at a time.
 """
@@ -104,7 +105,7 @@ class TableStore:
         self.files.write_json(f"{loc}/_commits/v{v:08d}.json",
                               {"path": path, "files": files, "props": props,
                                "schema": schema.json()})
-        self.files.write_text(f"{loc}/_manifest.txt", "".join(f + "\n" for f in files))
+        self.files.write_text(f"{loc}/_manifest/v{v:08d}.txt", "".join(f + "\n" for f in files))
         return Commit(layer, table, v, path, tuple(files), props, schema.json())
 
     def write(self, layer: str, table: str, df: DataFrame, props: dict | None = None,
@@ -174,10 +175,17 @@ class TableStore:
         v = self._next_version(loc)
         return self._commit(layer, table, loc, v, f"{loc}/v{v:08d}", [], schema, {})
 
+    def manifest_path(self, layer: str, table: str) -> str | None:
+        """Location of the manifest of the current version."""
+        c = self.current(layer, table)
+        return None if c is None else f"{self.location(layer, table)}/_manifest/v{c.version:08d}.txt"
+
     def manifest(self, layer: str, table: str) -> list[str]:
-        """Live data files of the table as published in its manifest."""
-        text = self.files.read_text(f"{self.location(layer, table)}/_manifest.txt")
-        return [line for line in text.splitlines() if line]
+        """Live data files of the table as published in its current manifest."""
+        path = self.manifest_path(layer, table)
+        if path is None:
+            raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
+        return [line for line in self.files.read_text(path).splitlines() if line]
 
     def tables(self) -> list[tuple[str, str]]:
         """``(layer, table)`` of every table with at least one committed version."""

@@ -87,6 +87,19 @@ class Files:
         df = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
         return sorted(df.inputFiles())
 
+    def publish_folder(self, src: str, dst: str) -> bool:
+        """Move a finished folder to ``dst`` unless ``dst`` already exists.
+
+        Returns False when an earlier attempt already published ``dst``; the
+        folder at ``src`` is then left where it is (under a hidden name).
+        """
+        fs = self._fs(dst)
+        if fs.exists(self._path(dst)):
+            return False
+        parent = dst.rstrip("/").rsplit("/", 1)[0]
+        fs.mkdirs(self._path(parent))
+        return bool(fs.rename(self._path(src), self._path(dst)))
+
     def rename(self, src: str, dst: str) -> None:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not move {src} to {dst}")
@@ -103,13 +116,16 @@ class Files:
             stream.close()
 
     def write_text(self, p: str, text: str) -> None:
-        """Write a small text file so that readers see all of it or none of it.
+        """Write a new small text file so that readers see all of it or none of it.
 
-        The text goes to a hidden temporary name first and is then renamed;
-        on object stores, where rename is a copy, the single PUT of the final
+        The text goes to a hidden temporary name first and is then renamed to
+        ``p``, which must not exist yet (nothing is ever overwritten); on
+        object stores, where rename is a copy, the single PUT of the final
         object is itself atomic.
         """
         fs = self._fs(p)
+        if fs.exists(self._path(p)):
+            raise FileExistsError(p)
         parent, name = p.rstrip("/").rsplit("/", 1)
         tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
         out = fs.create(self._path(tmp), True)
@@ -117,11 +133,7 @@ class Files:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if fs.rename(self._path(tmp), self._path(p)):
-            return
-        # Stores whose rename refuses to replace an existing file.
-        fs.delete(self._path(p), False)
-        if not fs.rename(self._path(tmp), self._path(p)):
+        if not fs.rename(self._path(tmp), self._path(p)) or not fs.exists(self._path(p)):
             raise OSError(f"could not publish {p}")
 
     def write_json(self, p: str, obj) -> None:

@@ -8,7 +8,8 @@ copies are removed by a de-duplication on (event_id, event_ts) whose state
 expires with the same watermark.
 
 The query runs in update mode: each micro-batch emits the hours whose counts
-changed, and ``foreachBatch`` writes them to a folder named by the batch id.
+changed, and ``foreachBatch`` publishes them once to a folder named by the
+batch id (a replayed batch finds its folder and writes nothing again).
 The current count of an hour is the one from the latest batch that emitted
 it, which :func:`current_counts` selects with one aggregation.
 """
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators import logs
-from tierlake.streaming.delivery import with_trigger
+from tierlake.streaming.delivery import publish_once, with_trigger
+
+COUNTS = "counts"
 
 LATENESS = "73 hours"
 """Three days of allowed lateness plus one hour of margin for the hour window."""
@@ -45,7 +48,7 @@ def windowed_reject_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFr
 def start_counts(lines: DataFrame, dest: str, checkpoint: str,
                  lateness: str = LATENESS, processing_time: str | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{dest}/batch={batch_id}")
+        publish_once(batch, dest, COUNTS, batch_id)
 
     writer = (windowed_reject_counts(lines, lateness).writeStream.outputMode("update")
               .foreachBatch(write).option("checkpointLocation", checkpoint))
@@ -55,6 +58,6 @@ def start_counts(lines: DataFrame, dest: str, checkpoint: str,
 def current_counts(spark: SparkSession, dest: str) -> DataFrame:
     """Latest emitted count per (window_start, entity)."""
     rows = spark.read.schema("window_start timestamp_ntz, entity string, rejected_rows bigint, "
-                             "batch bigint").parquet(dest)
+                             "batch bigint").parquet(f"{dest}/{COUNTS}")
     best = F.max_by(F.col("rejected_rows"), F.col("batch"))
     return rows.groupBy("window_start", "entity").agg(best.alias("rejected_rows"))

@@ -5,7 +5,7 @@ log subscription forwards them), packs them into DATA_MESSAGE records of one
 log stream each (events in time order, bounded size), stores the packed
 records, and delivers them through the same routing and delivery as
 :mod:`tierlake.streaming.delivery`. All writes of a batch go to folders named
-by the batch id, so replaying a batch after a restart replaces its output.
+by the batch id once, so replaying a batch after a restart reuses its output.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators import logs
-from tierlake.streaming.delivery import RECEIPTS, deliver_batch, with_trigger
+from tierlake.streaming.delivery import RECEIPTS, deliver_batch, publish_once, with_trigger
 
 PACKED = "packed"
 
@@ -25,8 +25,7 @@ def start_error_flow(lines: DataFrame, dest: str, checkpoint: str, term: str = l
     def write(batch: DataFrame, batch_id: int) -> None:
         events = logs.error_events(batch, term)
         packed = logs.pack_events(events, per_record, id_prefix=f"b{batch_id}")
-        packed_path = f"{dest}/{PACKED}/batch={batch_id}"
-        packed.write.mode("overwrite").parquet(packed_path)
+        packed_path = publish_once(packed, dest, PACKED, batch_id)
         stored = batch.sparkSession.read.parquet(packed_path)
         deliver_batch(logs.routed_records(stored), dest, batch_id)
 

@@ -41,6 +41,7 @@ def _landing(root: str) -> dict[str, str]:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job in the launcher's session."""
     parser = argparse.ArgumentParser(prog="tierlake", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
 

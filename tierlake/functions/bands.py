@@ -82,6 +82,7 @@ def age_years(birth, as_of) -> Column:
 
 
 def age_band(age) -> Column:
+    """Age band of an age in whole years (NULL and negative ages are 'child')."""
     return threshold_band(age, AGE_STEPS, AGE_DEFAULT)
 
 
@@ -98,8 +99,10 @@ def lenient_int(text) -> Column:
 
 
 def credit_band(score_text) -> Column:
+    """Credit band of a score text, from its integer reading (no reading is 'very_low')."""
     return threshold_band(lenient_int(score_text), CREDIT_STEPS, CREDIT_DEFAULT)
 
 
 def vehicle_band(year) -> Column:
+    """Vehicle band of a model year over fixed years (NULL is 'old')."""
     return threshold_band(year, VEHICLE_STEPS, VEHICLE_DEFAULT)

@@ -119,6 +119,7 @@ def failed_records(records: DataFrame) -> DataFrame:
 
 
 def route_counts(records: DataFrame) -> DataFrame:
+    """Records per routing result, repeats included."""
     return (transform_records(records).groupBy("result")
             .agg(F.count(F.lit(1)).alias("record_count")))
 

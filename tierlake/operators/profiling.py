@@ -41,6 +41,7 @@ def null_profile(table_name: str, df: DataFrame) -> DataFrame:
 
 
 def null_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """NULL and blank counts per column of several tables, one row per (table, column)."""
     return _union_all([null_profile(n, df) for n, df in tables.items()])
 
 
@@ -62,6 +63,7 @@ def repetition_profile(table_name: str, df: DataFrame) -> DataFrame:
 
 
 def repetition_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, distinct rows and distinct first-column keys of several tables."""
     return _union_all([repetition_profile(n, df) for n, df in tables.items()])
 
 

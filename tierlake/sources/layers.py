@@ -39,6 +39,7 @@ _VERSION = re.compile(r"v(\d{8})(\.json)?$")
 
 @dataclass(frozen=True)
 class Commit:
+    """One committed version of a layer table: its data files and properties."""
     layer: str
     table: str
     version: int
@@ -57,6 +58,7 @@ class TableStore:
         self.files = Files(spark)
 
     def location(self, layer: str, table: str) -> str:
+        """Folder of a layer table."""
         return f"{self.root}/{layer}/{table}"
 
     def _versions(self, folder: str) -> list[int]:
@@ -79,6 +81,7 @@ class TableStore:
                       rec.get("schema"))
 
     def exists(self, layer: str, table: str) -> bool:
+        """Whether the table has a committed version."""
         return self.current(layer, table) is not None
 
     def read(self, layer: str, table: str) -> DataFrame:

@@ -25,6 +25,7 @@ def like_to_regex(pattern: str) -> re.Pattern:
 
 
 def matching_tables(names: Sequence[str], pattern: str) -> list[str]:
+    """Names matching a ``LIKE`` pattern, in their given order."""
     rx = like_to_regex(pattern)
     return [n for n in names if rx.match(n)]
 

@@ -63,9 +63,11 @@ class Files:
         return fs
 
     def exists(self, p: str) -> bool:
+        """Whether a file or folder exists."""
         return bool(self._fs(p).exists(self._path(p)))
 
     def mkdirs(self, p: str) -> None:
+        """Create a folder and its parents."""
         self._fs(p).mkdirs(self._path(p))
 
     def list(self, p: str) -> list[tuple[str, bool, int]]:
@@ -101,6 +103,7 @@ class Files:
         return bool(fs.rename(self._path(src), self._path(dst)))
 
     def rename(self, src: str, dst: str) -> None:
+        """Move a file or folder; fails if the store refuses."""
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
@@ -109,6 +112,7 @@ class Files:
         self._fs(p).delete(self._path(p), False)
 
     def read_text(self, p: str) -> str:
+        """Whole content of a small UTF-8 text file."""
         stream = self._fs(p).open(self._path(p))
         try:
             return str(self._io_utils.toString(stream, "UTF-8"))
@@ -137,9 +141,11 @@ class Files:
             raise OSError(f"could not publish {p}")
 
     def write_json(self, p: str, obj) -> None:
+        """Publish a new small JSON file (see :meth:`write_text`)."""
         self.write_text(p, json.dumps(obj, sort_keys=True))
 
     def read_json(self, p: str):
+        """Parse a small JSON file."""
         return json.loads(self.read_text(p))
 
     def fingerprint(self, p: str) -> tuple[int, int, int, int]:

@@ -47,6 +47,7 @@ def windowed_reject_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFr
 
 def start_counts(lines: DataFrame, dest: str, checkpoint: str,
                  lateness: str = LATENESS, processing_time: str | None = None) -> StreamingQuery:
+    """Start the hourly reject count over a stream of log lines, publishing to ``dest``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_once(batch, dest, COUNTS, batch_id)
 

@@ -22,6 +22,7 @@ PACKED = "packed"
 
 def start_error_flow(lines: DataFrame, dest: str, checkpoint: str, term: str = logs.ERROR_TERM,
                      per_record: int = 100, processing_time: str | None = None) -> StreamingQuery:
+    """Start the error-log flow over a stream of log lines, delivering to ``dest``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         events = logs.error_events(batch, term)
         packed = logs.pack_events(events, per_record, id_prefix=f"b{batch_id}")

@@ -105,3 +105,34 @@ def test_integer_reading_matches_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(lenient_int("s")).collect()]
     assert got == [_reading_by_hand(t) for t in texts]
+
+
+def _validation_by_hand(rows):
+    """Outcome counts: missing key, conflicting key (all rows), repeated copies, accepted."""
+    counts = Counter()
+    variants = {}
+    for r in rows:
+        if r[0] is not None:
+            variants.setdefault(r[0], set()).add(r)
+    seen = Counter()
+    for r in rows:
+        seen[r] += 1
+        if r[0] is None:
+            counts["missing_key"] += 1
+        elif len(variants[r[0]]) > 1:
+            counts["conflicting_key"] += 1
+        elif seen[r] > 1:
+            counts["repeated_row"] += 1
+        else:
+            counts["accepted"] += 1
+    return counts
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.sampled_from("ab"))),
+                max_size=15))
+def test_validation_matches_brute_force(spark, rows):
+    from tierlake.operators.profiling import outcome_counts, validate_rows
+    df = spark.createDataFrame(rows, "id int, v string")
+    got = Counter({r.outcome: r.row_count for r in outcome_counts("t", validate_rows(df)).collect()})
+    assert got == _validation_by_hand(rows)

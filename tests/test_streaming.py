@@ -84,3 +84,20 @@ def test_continuous_delivery_equals_batch(spark, sf001):
     finally:
         query.stop()
     assert rows_of(delivery.delivered(spark, f"{root}/out")) == rows_of(_batch_expectation(records))
+
+
+def test_windowed_counts_use_clock_hours_in_any_time_zone(spark, sf001):
+    root = run_folder(spark, "counts-tz-test")
+    lines = read_table(spark, sf001, "log_lines")
+    batch = (logs.reject_events(lines)
+             .groupBy(F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("w"), "entity")
+             .agg(F.countDistinct("event_id")))
+    want = rows_of(batch)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        stream = delivery.read_line_stream(spark, sf001, glob="log_lines.parquet")
+        counts.start_counts(stream, f"{root}/out", f"{root}/ck").awaitTermination()
+        got = rows_of(counts.current_counts(spark, f"{root}/out"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want

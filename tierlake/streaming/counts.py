@@ -32,16 +32,19 @@ LATENESS = "73 hours"
 def windowed_reject_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Hourly distinct rejected-row events per entity, with watermark and de-duplication.
 
-    Watermarks need a ``timestamp`` column, so the clock value is cast to one
-    (in the session time zone) and the window start is cast back.
+    Watermarks need a ``timestamp`` column, so the clock value is read as a
+    UTC instant (whatever the session time zone, so hours stay whole clock
+    hours) and the window start is turned back into a clock value.
     """
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_ts)")
     events = (logs.reject_events(lines)
-              .withColumn("event_time", F.col("event_ts").cast("timestamp"))
+              .withColumn("event_time", F.timestamp_micros(micros))
               .withWatermark("event_time", lateness)
               .dropDuplicates(["event_id", "event_time"]))
     return (events.groupBy(F.window("event_time", "1 hour"), "entity")
             .agg(F.count(F.lit(1)).alias("rejected_rows"))
-            .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+            .select(F.expr("timestampadd(MICROSECOND, unix_micros(window.start), "
+                           "TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("window_start"),
                     "entity", "rejected_rows"))
 
 

@@ -48,6 +48,7 @@ CASES = [
     (analytics.customer_360, analytics.CUSTOMER_SUMMARY_SQL),
     (analytics.stale_change_rows, analytics.STALE_CHANGES_SQL),
     (analytics.mart_hot_keys, analytics.MART_HOT_KEYS_SQL),
+    (changes.customer_change_history, changes.CUSTOMER_HISTORY_SQL),
 ]
 
 STORED_CASES = [

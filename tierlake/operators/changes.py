@@ -78,3 +78,28 @@ def new_rows(target: DataFrame, latest: DataFrame, key: str = "id", op: str = "o
     inserts = latest.where(F.col(op) == INSERT)
     return (inserts.join(keys, F.col(key) == F.col("__k"), "left_anti")
             .select(*target.columns))
+
+
+def version_history(snapshot: DataFrame, updates: DataFrame, key: str = "id",
+                    clock: str = "updated_at", op: str = "op") -> DataFrame:
+    """Every version of every key from a snapshot and a change batch, with validity.
+
+    Versions are ordered per key as in :func:`compact` (clock, NULL first;
+    the snapshot before a change at the same time; then the row). Each gets
+    ``version`` (1-based), ``valid_from`` (its clock), ``valid_to`` (the next
+    version's clock, NULL for the last) and ``is_current`` (the last version,
+    unless it is a delete). The ordering is computed without a per-key
+    window, so a key with a huge number of versions is spread over tasks.
+    """
+    from tierlake.operators.history import versions_with_intervals
+
+    cols = snapshot.columns
+    snap = snapshot.select(*cols, F.lit(UPDATE).alias(op), F.lit("snapshot").alias("source"))
+    chg = updates.select(*cols, F.col(op), F.lit("change").alias("source"))
+    rest = [c for c in cols if c not in (key, clock)]
+    order = ([key, F.col(clock).asc_nulls_first(), F.col("source").desc(), F.col(op).asc_nulls_first()]
+             + [F.col(c).asc_nulls_first() for c in rest])
+    numbered = versions_with_intervals(snap.unionByName(chg), key, clock, order)
+    return numbered.select(
+        key, "version", "source", op, *rest, F.col(clock).alias("valid_from"), "valid_to",
+        (~F.col("has_next") & (F.col(op).isNull() | (F.col(op) != DELETE))).alias("is_current"))

@@ -1,0 +1,132 @@
+"""Version history per key with validity intervals, without sorting a key in one task.
+
+A ``Window.partitionBy(key)`` would send every version of a hot key to a
+single task. Instead the versions are sorted globally - range partitioning
+splits a hot key over many tasks - and pinned with a reliable checkpoint so
+that every later pass sees the same partitions. One small pass records, per
+partition, its first and last key and how many rows the last key has; from
+these few rows the driver derives, for every partition, the version number
+its first key continues from and the first row of the next partition. A
+final Arrow-batched pass then numbers the versions and looks one row ahead,
+carrying the look-ahead across batch and partition boundaries.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator, Sequence
+
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
+
+from tierlake.sources.storage import ensure_checkpoint_dir
+
+_SUMMARY = T.StructType([
+    T.StructField("pid", T.IntegerType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("first_key", T.StringType()),
+    T.StructField("first_value", T.TimestampNTZType()),
+    T.StructField("last_key", T.StringType()),
+    T.StructField("last_rows", T.LongType()),
+])
+
+
+def _trailing_run(keys: pd.Series) -> int:
+    """Length of the run of equal keys at the end of ``keys``."""
+    differs = (keys != keys.iloc[-1]).iloc[::-1]
+    return int((~differs).cumprod().sum())
+
+
+def _summaries(key: str, value: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, first_key, first_value, last_key, last_rows = 0, None, None, None, 0
+        for b in batches:
+            if b.empty:
+                continue
+            keys = b[key].astype(str)
+            if rows == 0:
+                first_key, first_value = keys.iloc[0], b[value].iloc[0]
+            run_len = _trailing_run(keys)
+            if run_len == len(keys) and keys.iloc[-1] == last_key:
+                last_rows += run_len
+            else:
+                last_key, last_rows = keys.iloc[-1], run_len
+            rows += len(b)
+        if rows:
+            yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "rows": [rows],
+                                "first_key": [first_key], "first_value": [first_value],
+                                "last_key": [last_key], "last_rows": [last_rows]})
+    return run
+
+
+def _boundaries(summary: list) -> tuple[dict, dict]:
+    """Per partition: rows of its first key in earlier partitions, and the next partition's first row."""
+    parts = sorted(summary, key=lambda r: r["pid"])
+    offset, following = {}, {}
+    for i, p in enumerate(parts):
+        total, j = 0, i - 1
+        while j >= 0 and parts[j]["last_key"] == p["first_key"]:
+            total += parts[j]["last_rows"]
+            if parts[j]["rows"] != parts[j]["last_rows"]:
+                break
+            j -= 1
+        offset[p["pid"]] = total
+        following[p["pid"]] = ((parts[i + 1]["first_key"], parts[i + 1]["first_value"])
+                               if i + 1 < len(parts) else None)
+    return offset, following
+
+
+def _numbered(key: str, value: str, offset: dict, following: dict):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = TaskContext.get().partitionId()
+        carried_key, carried = None, 0      # key of the last row seen and its version
+        first = True
+        pending = None                       # last row of the previous batch, awaiting its successor
+        for b in batches:
+            if b.empty:
+                continue
+            b = b.copy()
+            keys = b[key].astype(str)
+            runs = (keys != keys.shift()).cumsum()
+            numbers = keys.groupby(runs).cumcount() + 1
+            lead = offset.get(pid, 0) if first else (carried if keys.iloc[0] == carried_key else 0)
+            numbers = numbers + (runs == 1) * lead
+            b["version"] = numbers.astype("int64")
+            carried_key, carried, first = keys.iloc[-1], int(numbers.iloc[-1]), False
+            if pending is not None:
+                same = pending[key].astype(str).iloc[0] == keys.iloc[0]
+                pending["has_next"] = same
+                pending["valid_to"] = b[value].iloc[0] if same else pd.NaT
+                yield pending
+            b["has_next"] = (keys.shift(-1) == keys)
+            b["valid_to"] = b[value].shift(-1).where(b["has_next"])
+            pending = b.iloc[-1:].copy()
+            if len(b) > 1:
+                yield b.iloc[:-1]
+        if pending is not None:
+            nxt = following.get(pid)
+            same = nxt is not None and nxt[0] == pending[key].astype(str).iloc[0]
+            pending["has_next"] = same
+            pending["valid_to"] = nxt[1] if same else pd.NaT
+            yield pending
+    return run
+
+
+def versions_with_intervals(df: DataFrame, key: str, value: str, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` plus ``version`` (1-based per key in ``order``), ``valid_to`` (the next
+    version's ``value``) and ``has_next``.
+
+    ``order`` must start with ``key`` and make the order total for the rows
+    that differ. ``value`` must be a clock value (``timestamp_ntz``).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    summary = [r.asDict() for r in ordered.mapInPandas(_summaries(key, value), _SUMMARY).collect()]
+    offset, following = _boundaries(summary)
+    schema = T.StructType(ordered.schema.fields + [
+        T.StructField("version", T.LongType()),
+        T.StructField("has_next", T.BooleanType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+    ])
+    return ordered.mapInPandas(_numbered(key, value, offset, following), schema)

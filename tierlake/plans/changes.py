@@ -72,3 +72,22 @@ SELECT {CUSTOMER_COLUMNS} FROM customers
 UNION ALL
 SELECT {CUSTOMER_COLUMNS} FROM latest d
 WHERE d.op = 'I' AND NOT EXISTS (SELECT 1 FROM customers t WHERE t.id = d.id)"""
+
+
+def customer_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every customer (snapshot and change batch) with its validity interval."""
+    return changes.version_history(read_table(spark, source_dir, "customers"),
+                                   read_table(spark, source_dir, "customer_updates"))
+
+
+CUSTOMER_HISTORY_SQL = f"""
+SELECT id, row_number() OVER w AS version, source, op, name, sex, address, phone, email, photo_url,
+       birth_date, profession, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+       (lead(id) OVER w IS NULL AND (op IS NULL OR op <> 'D')) AS is_current
+FROM (SELECT {CUSTOMER_COLUMNS}, 'U' AS op, 'snapshot' AS source FROM customers
+      UNION ALL
+      SELECT {CUSTOMER_COLUMNS}, op, 'change' AS source FROM customer_updates)
+WINDOW w AS (PARTITION BY id ORDER BY updated_at ASC NULLS FIRST, source DESC, op ASC NULLS FIRST,
+             name ASC NULLS FIRST, sex ASC NULLS FIRST, address ASC NULLS FIRST,
+             phone ASC NULLS FIRST, email ASC NULLS FIRST, photo_url ASC NULLS FIRST,
+             birth_date ASC NULLS FIRST, profession ASC NULLS FIRST)"""

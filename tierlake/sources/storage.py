@@ -33,6 +33,17 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the work root when no folder is set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_root(spark)}/_rdd_checkpoints"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the work root."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -101,3 +101,13 @@ def test_customer_items_parse_back_to_rows(spark, sf001):
     assert len(items) == len(served)
     for r in items:
         assert json.loads(r["item"]) == served[r["id"]]
+
+
+def test_item_put_with_repeated_key_fails_and_changes_nothing(spark):
+    import pytest
+    store = TableStore(spark, run_folder(spark, "items-repeat-test"))
+    table = ItemTable(store, "kv")
+    table.put(spark.createDataFrame([(1, "a")], "key bigint, item string"))
+    with pytest.raises(Exception, match="repeated key"):
+        table.put(spark.createDataFrame([(2, "b"), (2, "c")], "key bigint, item string"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a")]

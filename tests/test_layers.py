@@ -109,6 +109,7 @@ def test_landing_file_of_another_shape_fails_loudly(spark, sf001):
     import pytest
     from tierlake.sources.tables import SchemaMismatch, check_schema, CUSTOMERS
     root = run_folder(spark, "shape-test")
+    # A landing file made up for the test: the customers table without one column.
     read_table(spark, sf001, "customers").drop("email").write.parquet(f"{root}/customers.parquet")
     with pytest.raises(SchemaMismatch, match="missing column email"):
         check_schema(spark, f"{root}/customers.parquet", CUSTOMERS)
@@ -140,7 +141,7 @@ def test_bronze_from_json_landing(spark, sf001):
     store = _store(spark, "json-store")
     layered.write_bronze(spark, store, {"flight": f"{root}/flight"}, ("flight",), fmt="json")
     assert rows_of(store.read("bronze", "flight")) == rows_of(bronze_project(flight, "flight"))
-    # A record that does not parse fails loudly.
+    # A record that does not parse fails loudly (a truncated line made up for the test).
     Files(spark).write_text(f"{root}/bad/part-0.json", '{"customer_id": 1, "airport": "A"\n')
     with pytest.raises(Exception):
         layered.write_bronze(spark, _store(spark, "json-bad"), {"flight": f"{root}/bad"}, ("flight",),

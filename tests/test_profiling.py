@@ -24,6 +24,7 @@ def test_validation_outcomes_and_copies(spark):
 
 
 def test_split_rejects_first_rule_wins(spark):
+    # Names made up for the test.
     df = spark.createDataFrame([(1, "O'Neil"), (2, None), (3, "Ann")], "id int, name string")
     rules = {"null_name": F.col("name").isNull(), "apostrophe": F.col("name").contains("'")}
     ok, bad = split_rejects(df, rules)

@@ -27,17 +27,22 @@ def _landing_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def snapshot_to_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full-load copy of the four operational tables into gzip Parquet landing folders.
+def snapshot_twice(spark: SparkSession, source_dir: str) -> TableStore:
+    """Copy the four operational tables to a fresh landing root, then copy them again.
 
-    The copy runs twice into the same landing root to show that a second
-    snapshot replaces the first; counts are read back from the landing files.
+    The second full load replaces the first, so counts never add up.
     """
     store = TableStore(spark, run_folder(spark, "snapshot_to_landing"))
     sources = {t: (lambda t=t: read_table(spark, source_dir, t)) for t in ENTITY_TABLES}
     snapshot(store, sources)
     snapshot(store, sources)
-    return _landing_counts(store, list(ENTITY_TABLES))
+    return store
+
+
+def snapshot_to_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full-load copy of the four operational tables into gzip Parquet landing folders
+    (run twice to show replacement); row counts read back from the landing files."""
+    return _landing_counts(snapshot_twice(spark, source_dir), list(ENTITY_TABLES))
 
 
 def snapshot_matching(spark: SparkSession, store: TableStore, schema_tables: Sequence[str],

@@ -44,8 +44,9 @@ def jdbc_reader(spark: SparkSession, url: str, table: str, properties: Mapping[s
 def jdbc_tables(spark: SparkSession, url: str, schema: str,
                 properties: Mapping[str, str] | None = None) -> list[str]:
     """Names of the tables of one database schema, from its information schema."""
+    quoted = schema.replace("'", "''")
     query = (f"(SELECT table_name FROM information_schema.tables "
-             f"WHERE table_schema = '{schema}') AS t")
+             f"WHERE table_schema = '{quoted}') AS t")
     return [r[0] for r in spark.read.jdbc(url, query, properties=dict(properties or {})).collect()]
 
 

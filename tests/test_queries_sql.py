@@ -91,3 +91,26 @@ def test_stored_job_matches_sql(spark, odd, job, sql):
 
 def test_streamed_bronze_sql_is_the_flight_projection():
     assert "customer_id, airport, airline" in stream_ingest.STREAMED_BRONZE_FLIGHTS_SQL
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory):
+    """The seven input tables with their declared schemas and no rows."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql import types as T
+
+    from tierlake.sources.tables import SCHEMAS
+
+    arrow = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string(),
+             T.DateType: pa.date32(), T.TimestampNTZType: pa.timestamp("us")}
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        fields = [pa.field(f.name, arrow[type(f.dataType)]) for f in schema.fields]
+        pq.write_table(pa.Table.from_pylist([], schema=pa.schema(fields)), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job,sql", CASES + STORED_CASES, ids=[_name(c) for c in CASES + STORED_CASES])
+def test_job_on_empty_tables(spark, empty_tables, job, sql):
+    assert_same_rows(job(spark, empty_tables), empty_tables, sql)

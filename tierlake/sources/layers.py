@@ -91,7 +91,8 @@ class TableStore:
             raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
         schema = T.StructType.fromJson(json.loads(c.schema_json)) if c.schema_json else None
         if c.props.get("partitioned"):
-            return self.spark.read.parquet(c.path)
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            return reader.parquet(c.path)
         if c.props.get("whole_folder") and c.files:
             # Every live file is in the version folder: let Spark list it.
             return self.spark.read.schema(schema).parquet(c.path)

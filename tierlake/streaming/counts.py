@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators import logs
-from tierlake.streaming.delivery import publish_once, with_trigger
+from tierlake.streaming.delivery import publish_once, read_published, with_trigger
 
 COUNTS = "counts"
 
@@ -61,7 +61,7 @@ def start_counts(lines: DataFrame, dest: str, checkpoint: str,
 
 def current_counts(spark: SparkSession, dest: str) -> DataFrame:
     """Latest emitted count per (window_start, entity)."""
-    rows = spark.read.schema("window_start timestamp_ntz, entity string, rejected_rows bigint, "
-                             "batch bigint").parquet(f"{dest}/{COUNTS}")
+    rows = read_published(spark, f"{dest}/{COUNTS}",
+                          "window_start timestamp_ntz, entity string, rejected_rows bigint, batch bigint")
     best = F.max_by(F.col("rejected_rows"), F.col("batch"))
     return rows.groupBy("window_start", "entity").agg(best.alias("rejected_rows"))

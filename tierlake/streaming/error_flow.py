@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators import logs
-from tierlake.streaming.delivery import RECEIPTS, deliver_batch, publish_once, with_trigger
+from tierlake.streaming.delivery import (RECEIPTS, deliver_batch, publish_once, read_published,
+                                        with_trigger)
 
 PACKED = "packed"
 
@@ -36,9 +37,11 @@ def start_error_flow(lines: DataFrame, dest: str, checkpoint: str, term: str = l
 
 def delivered_events(spark: SparkSession, dest: str) -> DataFrame:
     """``(log_stream, event_id, message)`` of every event delivered in an Ok record."""
-    packed = spark.read.parquet(f"{dest}/{PACKED}").select("record_id", "log_stream", "data")
-    ok = (spark.read.parquet(f"{dest}/{RECEIPTS}").where(F.col("result") == logs.OK)
-          .select(F.col("record_id").alias("__r")))
+    packed = read_published(spark, f"{dest}/{PACKED}",
+                            "record_id string, log_stream string, data string, batch bigint")
+    receipts = read_published(spark, f"{dest}/{RECEIPTS}",
+                              "record_id string, result string, payload string, batch bigint")
+    ok = receipts.where(F.col("result") == logs.OK).select(F.col("record_id").alias("__r"))
     sent = packed.join(ok, F.col("record_id") == F.col("__r"), "left_semi")
     events = logs.flatten_events(sent.select("record_id", "data"))
     return (events.join(sent.select(F.col("record_id").alias("__p"), "log_stream"),

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tierlake.operators.refine import bronze_project
+from pyspark.sql import types as T
+
+from tierlake.operators.refine import BRONZE_COLUMNS, bronze_project
 from tierlake.sources.tables import SCHEMAS
 from tierlake.streaming.delivery import read_stream, with_trigger
 
@@ -28,7 +30,8 @@ def start_bronze_stream(spark: SparkSession, table: str, landing: str, bronze: s
 
 def bronze_rows(spark: SparkSession, table: str, bronze: str) -> DataFrame:
     """Rows committed to the bronze folder (the sink's log decides what is committed)."""
-    return spark.read.parquet(bronze)
+    schema = T.StructType([SCHEMAS[table][c] for c in BRONZE_COLUMNS[table]])
+    return spark.read.schema(schema).parquet(bronze)
 
 
 STREAMED_BRONZE_FLIGHTS_SQL = "SELECT customer_id, airport, airline FROM flight"

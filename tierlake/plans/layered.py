@@ -16,6 +16,7 @@ the table or is merged into it (:class:`MergeSpec`).
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
@@ -66,13 +67,21 @@ class MergeSpec:
 
 
 def merge_into(store: TableStore, layer: str, table: str, source: DataFrame,
-               spec: MergeSpec, props: dict | None = None) -> Commit:
+               spec: MergeSpec, props: dict | None = None, stage_source: bool = True) -> Commit:
     """Merge ``source`` into the stored table and commit the result as a new version.
 
     The target must already exist. The new version is computed from the
-    current one, which stays readable until the merge is committed.
+    current one, which stays readable until the merge is committed. The
+    merge reads its source several times (matches, keys, inserts), so by
+    default the source is first written once to a hidden staging folder
+    next to the table and read back from there: an expensive source plan
+    runs once and the merge's lineage starts at stored files.
     """
     target = store.read(layer, table)
+    if stage_source:
+        staged = f"{store.location(layer, table)}/_staging/{uuid.uuid4().hex[:12]}"
+        source.write.parquet(staged)
+        source = store.spark.read.schema(source.schema).parquet(staged)
     merged = merge_rows(target, source, keys=spec.keys, null_safe_keys=spec.null_safe_keys,
                         condition=spec.condition, target_alias=spec.target_alias,
                         source_alias=spec.source_alias, delete_if=spec.delete_if,

@@ -67,15 +67,16 @@ class MergeSpec:
 
 
 def merge_into(store: TableStore, layer: str, table: str, source: DataFrame,
-               spec: MergeSpec, props: dict | None = None, stage_source: bool = True) -> Commit:
+               spec: MergeSpec, props: dict | None = None, stage_source: bool = False) -> Commit:
     """Merge ``source`` into the stored table and commit the result as a new version.
 
     The target must already exist. The new version is computed from the
     current one, which stays readable until the merge is committed. The
-    merge reads its source several times (matches, keys, inserts), so by
-    default the source is first written once to a hidden staging folder
-    next to the table and read back from there: an expensive source plan
-    runs once and the merge's lineage starts at stored files.
+    merge reads its source several times (matches, keys, inserts); Spark
+    shares the source's shuffles between those reads within the one query.
+    With ``stage_source`` the source is instead written once to a hidden
+    staging folder next to the table and read back, which pays off when
+    the source plan is costly outside its shuffles or not deterministic.
     """
     target = store.read(layer, table)
     if stage_source:

@@ -170,3 +170,17 @@ def test_version_history_across_partitions_matches_brute_force(spark, rows):
         nxt = ordered[i + 1] if i + 1 < len(ordered) and ordered[i + 1][0] == r[0] else None
         want[(r[0], len(same) + 1, r[1], r[2], nxt[1] if nxt else None, nxt is not None)] += 1
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from([1, 1, 1, 2, 3])), st.integers(0, 3)),
+                max_size=12),
+       st.lists(st.tuples(st.one_of(st.none(), st.sampled_from([1, 1, 2, 4])), st.integers(0, 3)),
+                max_size=12))
+def test_split_left_join_equals_left_outer_join(spark, left, right):
+    from tierlake.operators.marts import left_join_split
+    lf = spark.createDataFrame(left, "lk int, lv int")
+    rf = spark.createDataFrame(right, "rk int, rv int")
+    split = left_join_split(lf, rf, "lk", "rk").select("lk", "lv", "rk", "rv")
+    plain = lf.join(rf, F.col("lk") == F.col("rk"), "left").select("lk", "lv", "rk", "rv")
+    assert rows_of(split) == rows_of(plain)

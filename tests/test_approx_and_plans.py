@@ -78,3 +78,20 @@ def test_error_filter_is_pushed_to_the_scan(spark, sf001):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(log_group,/fn/source-loader)" in plan
     assert "StringContains(message,Error)" in plan
+
+
+def test_small_change_batch_merge_does_not_shuffle_the_target(spark, sf001):
+    from tierlake.operators.merge import merge_rows
+    from tierlake.plans import merging
+    target = refining.silver_customers(spark, sf001)
+    source = merging.refined_changes(read_table(spark, sf001, "customer_updates"), merging.DEFAULT_RUN_DATE)
+    df = merge_rows(target, source, keys=["id"], delete_if="d.op = 'D'", insert_if="d.op <> 'D'")
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_flights_are_reduced_before_the_mart_join(spark, sf001):
+    plan = _plan(refining.gold_customer_flights(spark, sf001))
+    assert "HashAggregate(keys=[customer_key" in plan

@@ -146,3 +146,15 @@ def test_bronze_from_json_landing(spark, sf001):
     with pytest.raises(Exception):
         layered.write_bronze(spark, _store(spark, "json-bad"), {"flight": f"{root}/bad"}, ("flight",),
                              fmt="json")
+
+
+def test_run_key_changes_with_inputs_and_run_date(spark, sf001):
+    from datetime import date
+    root = run_folder(spark, "runkey-test")
+    read_table(spark, sf001, "flight").write.parquet(f"{root}/flight")
+    landing = {"flight": f"{root}/flight"}
+    first = layered.run_key(spark, landing, date(2027, 1, 1))
+    assert layered.run_key(spark, landing, date(2027, 1, 1)) == first
+    assert layered.run_key(spark, landing, date(2027, 1, 2)) != first
+    read_table(spark, sf001, "flight").limit(5).write.mode("append").parquet(f"{root}/flight")
+    assert layered.run_key(spark, landing, date(2027, 1, 1)) != first

@@ -26,8 +26,10 @@ VEHICLE_STEPS = ((2022, "current"), (2010, "recent"), (2000, "aging"))
 VEHICLE_DEFAULT = "old"
 
 # An integer reading: optional sign and digits, optionally a dot and more
-# digits, with white space around; group 1 is the signed integer part.
-INTEGER_READING_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
+# digits, with white space (space, tab, line feed, vertical tab, form feed,
+# carriage return) around; group 1 is the signed integer part. The classes
+# are spelled out so that every regular-expression engine reads them alike.
+INTEGER_READING_PATTERN = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\n\x0B\f\r]*$"
 
 DAYS_PER_YEAR = 365.25
 

@@ -6,12 +6,12 @@ hash function's values lies - its count of leading zeros (5 bits) and the 11
 bits that follow. Four registers form one of 32 bands. Documents with the same
 set are one class from then on, so a group of copies costs one row.
 
-Classes that share a band are candidates. To avoid all pairs of a crowded
-band, each member first meets one leader per band (another one in each band),
-and the links found join classes to components. Then only classes that are
-still in different components meet, which misses no pair: two classes of one
-component need no further link. Candidates pass the corrected estimate of the
-sketches and are confirmed on the full sets.
+Classes that share a band are candidates. To avoid all pairs of a crowded band, each member first meets
+one leader per band (another one in each band), and the links found join
+classes to components. Then only classes that are still in different
+components meet, which misses no pair: two classes of one component need no
+further link. Candidates pass a parity sketch of their difference and the
+corrected estimate of the registers, and are confirmed on the full sets.
 
 Two sets at the threshold of 0.8 share no band with a chance of 5e-8.
 """
@@ -31,6 +31,7 @@ from tierlake.llm.words import SPACED, find_words, mix, shingles, text_blocks
 
 REGISTERS = 128
 BANDS = 32
+PARITY_BITS = 1024
 #: Chance that two unequal minima leave the same register: equal leading zeros and equal 11 bits.
 CHANCE_EQUAL = 1 / 3 / 2048
 #: Estimates spread by 0.035 at a likeness of 0.8; pairs more than six spreads below are dropped.
@@ -64,7 +65,7 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """One row per document with its set's size and key, its bands and one bit of each register.
+    """One row per document with the size and the key of its set of shingles, and its bands.
 
     ``set_key`` is equal for equal sets and NULL for empty ones.
     """
@@ -76,30 +77,35 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 keys.append(set_key(found))
                 rows.append(registers(found) if len(found) else np.zeros(REGISTERS, np.uint16))
             table = np.concatenate([np.zeros(0, np.uint16), *rows]).reshape(-1, REGISTERS)
-            bits = np.packbits(table & 1, axis=1).view(np.int64)
             bands = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * BANDS,
                                              pa.array(table.view(np.int64).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), bands,
-                 pa.array(bits[:, 0]), pa.array(bits[:, 1])],
-                ["doc_id", "n_shingles", "set_key", "bands", "bits_1", "bits_2"])
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), bands],
+                ["doc_id", "n_shingles", "set_key", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        work, "doc_id long, n_shingles long, set_key long, bands array<long>, bits_1 long, bits_2 long")
+        work, "doc_id long, n_shingles long, set_key long, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``set_key`` and the full set of shingles of each text."""
+    """``set_key``, the full set of ``shingles`` and its ``parity`` for each text.
+
+    Each shingle flips one of the parity's 1,024 bits. So two parities differ in
+    at most as many bits as the sets have shingles that the other one lacks.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(_sets(batch.column(0), size))
             edges = np.cumsum([0, *map(len, found)], dtype=np.int32)
             values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+            flips = [np.bincount((x & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) for x in found]
+            parity = np.packbits(np.array(flips, np.int64).reshape(-1, PARITY_BITS) & 1).view(np.int64)
+            words = np.arange(len(found) + 1, dtype=np.int32) * (PARITY_BITS // 64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(set_key, found), pa.int64()), pa.ListArray.from_arrays(edges, pa.array(values))],
-                ["set_key", "shingles"])
+                [pa.array(map(set_key, found), pa.int64()), pa.ListArray.from_arrays(edges, pa.array(values)),
+                 pa.ListArray.from_arrays(words, pa.array(parity))], ["set_key", "shingles", "parity"])
 
-    return docs.select("text").mapInArrow(work, "set_key long, shingles array<long>")
+    return docs.select("text").mapInArrow(work, "set_key long, shingles array<long>, parity array<long>")
 
 
 def estimated_likeness(a: str, b: str) -> F.Column:
@@ -113,34 +119,36 @@ def estimated_likeness(a: str, b: str) -> F.Column:
     return (equal - CHANCE_EQUAL) / (1 - CHANCE_EQUAL)
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The candidate pairs (``a``, ``b``) of classes whose full shingle sets are alike enough."""
-    sketch = classes.select("set_key", "bands", "n_shingles")
-    near = keep(
-        pairs.join(sketch.toDF("a", "bands_a", "n_a"), "a").join(sketch.toDF("b", "bands_b", "n_b"), "b")
-        .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        .filter(estimated_likeness("bands_a", "bands_b") >= percent / 100 - ESTIMATE_SLACK)
-        .select("a", "b", "n_a", "n_b"), "candidates")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    texts = docs.join(classes.join(wanted, "set_key").select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = keep(shingle_sets(texts, size).dropDuplicates(["set_key"]), "shingle-sets")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .filter(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent).select("a", "b"))
-
-
-def _band_members(classes: DataFrame) -> DataFrame:
-    """Classes by band, for bands that at least two of them share, with the leader of each."""
-    members = classes.select("set_key", "bits_1", "bits_2", F.posexplode("bands").alias("band", "value"))
-    # The smallest key after mixing in the band, so that each band of a group has another leader.
-    shift = F.xxhash64("band")
-    leaders = (members.groupBy("band", "value")
-               .agg(F.min(F.col("set_key").bitwiseXOR(shift)).alias("first"), F.count("*").alias("n"))
-               .filter("n > 1").select("band", "value", F.col("first").bitwiseXOR(shift).alias("leader")))
-    return members.join(leaders, ["band", "value"])
-
-
-def _across_components(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _sharing_bands(classes: DataFrame) -> DataFrame:
+    """The bands of each class that at least one other class has too."""
+    members = classes.select("set_key", F.posexplode("bands").alias("band", "value"))
+    shared = members.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    return members.join(shared, ["band", "value"])
+
+
+def _with_sets(bands: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The classes that share a band, with their sketches and full shingle sets."""
+    members = classes.join(bands.select("set_key").distinct(), "set_key", "left_semi")
+    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    return members.join(shingle_sets(texts, size).dropDuplicates(["set_key"]), "set_key").drop("doc_id")
+
+
+def may_link(a: str, b: str, percent: int) -> F.Column:
+    """Whether the parities of two classes allow a link; never false for linked ones."""
+    apart = " + ".join(f"bit_count({a}parity[{k}] ^ {b}parity[{k}])" for k in range(PARITY_BITS // 64))
+    return F.expr(f"({apart}) * {100 + percent} <= ({a}n_shingles + {b}n_shingles) * {100 - percent}")
+
+
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Each class with one leader for each of its bands; a group has another leader in each band."""
+    shift = F.xxhash64("band", "value")
+    leaders = members.groupBy("band", "value").agg(
+        F.min(F.col("set_key").bitwiseXOR(shift)).bitwiseXOR(shift).alias("leader"))
+    return members.join(leaders, ["band", "value"]).filter("set_key <> leader").select(
+        F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
+
+
+def _pairs_across(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a band but are still in different components.
 
     Each band has a main component, that of its largest part. Only the classes
@@ -153,14 +161,25 @@ def _across_components(members: DataFrame, components: DataFrame, percent: int)
     mains = (parts.groupBy("band", "value")
              .agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).filter("parts > 1"))
     placed = placed.join(mains, ["band", "value"])
-    one, other = placed.filter("component <> main").alias("one"), placed.alias("other")
-    unequal = (1 - percent / 100) / 2
-    most = int(REGISTERS * unequal + 7 * (REGISTERS * unequal * (1 - unequal)) ** 0.5)
-    bits_apart = " + ".join(f"bit_count(one.bits_{k} ^ other.bits_{k})" for k in (1, 2))
-    alike = F.expr(f"""one.band = other.band AND one.value = other.value AND one.component <> other.component
-        AND (other.component = other.main OR one.set_key < other.set_key) AND {bits_apart} <= {most}""")
-    return one.join(other, alike).select(F.least("one.set_key", "other.set_key").alias("a"),
-                                         F.greatest("one.set_key", "other.set_key").alias("b")).distinct()
+    same_band = F.expr("""one.band = other.band AND one.value = other.value AND one.component <> other.component
+        AND (other.component = other.main OR one.set_key < other.set_key)""")
+    alike = same_band & may_link("one.", "other.", percent)
+    return placed.filter("component <> main").alias("one").join(placed.alias("other"), alike).select(
+        F.least("one.set_key", "other.set_key").alias("a"), F.greatest("one.set_key", "other.set_key").alias("b")
+    ).distinct()
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that pass both estimates and then have sets that are alike enough."""
+    sketch = classes.select("set_key", F.struct("n_shingles", "parity", "bands").alias("of"))
+    near = (pairs.join(sketch.toDF("a", "one"), "a").join(sketch.toDF("b", "other"), "b")
+            .filter(may_link("one.", "other.", percent))
+            .filter(estimated_likeness("one.bands", "other.bands") >= percent / 100 - ESTIMATE_SLACK)
+            .select("a", "b", (F.col("one.n_shingles") + F.col("other.n_shingles")).alias("both")))
+    full = classes.select("set_key", "shingles")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return (near.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
+            .filter(common * 100 >= (F.col("both") - common) * percent).select("a", "b"))
 
 
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -177,17 +196,16 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketched = keep(sketches(docs, shingle_words), "sketches")
     classes = keep(sketched.filter("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits_1", "bits_2"))),
-        "classes")
-    members = keep(_band_members(classes), "bands")
-    pairs = members.filter("set_key <> leader").select(
-        F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
-    first = connected_components(confirmed(pairs, classes, docs, shingle_words, percent), "a", "b")
-
-    across = confirmed(_across_components(members, first, percent), classes, docs, shingle_words, percent)
-    label = lambda side: first.select(F.col("node").alias(side), F.col("component").alias(f"top_{side}"))
-    across = across.join(label("a"), "a", "left").join(label("b"), "b", "left").select(
-        F.coalesce("top_a", "a").alias("a"), F.coalesce("top_b", "b").alias("b"))
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands"))), "classes")
+    bands = keep(_sharing_bands(classes), "bands")
+    linkable = keep(_with_sets(bands, classes, docs, shingle_words), "linkable")
+
+    first = connected_components(_confirmed(_leader_pairs(bands), linkable, percent), "a", "b")
+    members = bands.join(linkable.select("set_key", "n_shingles", "parity"), "set_key")
+    across = _confirmed(_pairs_across(members, first, percent), linkable, percent)
+    for side in ("a", "b"):
+        across = (across.join(first.toDF(side, "component"), side, "left")
+                  .withColumn(side, F.coalesce("component", side)).drop("component"))
     second = connected_components(across, "a", "b")
 
     placed = (classes.select("set_key", "doc_id")

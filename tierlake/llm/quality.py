@@ -1,0 +1,72 @@
+"""Quality by perplexity under a model of trusted text, with limits for each language.
+
+Repetitive and garbled texts lie far from the perplexities that trusted texts
+have. How far those spread depends on the language and on the length, so the
+limits come from the quantiles of trusted texts of the same language and about
+the same length.
+"""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tierlake.llm.ngram_model import count_grams, losses, mean_losses, vocabulary
+from tierlake.llm.tables import map_texts, read_texts
+
+#: The model and the limits are fitted on at most so many trusted texts, drawn by a hash of their id.
+TRUSTED_TEXTS = 50_000
+#: Texts as rare as this among trusted ones mark the edge; rejected are texts more than REACH times as far out.
+EDGE_SHARE, REACH = 0.01, 2.5
+#: Languages and lengths with fewer trusted texts than this have no limits.
+LEAST_TRUSTED = 20
+
+
+def _length_class(tokens: str) -> F.Column:
+    """Texts of one class differ in length by a factor of four at most."""
+    return F.floor(F.log(4.0, F.greatest(F.col(tokens), F.lit(1)).cast("double")))
+
+
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``row`` (all other columns), ``n_tokens``, ``perplexity``, ``lowest``, ``highest`` and ``good``.
+
+    ``trusted_ids`` holds the ``doc_id`` of trusted documents; ``docs`` also
+    needs ``lang``. Texts without tokens and texts without limits are good:
+    nothing speaks against them.
+    """
+    chosen = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS)
+    trusted = docs.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most TRUSTED_TEXTS ids
+    symbols = vocabulary(docs)
+    sent = docs.sparkSession.sparkContext.broadcast((symbols, [losses(count_grams(trusted, symbols))]))
+
+    def work(column: pa.Array) -> list[pa.Array]:
+        sizes, (loss,) = mean_losses(column, *sent.value)
+        return [pa.array(sizes), pa.array(loss)]
+
+    def scored(texts: DataFrame, keep: bool) -> DataFrame:
+        return map_texts(texts, work, "n_tokens long, loss double", keep).withColumn("length_class", _length_class("n_tokens"))
+
+    spread = F.percentile_approx("loss", [EDGE_SHARE, 0.5, 1 - EDGE_SHARE], 10_000)
+    limits = (scored(trusted, False).filter("n_tokens > 0").groupBy(F.col("row.lang").alias("of_lang"), "length_class")
+              .agg(spread.alias("q"), F.count("*").alias("n")).filter(F.col("n") >= LEAST_TRUSTED)
+              .select("of_lang", F.col("length_class").alias("of_class"),
+                      (F.col("q")[1] - REACH * (F.col("q")[1] - F.col("q")[0])).alias("least"),
+                      (F.col("q")[1] + REACH * (F.col("q")[2] - F.col("q")[1])).alias("most")))
+    judged = scored(docs, keep_text).join(
+        limits, F.expr("row.lang <=> of_lang AND length_class = of_class"), "left")
+    return judged.select("row", *["text"] * keep_text, "n_tokens", F.pow(2.0, "loss").alias("perplexity"),
+                         F.pow(2.0, "least").alias("lowest"), F.pow(2.0, "most").alias("highest"),
+                         F.coalesce(F.expr("n_tokens = 0 OR loss BETWEEN least AND most"), F.lit(True)).alias("good"))
+
+
+def trusted_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids of the documents that people marked as good."""
+    return read_texts(spark, source_dir, "labels").filter("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Perplexity of every document and whether it lies within the limits of its language."""
+    docs = read_texts(spark, source_dir, "documents").select("doc_id", "lang", "text")
+    judged = judge_quality(docs, trusted_labels(spark, source_dir))
+    return judged.select("row.doc_id", "row.lang", F.expr("* EXCEPT (row)"))

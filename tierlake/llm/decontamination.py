@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm.fm_index import FMIndex
+from tierlake.llm.spans import replace_spans
 from tierlake.llm.tables import keep, map_texts, read_texts
 from tierlake.llm.words import ALPHANUMERIC, Texts, find_words, text_blocks
 
@@ -171,11 +172,7 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFra
     Other texts, also empty and NULL ones, stay as they are. Columns and their order stay.
     """
     found = find_passages(docs, items, window, keep_text=True)
-    cut = F.expr("""aggregate(array_sort(hits), named_struct('upto', 0L, 'text', ''),
-        (s, h) -> named_struct('upto', greatest(s.upto, h.end), 'text',
-            concat(s.text, substring(text, int(s.upto) + 1, int(greatest(0L, h.start - s.upto))))),
-        s -> concat(s.text, substring(text, int(s.upto) + 1)))""")
-    cleaned = found.withColumn("text", F.when(F.size("hits") > 0, cut).otherwise(F.col("text")))
+    cleaned = found.withColumn("text", F.when(F.size("hits") > 0, replace_spans("text", "hits")).otherwise(F.col("text")))
     return (cleaned.filter("size(hits) = 0 OR text RLIKE '[^\\\\x00-\\\\x2F\\\\x3A-\\\\x40\\\\x5B-\\\\x60\\\\x7B-\\\\x7F]'")
             .select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]))
 

@@ -117,3 +117,20 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * np.uint64(_BASE) + hashes[k:len(hashes) - size + 1 + k]
     return mix(total)
+
+
+def prefix_hashes(texts: Texts, words: Words, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first ``length`` bytes of all longer words, and the row of each."""
+    forward, back = _powers(max(BLOCK_BYTES, 1 << int(len(texts.data)).bit_length()))
+    coded = codes[texts.data]
+    fits = words.starts + length < len(coded)
+    starts, rows = words.starts[fits], words.rows[fits]
+    weighted = coded * forward[:len(coded)]
+    total = np.zeros(len(starts), np.uint64)
+    whole = np.ones(len(starts), bool)
+    for k in range(length + 1):  # one more byte of the same word must follow
+        whole &= coded[starts + k] != 0
+        if k < length:
+            total += weighted[starts + k]
+    whole &= starts + length < texts.offsets[rows + 1]
+    return mix((total * back[starts] + np.uint64(length))[whole]), rows[whole]

@@ -221,6 +221,16 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
                         F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows that share an id, one stays. Rows without an id are not compared and all stay.
+    """
+    named = docs.filter("doc_id IS NOT NULL")
+    kept = link_near_duplicates(named, shingle_words, percent).filter("kept").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id IS NULL"))
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on pairs of words."""
     return link_near_duplicates(read_texts(spark, source_dir, "documents"), shingle_words=2)

@@ -25,13 +25,10 @@ _SIGNS = (np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(
 def simhash(terms: np.ndarray) -> np.ndarray:
     """The fingerprint (32 bytes) of some term hashes; a term that stands n times weighs 1 + ln n."""
     terms, counts = np.unique(terms, return_counts=True)
-    weights = 1 + np.log(counts)
-    votes = np.zeros((BITS // 8, 8))
-    for word in range(WORDS):
-        spread = mix(terms + np.uint64(word)).view(np.uint8).reshape(-1, 8)
-        for byte in range(8):
-            votes[8 * word + byte] = np.bincount(spread[:, byte], weights, 256) @ _SIGNS
-    return np.packbits(votes > 0)
+    spread = np.stack([mix(terms + np.uint64(word)) for word in range(WORDS)], axis=1).view(np.uint8)
+    places = spread.reshape(-1, BITS // 8) + np.arange(BITS // 8) * 256
+    weights = np.repeat(1 + np.log(counts), BITS // 8)
+    return np.packbits(np.bincount(places.ravel(), weights, 32 * BITS).reshape(-1, 256) @ _SIGNS > 0)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 5, keep_text: bool = False) -> DataFrame:
@@ -71,7 +68,8 @@ def _tables(prints: DataFrame, blocks: int, radius: int) -> DataFrame:
     width = BITS // blocks
     def block(k: int) -> F.Column:
         word, shift = divmod(k * width, 64)
-        return F.shiftrightunsigned(F.col("fingerprint")[word], shift).bitwiseAND(F.lit((1 << width) - 1))
+        return F.shiftrightunsigned(F.col("fingerprint")[word], shift).bitwiseAND(
+            F.lit(-1 if width == 64 else (1 << width) - 1))
 
     kept = list(combinations(range(blocks), blocks - radius))
     keys = F.array(*[F.struct(F.lit(n).alias("table"), F.xxhash64(*map(block, chosen)).alias("key"))
@@ -79,7 +77,7 @@ def _tables(prints: DataFrame, blocks: int, radius: int) -> DataFrame:
     return prints.select("*", F.explode(keys).alias("slot")).select("*", "slot.*").drop("slot")
 
 
-def fingerprints_nearby(queries: DataFrame, stored: DataFrame, radius: int = 7, blocks: int = 8) -> DataFrame:
+def fingerprints_nearby(queries: DataFrame, stored: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
     """``query``, ``match``: all pairs of different fingerprints at most ``radius`` bits apart.
 
     Both inputs have a column ``fingerprint``. A fingerprint is cut into

@@ -143,3 +143,15 @@ def test_packed_records_keep_time_order_and_every_event(spark, sf001):
         assert ordered == sorted(ordered)
     from conftest import rows_of
     assert rows_of(flat.select("event_id", "message")) == rows_of(events.select("event_id", "message"))
+
+
+def test_only_one_strict_json_object_is_decoded(spark):
+    from tierlake.functions.codecs import pack_one
+    from tierlake.operators import logs
+    # Payloads made up for the test; the first three are deliberately not one JSON object.
+    texts = ["{'messageType': 'DATA_MESSAGE', 'logEvents': []}", '{"a": 1} {"b": 2}', '[1]',
+             '{"messageType": "DATA_MESSAGE", "logEvents": [{"id": "1", "timestamp": 0, "message": "m"}, "x"]}']
+    rows = spark.createDataFrame([(str(i), pack_one(t)) for i, t in enumerate(texts)], "record_id string, data string")
+    got = {r.record_id: r.reason for r in logs.failed_records(rows).collect()}
+    assert got == {"0": "bad_json", "1": "bad_json", "2": "bad_json", "3": "missing_message"}
+    assert [r.message for r in logs.flatten_events(rows).orderBy("position").collect()] == ["m", None]

@@ -140,36 +140,17 @@ def test_validation_matches_brute_force(spark, rows):
     assert got == _validation_by_hand(rows)
 
 
-@SETTINGS
-@given(st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.one_of(st.none(), st.integers(0, 20)),
-                          st.sampled_from("ab")), min_size=1, max_size=60))
-def test_version_history_across_partitions_matches_brute_force(spark, rows):
-    # Several range partitions and tiny Arrow batches, so that one key's
-    # versions cross batch and partition boundaries.
-    import datetime
-    from tierlake.operators.history import versions_with_intervals
-    base = datetime.datetime(2026, 12, 1)
-    data = [(k, None if m is None else base + datetime.timedelta(minutes=m), v) for k, m, v in rows]
-    df = spark.createDataFrame(data, "id long, ts timestamp_ntz, v string")
-    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
-            "spark.sql.shuffle.partitions": "5"}
-    before = {k: spark.conf.get(k) for k in conf}
-    try:
-        for k, v in conf.items():
-            spark.conf.set(k, v)
-        out = versions_with_intervals(df, "id", "ts", ["id", F.col("ts").asc_nulls_first(), "v"]).collect()
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
-    got = Counter((r.id, r.version, r.ts, r.v, r.valid_to, r.has_next) for r in out)
-    ordered = sorted(data, key=lambda r: (r[0], r[1] is not None, r[1] or base, r[2]))
-    want = Counter()
-    for i, r in enumerate(ordered):
-        same = [x for x in ordered[:i] if x[0] == r[0]]
-        nxt = ordered[i + 1] if i + 1 < len(ordered) and ordered[i + 1][0] == r[0] else None
-        want[(r[0], len(same) + 1, r[1], r[2], nxt[1] if nxt else None, nxt is not None)] += 1
-    assert got == want
+def test_version_history_orders_versions_and_takes_far_dates(spark):
+    from datetime import datetime
+    from tierlake.operators.changes import version_history
+    schema = "id long, v string, updated_at timestamp_ntz"
+    far, day = datetime(9999, 12, 31), datetime(2026, 12, 1)
+    snapshot = spark.createDataFrame([(1, "a", day), (2, "b", None)], schema)
+    updates = spark.createDataFrame([(1, "c", far, "U"), (2, "b", day, "D")], schema + ", op string")
+    got = sorted((r.id, r.version, r.v, r.valid_from, r.valid_to, r.is_current)
+                 for r in version_history(snapshot, updates).collect())
+    assert got == [(1, 1, "a", day, far, False), (1, 2, "c", far, None, True),
+                   (2, 1, "b", None, day, False), (2, 2, "b", day, None, False)]
 
 
 @SETTINGS

@@ -101,3 +101,12 @@ def test_windowed_counts_use_clock_hours_in_any_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def test_jobs_read_a_table_stored_as_a_folder(spark, sf001, tmp_path):
+    from tierlake.streaming import jobs
+    for name in ("log_records", "log_lines"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.log_stream_delivery, jobs.streaming_error_counts_by_entity, jobs.error_log_end_to_end):
+        one, several = job(spark, sf001), job(spark, str(tmp_path))
+        assert one.count() > 0 and one.exceptAll(several).isEmpty() and several.exceptAll(one).isEmpty()

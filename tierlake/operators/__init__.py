@@ -1,6 +1,4 @@
 """DataFrame-to-DataFrame transforms.
 
-They read and write nothing themselves, except that the version history
-pins its sorted input with a reliable checkpoint under the session's
-checkpoint folder.
+They read and write nothing themselves.
 """

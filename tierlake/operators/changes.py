@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.operators.merge import merge_rows
@@ -88,18 +88,17 @@ def version_history(snapshot: DataFrame, updates: DataFrame, key: str = "id",
     the snapshot before a change at the same time; then the row). Each gets
     ``version`` (1-based), ``valid_from`` (its clock), ``valid_to`` (the next
     version's clock, NULL for the last) and ``is_current`` (the last version,
-    unless it is a delete). The ordering is computed without a per-key
-    window, so a key with a huge number of versions is spread over tasks.
+    unless it is a delete).
     """
-    from tierlake.operators.history import versions_with_intervals
-
     cols = snapshot.columns
     snap = snapshot.select(*cols, F.lit(UPDATE).alias(op), F.lit("snapshot").alias("source"))
     chg = updates.select(*cols, F.col(op), F.lit("change").alias("source"))
     rest = [c for c in cols if c not in (key, clock)]
-    order = ([key, F.col(clock).asc_nulls_first(), F.col("source").desc(), F.col(op).asc_nulls_first()]
+    order = ([F.col(clock).asc_nulls_first(), F.col("source").desc(), F.col(op).asc_nulls_first()]
              + [F.col(c).asc_nulls_first() for c in rest])
-    numbered = versions_with_intervals(snap.unionByName(chg), key, clock, order)
-    return numbered.select(
-        key, "version", "source", op, *rest, F.col(clock).alias("valid_from"), "valid_to",
-        (~F.col("has_next") & (F.col(op).isNull() | (F.col(op) != DELETE))).alias("is_current"))
+    versions = Window.partitionBy(key).orderBy(*order)
+    last = F.lead(F.lit(True)).over(versions).isNull()
+    return snap.unionByName(chg).select(
+        key, F.row_number().over(versions).cast("long").alias("version"), "source", op, *rest,
+        F.col(clock).alias("valid_from"), F.lead(clock).over(versions).alias("valid_to"),
+        (last & (F.col(op).isNull() | (F.col(op) != DELETE))).alias("is_current"))

@@ -11,18 +11,26 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def publish(spark: SparkSession, database: str, locations: Mapping[str, str]) -> list[str]:
     """Create the database if absent and point one Parquet table per entry at its location.
 
-    An existing table is repointed (``SET LOCATION``) and refreshed, so
-    re-running keeps one entry per table; schemas are read from the files.
+    Schemas are read from the files. An existing entry is repointed
+    (``SET LOCATION``), or made anew where the columns have changed; files stay.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     names = []
     for table, location in locations.items():
         qualified = f"{_quote(database)}.{_quote(table)}"
         loc = location.replace("'", "\\'")
-        if spark.catalog.tableExists(f"{database}.{table}"):
+        known = spark.catalog.tableExists(f"{database}.{table}")
+        if known and _columns(spark.table(qualified)) != _columns(spark.read.parquet(location)):
+            spark.sql(f"DROP TABLE {qualified}")
+            known = False
+        if known:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{loc}'")
         else:
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{loc}'")

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from tierlake.sources.storage import Files
 
-_VERSION = re.compile(r"v(\d{8})(\.json)?$")
+_VERSION = re.compile(r"v(\d{8})(\.json|\.txt)?$")
 
 
 @dataclass(frozen=True)
@@ -102,14 +102,15 @@ class TableStore:
         return reader.parquet(*c.files)
 
     def _next_version(self, loc: str) -> int:
-        taken = self._versions(loc) + self._versions(f"{loc}/_commits")
+        taken = self._versions(loc) + self._versions(f"{loc}/_commits") + self._versions(f"{loc}/_manifest")
         return (max(taken) + 1) if taken else 1
 
     def _commit(self, layer, table, loc, v, path, files, schema, props) -> Commit:
+        # The commit record comes last: a version that counts always has its manifest.
+        self.files.write_text(f"{loc}/_manifest/v{v:08d}.txt", "".join(f + "\n" for f in files))
         self.files.write_json(f"{loc}/_commits/v{v:08d}.json",
                               {"path": path, "files": files, "props": props,
                                "schema": schema.json()})
-        self.files.write_text(f"{loc}/_manifest/v{v:08d}.txt", "".join(f + "\n" for f in files))
         return Commit(layer, table, v, path, tuple(files), props, schema.json())
 
     def write(self, layer: str, table: str, df: DataFrame, props: dict | None = None,

@@ -77,6 +77,10 @@ class Files:
         """Whether a file or folder exists."""
         return bool(self._fs(p).exists(self._path(p)))
 
+    def is_folder(self, p: str) -> bool:
+        """Whether ``p`` is an existing folder."""
+        return self.exists(p) and bool(self._fs(p).getFileStatus(self._path(p)).isDirectory())
+
     def mkdirs(self, p: str) -> None:
         """Create a folder and its parents."""
         self._fs(p).mkdirs(self._path(p))

@@ -66,29 +66,38 @@ def count_grams(texts: DataFrame, symbols: np.ndarray) -> np.ndarray:
     return _summed(texts, lambda block: np.bincount(grams(block, symbols), minlength=SYMBOLS ** ORDER), SYMBOLS ** ORDER)
 
 
+def _mixed(counts: np.ndarray, discounts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted counts, with what they lose given to the next lower order."""
+    taken = np.minimum(discounts[np.minimum(counts, 3)], counts)
+    total = counts.sum(axis=-1, keepdims=True)
+    some = np.maximum(total, 1)
+    return np.where(total > 0, (counts - taken + taken.sum(axis=-1, keepdims=True) * lower) / some, lower)
+
+
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
     """Probability of the last symbol after the others, for a table of counts with one axis per place.
 
     Lower orders count in how many contexts an n-gram stands. Counts of one,
     two and more are discounted by what their frequencies suggest.
     """
-    if not counts.ndim:
-        return np.array(1 / SYMBOLS)
     n1, n2, n3, n4 = (max(1, np.count_nonzero(counts == k)) for k in (1, 2, 3, 4))
     rate = n1 / (n1 + 2 * n2)
     discounts = np.clip([0, 1 - 2 * rate * n2 / n1, 2 - 3 * rate * n3 / n2, 3 - 4 * rate * n4 / n3], 0.1, None)
     discounts[0] = 0
-    taken = np.minimum(discounts[np.minimum(counts, 3)], counts)
-    total = counts.sum(axis=-1, keepdims=True)
-    lower = kneser_ney(np.count_nonzero(counts, axis=0)) if counts.ndim > 1 else np.array(1 / len(counts))
-    some = np.maximum(total, 1)
-    mixed = (counts - taken) / some + taken.sum(axis=-1, keepdims=True) / some * lower
-    return np.where(total > 0, mixed, lower)
+    if counts.ndim == 1:
+        return _mixed(counts, discounts, np.array(1 / len(counts)))
+    lower = kneser_ney(np.count_nonzero(counts, axis=0))
+    # One slice at a time: the table of the highest order is large, and only its result has to stay.
+    found = np.empty(counts.shape, np.float32)
+    for first, part in enumerate(counts):
+        found[first] = _mixed(part, discounts, lower)
+    return found
 
 
 def losses(counts: np.ndarray) -> np.ndarray:
     """Cross-entropy in bits of every n-gram under the model of these counts."""
-    return -np.log2(kneser_ney(counts.reshape((SYMBOLS,) * ORDER))).astype(np.float32).ravel()
+    table = kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).ravel()
+    return np.negative(np.log2(table, out=table), out=table)
 
 
 def mean_losses(column: pa.Array, symbols: np.ndarray, tables: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -15,7 +15,7 @@ import pytest
 from tierlake.session import local_session
 
 TABLES = ("customers", "credit_score", "flight", "vehicle", "customer_updates", "log_lines",
-          "log_records")
+          "log_records", "customers_next")
 
 
 @pytest.fixture(scope="session")

@@ -39,5 +39,5 @@ def test_landing_copy_is_gzip_and_replaced(spark, sf001):
     assert counts == {t: read_table(spark, sf001, t).count() for t in ENTITY_TABLES}
     store = snapshot_twice(spark, sf001)
     current = store.current(LANDING, "flight")
-    assert current.version == 2 and all(f.endswith(".gz.parquet") for f in current.files)
+    assert current.version == 2 and all(f.endswith(".gz.parquet") for f in store.manifest(LANDING, "flight"))
     assert rows_of(store.read(LANDING, "flight")) == rows_of(read_table(spark, sf001, "flight"))

@@ -1,7 +1,9 @@
 """Versioned layer tables, manifests, the layered job, resume and the daily replay."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tierlake.operators.changes import latest_versions
 from tierlake.plans import layered, merging, refining
 from tierlake.plans.ingest import append_new_customers
 from tierlake.sources.layers import TableStore
@@ -40,10 +42,10 @@ def test_manifest_lists_exactly_the_live_files(spark):
 def test_append_keeps_existing_files(spark, sf001):
     store = _store(spark, "append-test")
     store.write("operational", "customers", read_table(spark, sf001, "customers"))
-    before = set(store.current("operational", "customers").files)
+    before = set(store.manifest("operational", "customers"))
     out = append_new_customers(store, "operational", "customers",
                                read_table(spark, sf001, "customer_updates"))
-    after = set(store.current("operational", "customers").files)
+    after = set(store.manifest("operational", "customers"))
     assert before < after
     assert out.count() == out.select("id").distinct().count()
 
@@ -78,21 +80,45 @@ def test_resume_finishes_only_missing_tables(spark, sf001):
     assert rows_of(store.read("gold", "customers")) == rows_of(refining.gold_customer_profile(spark, sf001))
 
 
-def test_daily_replay_restarts_after_last_applied_day(spark, sf001):
-    updates = read_table(spark, sf001, "customer_updates")
-    days = sorted({r[0] for r in updates.where("updated_at IS NOT NULL")
-                   .select(F.to_date("updated_at")).distinct().collect()})
+def test_daily_replay_stores_each_day_and_restarts_after_the_last(spark, sf001):
+    updates = read_table(spark, sf001, "customer_updates").where("updated_at IS NOT NULL")
+    customers = read_table(spark, sf001, "customers")
+    days = sorted(r[0] for r in updates.select(F.to_date("updated_at")).distinct().collect())[-5:]
+    updates = updates.where(F.to_date("updated_at") >= F.lit(days[0]))
     store = _store(spark, "replay-test")
-    store.write("operational", "customers", read_table(spark, sf001, "customers"))
-    # Stop after the first half of the days, then run again.
-    cut = days[len(days) // 2]
-    merging.replay_daily(store, "customers", updates.where(F.to_date("updated_at") <= F.lit(cut)))
-    resumed = merging.replay_daily(store, "customers", updates)
-    assert resumed == [d.isoformat() for d in days if d > cut]
-    full = _store(spark, "replay-full")
-    full.write("operational", "customers", read_table(spark, sf001, "customers"))
-    merging.replay_daily(full, "customers", updates)
-    assert rows_of(store.read("operational", "customers")) == rows_of(full.read("operational", "customers"))
+    store.write("operational", "customers", customers)
+    # Stop after two days, then run again.
+    merging.replay_daily(store, "customers", updates.where(F.to_date("updated_at") <= F.lit(days[1])))
+    assert merging.replay_daily(store, "customers", updates) == [d.isoformat() for d in days[2:]]
+    versions = store.versions("operational", "customers")[::-1]
+    assert len(versions) == 6
+    for day, version in zip(days, versions[1:]):
+        # Expected state: the last change up to that day decides about an id.
+        last = latest_versions(updates.where(F.to_date("updated_at") <= F.lit(day)))
+        want = customers.join(last, "id", "left_anti").unionByName(last.where("op <> 'D'").drop("op"))
+        assert rows_of(store.read("operational", "customers", version)) == rows_of(want)
+
+
+def test_expiry_keeps_the_newest_versions_and_what_they_read(spark):
+    store = _store(spark, "expiry-test")
+    for n in (1, 2, 3):
+        store.write("silver", "t", spark.range(n))
+    store.append("silver", "t", spark.range(10))
+    with pytest.raises(Exception, match="stopped"):
+        store.write("silver", "t", spark.range(5).select(F.raise_error(F.lit("stopped")).alias("id")))
+    gone = store.expire("silver", "t", keep=1)
+    assert [g[-1] for g in gone] == ["1", "2", "5"]
+    assert store.versions("silver", "t") == [4] and store.read("silver", "t").count() == 13
+    assert store.expire("silver", "t", keep=1) == []
+    # Another store object did not write these folders and leaves them alone.
+    assert layered.TableStore(spark, store.root).expire("silver", "t", keep=1) == []
+
+
+def test_user_sql_leaves_the_views_of_the_session(spark):
+    spark.range(3).createOrReplaceTempView("flight")
+    got = layered.run_sql(spark, {"flight": spark.range(7)}, "WITH f AS (SELECT * FROM flight) SELECT * FROM f; ")
+    assert got.count() == 7 and spark.table("flight").count() == 3
+    spark.catalog.dropTempView("flight")
 
 
 def test_suffix_scan_ignores_decoys(spark, sf001):
@@ -106,13 +132,19 @@ def test_suffix_scan_ignores_decoys(spark, sf001):
 
 
 def test_landing_file_of_another_shape_fails_loudly(spark, sf001):
-    import pytest
     from tierlake.sources.tables import SchemaMismatch, check_schema, CUSTOMERS
     root = run_folder(spark, "shape-test")
     # A landing file made up for the test: the customers table without one column.
     read_table(spark, sf001, "customers").drop("email").write.parquet(f"{root}/customers.parquet")
     with pytest.raises(SchemaMismatch, match="missing column email"):
         check_schema(spark, f"{root}/customers.parquet", CUSTOMERS)
+    # The same fault in one file of several, whichever is listed first.
+    for lacking, whole in (("a", "b"), ("b", "a")):
+        folder = f"{root}/mixed-{lacking}"
+        read_table(spark, sf001, "customers").drop("email").coalesce(1).write.parquet(f"{folder}/{lacking}")
+        read_table(spark, sf001, "customers").coalesce(1).write.parquet(f"{folder}/{whole}")
+        with pytest.raises(SchemaMismatch, match="missing column email"):
+            check_schema(spark, f"{folder}/*", CUSTOMERS)
     store = _store(spark, "shape-store")
     with pytest.raises(SchemaMismatch):
         layered.write_bronze(spark, store, {"customers": f"{root}/customers.parquet"}, ("customers",))

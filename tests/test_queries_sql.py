@@ -65,6 +65,10 @@ STORED_CASES = [
     (merging.silver_customers_merge_delete, merging.SILVER_MERGE_DELETE_SQL),
     (merging.gold_flights_upsert, merging.GOLD_FLIGHTS_UPSERT_SQL),
     (merging.gold_incremental_refresh, merging.GOLD_INCREMENTAL_SQL),
+    (layered.gold_mart_from_user_sql, layered.SEGMENT_CUSTOMERS_SQL),
+    (changes.snapshot_change_capture, changes.SNAPSHOT_CHANGES_SQL),
+    (logs.recover_rejected_rows, logs.RECOVERED_ROWS_SQL),
+    (stream_jobs.streaming_customer_upserts, changes.REFINED_CURRENT_CUSTOMERS_SQL),
     (stream_jobs.error_log_end_to_end, stream_jobs.DELIVERED_ERROR_EVENTS_SQL),
     (stream_jobs.streaming_error_counts_by_entity, stream_jobs.HOURLY_REJECTS_SQL),
 ]

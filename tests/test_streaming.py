@@ -8,6 +8,12 @@ from tierlake.sources.tables import read_table
 from tierlake.streaming import counts, delivery
 from tierlake.streaming.ingest import bronze_rows, start_bronze_stream
 
+from tierlake import DEFAULT_RUN_DATE
+from tierlake.operators import refine
+from tierlake.operators.changes import compact
+from tierlake.sources.layers import TableStore
+from tierlake.streaming import upserts
+
 from conftest import rows_of
 
 
@@ -110,3 +116,28 @@ def test_jobs_read_a_table_stored_as_a_folder(spark, sf001, tmp_path):
     for job in (jobs.log_stream_delivery, jobs.streaming_error_counts_by_entity, jobs.error_log_end_to_end):
         one, several = job(spark, sf001), job(spark, str(tmp_path))
         assert one.count() > 0 and one.exceptAll(several).isEmpty() and several.exceptAll(one).isEmpty()
+
+
+def test_customer_upserts_do_not_depend_on_the_order_of_arrival(spark, odd):
+    customers, updates = read_table(spark, odd, "customers"), read_table(spark, odd, "customer_updates")
+    store = TableStore(spark, run_folder(spark, "upserts-test"))
+    upserts.store_snapshot(store, customers, DEFAULT_RUN_DATE)
+    late_first = updates.where("day(updated_at) > 15"), updates.where("day(updated_at) <= 15 OR updated_at IS NULL")
+    for batch in (*late_first, late_first[0]):
+        upserts.merge_batch(store, batch, DEFAULT_RUN_DATE)
+    want = refine.silver_customers(compact(customers, updates), DEFAULT_RUN_DATE)
+    assert rows_of(store.read("silver", "customers")) == rows_of(want)
+
+
+def test_hook_changes_messages_before_they_are_stored(spark, sf001):
+    from tierlake.streaming import jobs
+    plain = jobs.log_stream_delivery(spark, sf001)
+    assert rows_of(jobs.masked_log_delivery(spark, sf001, lambda messages: messages)) == rows_of(plain)
+    masked = {r.record_id: r.payload for r in jobs.masked_log_delivery(spark, sf001).collect()}
+    changed = 0
+    for row in plain.where("result = 'Ok'").collect():
+        # Rejected-row errors are one-line messages up to the closing bracket in these tables or span
+        # lines; either way no value that follows an opening bracket may be left.
+        assert "values('" not in masked[row.record_id]
+        changed += "values('" in row.payload
+    assert changed

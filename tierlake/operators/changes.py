@@ -102,3 +102,20 @@ def version_history(snapshot: DataFrame, updates: DataFrame, key: str = "id",
         key, F.row_number().over(versions).cast("long").alias("version"), "source", op, *rest,
         F.col(clock).alias("valid_from"), F.lead(clock).over(versions).alias("valid_to"),
         (last & (F.col(op).isNull() | (F.col(op) != DELETE))).alias("is_current"))
+
+
+def changes_between(earlier: DataFrame, later: DataFrame, key: str = "id", op: str = "op") -> DataFrame:
+    """The change batch that turns one snapshot into the next, one row per differing key.
+
+    ``op`` tells inserts, updates and deletes apart. Values compare exactly,
+    NULL equal to NULL only. Inserts and updates carry the later values,
+    deletes the earlier ones. Keys must not repeat within a snapshot.
+    """
+    rows = F.struct(*earlier.columns)
+    both = (earlier.select(F.col(key).alias("old_key"), rows.alias("old"))
+            .join(later.select(F.col(key).alias("new_key"), rows.alias("new")),
+                  F.col("old_key") == F.col("new_key"), "full")
+            .where(~F.col("old").eqNullSafe(F.col("new"))))
+    kind = (F.when(F.col("old").isNull(), INSERT).when(F.col("new").isNull(), DELETE).otherwise(UPDATE))
+    row = both.select(kind.alias(op), F.coalesce("new", "old").alias("row"))
+    return row.select(f"row.{key}", op, *[f"row.{c}" for c in earlier.columns if c != key])

@@ -9,6 +9,8 @@ DataFrame or a streaming one, and one bad record never affects another.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +56,10 @@ def _has_missing_message(events: Column) -> Column:
     return F.exists(events, lambda e: e.isNull() | e["message"].isNull())
 
 
-def route(decoded: DataFrame) -> DataFrame:
+def route(decoded: DataFrame, hook: Callable[[Column], Column] | None = None) -> DataFrame:
     """Add ``result``, ``reason`` (first failing stage, NULL unless failed) and ``text``
-    (messages joined by CR LF, only for Ok)."""
+    (messages joined by CR LF, only for Ok). A ``hook`` turns a record's messages, an
+    array of text, into those to join."""
     mtype = F.col("__env.messageType")
     events = F.col("__events")
     reason = (F.when(F.col("__decode_failure").isNotNull(), F.col("__decode_failure"))
@@ -67,14 +70,15 @@ def route(decoded: DataFrame) -> DataFrame:
     result = (F.when(F.col("__decoded") & (mtype == CONTROL_MESSAGE), F.lit(DROPPED))
               .when(reason.isNull(), F.lit(OK))
               .otherwise(F.lit(FAILED)))
-    text = F.when(result == OK, F.array_join(F.transform(events, lambda e: e["message"]), CRLF))
+    messages = F.transform(events, lambda e: e["message"])
+    text = F.when(result == OK, F.array_join(hook(messages) if hook else messages, CRLF))
     return (decoded.withColumn("reason", reason).withColumn("result", result)
             .withColumn("text", text))
 
 
-def routed_records(records: DataFrame) -> DataFrame:
+def routed_records(records: DataFrame, hook: Callable[[Column], Column] | None = None) -> DataFrame:
     """Records with ``result``, ``reason`` and ``text`` (Ok payload before encoding)."""
-    return route(decode_records(records))
+    return route(decode_records(records), hook)
 
 
 def transform_records(records: DataFrame) -> DataFrame:
@@ -144,6 +148,36 @@ def reject_events(lines: DataFrame, group: str = LOADER_GROUP) -> DataFrame:
                     F.regexp_extract("message", REJECT_PATTERN, 1).alias("entity")))
 
 
+VALUES_START, VALUES_END, VALUES_BREAK = "values('", "')", "', '"
+
+
+def rejected_rows(lines: DataFrame, group: str = LOADER_GROUP) -> DataFrame:
+    """The values of each row that the loader could not insert, once per event.
+
+    ``row_values`` holds the texts as logged, in order: what lies between the
+    opening ``values('`` and the ``')`` at the end, cut at every ``', '``. It
+    is NULL where a message lacks either end.
+    """
+    message = F.col("message")
+    first = F.instr(message, VALUES_START) + len(VALUES_START)
+    length = F.char_length(message) - len(VALUES_END) - first + 1
+    readable = message.contains(VALUES_START) & message.endswith(VALUES_END) & (length >= 0)
+    return (lines.where((F.col("log_group") == group) & message.rlike(REJECT_PATTERN))
+            .select("event_id", F.regexp_extract("message", REJECT_PATTERN, 1).alias("entity"), "event_ts",
+                    F.when(readable, F.split(F.substring(message, first, length), VALUES_BREAK))
+                    .alias("row_values"))
+            .dropDuplicates(["event_id"]))
+
+
+def mask_values(messages: Column) -> Column:
+    """Messages of a record with the customers' values cut out of rejected-row errors."""
+    def mask(message: Column) -> Column:
+        names_values = message.startswith("Error writing ") & message.contains("values(")
+        return F.when(names_values, F.concat(F.substring_index(message, "values(", 1), F.lit("values(***)"))
+                      ).otherwise(message)
+    return F.transform(messages, mask)
+
+
 def reject_counts(lines: DataFrame) -> DataFrame:
     """Distinct rejected-row events per entity (redelivered copies count once)."""
     return (reject_events(lines).groupBy("entity")

@@ -7,9 +7,9 @@ collapses a hot customer's repeated rows before any shuffle on the customer
 key. With de-duplicated inputs the joined rows are already distinct.
 
 A left outer join cannot split a hot key on its right side, so where the right
-side may still hold a large share of rows for one key, the join is written as
-an inner join (which adaptive execution's skew handling can split on either
-side) plus an anti join that pads the unmatched left rows with NULLs.
+side may still hold a large share of rows for one key, a row of NULLs is added
+for each key that lacks right rows, and an inner join follows, which adaptive
+execution's skew handling can split on either side.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.operators.changes import keep_last
 from tierlake.operators.refine import PERSON_COLUMNS
 
 FLIGHT_MART_COLUMNS = PERSON_COLUMNS + ("airport", "airline")
@@ -26,19 +27,22 @@ PROFILE_MART_COLUMNS = PERSON_COLUMNS + (
     "provider", "score", "model", "make", "vehicle_year", "vehicle_band")
 
 
-def left_join_split(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """``left LEFT JOIN right ON left_key = right_key`` as inner join plus anti join.
+def left_join_split(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                    keys: DataFrame | None = None) -> DataFrame:
+    """``left LEFT JOIN right ON left_key = right_key`` as an inner join that can be split.
 
-    Same rows as the outer join (NULL keys never match), but the inner part is
-    eligible for skew splitting on both sides.
+    Every left key without right rows gets one right row of NULLs first, so
+    the wide left side is read once. ``keys`` may give the left keys (a column
+    named ``left_key``) from a cheaper source than ``left`` itself.
     """
-    cond = F.col(left_key) == F.col(right_key)
-    matched = left.join(right, cond, "inner")
-    keys = right.select(F.col(right_key).alias("__key")).distinct()
-    unmatched = left.join(keys, F.col(left_key) == F.col("__key"), "left_anti")
-    for field in right.schema.fields:
-        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(unmatched)
+    right = right.where(F.col(right_key).isNotNull()).withColumn("__key", F.col(right_key))
+    known = right.select("__key").distinct()
+    lacking = ((left if keys is None else keys).select(F.col(left_key).alias("__left")).distinct()
+               .join(known, F.col("__left") == F.col("__key"), "left_anti"))
+    padding = lacking.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields[:-1]],
+                             F.col("__left").alias("__key"))
+    # Null-safe: a NULL left key meets its own row of NULLs and no other.
+    return left.join(right.unionByName(padding), F.col(left_key).eqNullSafe(F.col("__key"))).drop("__key")
 
 
 def _people(customers: DataFrame) -> DataFrame:
@@ -71,8 +75,40 @@ def customer_profile(customers: DataFrame, vehicles: DataFrame, credit: DataFram
                             "vehicle_year", "vehicle_band").distinct())
     scores = (credit.select(F.col("customer_key").alias("credit_key"), "provider", "score")
               .distinct())
-    with_cars = left_join_split(_people(customers), cars, "id", "vehicle_key")
-    return left_join_split(with_cars, scores, "id", "credit_key").select(*PROFILE_MART_COLUMNS)
+    with_cars = left_join_split(_people(customers), cars, "id", "vehicle_key", customers)
+    return left_join_split(with_cars, scores, "id", "credit_key", customers).select(*PROFILE_MART_COLUMNS)
+
+
+def last_profiles(customers: DataFrame, vehicles: DataFrame, credit: DataFrame) -> DataFrame:
+    """Each customer's greatest row of :func:`customer_profile`, without building the others.
+
+    Rows compare by credit columns, then vehicle columns, NULL lowest, so the
+    greatest pair is the greatest credit row with the greatest vehicle row.
+    """
+    cars = keep_last(vehicles.select(F.col("customer_key").alias("vehicle_key"), "model", "make",
+                                     "vehicle_year", "vehicle_band"), ["vehicle_key"], ())
+    scores = keep_last(credit.select(F.col("customer_key").alias("credit_key"), "provider", "score"),
+                       ["credit_key"], ())
+    return (keep_last(customers.select(*PERSON_COLUMNS), ["id"], ())
+            .join(cars, F.col("id") == F.col("vehicle_key"), "left")
+            .join(scores, F.col("id") == F.col("credit_key"), "left").select(*PROFILE_MART_COLUMNS))
+
+
+def profile_rows(customers: DataFrame, vehicles: DataFrame, credit: DataFrame) -> DataFrame:
+    """``(id, vehicle_rows, credit_rows, row_count)``: the size of each customer's share of
+    :func:`customer_profile` from the numbers of distinct rows, without building it."""
+    cars = vehicles.groupBy(F.col("customer_key").alias("vehicle_key")).agg(
+        F.count(F.lit(1)).alias("vehicle_rows"),
+        F.countDistinct(F.struct("model", "make", "vehicle_year", "vehicle_band")).alias("cars"))
+    scores = credit.groupBy(F.col("customer_key").alias("credit_key")).agg(
+        F.count(F.lit(1)).alias("credit_rows"), F.countDistinct(F.struct("provider", "score")).alias("scores"))
+    people = customers.groupBy("id").agg(F.countDistinct(F.struct(*PERSON_COLUMNS)).alias("people"))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    return (people.join(cars, F.col("id") == F.col("vehicle_key"), "left")
+            .join(scores, F.col("id") == F.col("credit_key"), "left")
+            .select("id", F.coalesce("vehicle_rows", none).alias("vehicle_rows"),
+                    F.coalesce("credit_rows", none).alias("credit_rows"),
+                    (F.col("people") * F.coalesce("cars", one) * F.coalesce("scores", one)).alias("row_count")))
 
 
 def enrich_left(customers: DataFrame, credit: DataFrame, flights: DataFrame,

@@ -9,6 +9,7 @@ Greenwald-Khanna sketches whose size does not grow with the data.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,22 +144,6 @@ def hot_customer_keys(flights: DataFrame, share: float = 0.01) -> DataFrame:
                     (F.col("row_count") / total).cast("double").alias("row_share")))
 
 
-def profile_fanout(customers: DataFrame, vehicles: DataFrame, credit: DataFrame,
-                   profile_mart: DataFrame) -> DataFrame:
-    """Per customer: vehicle rows, credit rows and distinct profile-mart rows."""
-    v = vehicles.groupBy(F.col("customer_id").alias("vk")).agg(F.count(F.lit(1)).alias("vehicle_rows"))
-    c = credit.groupBy(F.col("customer_id").alias("ck")).agg(F.count(F.lit(1)).alias("credit_rows"))
-    p = profile_mart.groupBy(F.col("id").alias("pk")).agg(F.count(F.lit(1)).alias("profile_rows"))
-    ids = customers.select("id")
-    out = (ids.join(v, F.col("id") == F.col("vk"), "left")
-           .join(c, F.col("id") == F.col("ck"), "left")
-           .join(p, F.col("id") == F.col("pk"), "left"))
-    return out.select("id",
-                      F.coalesce("vehicle_rows", F.lit(0)).alias("vehicle_rows"),
-                      F.coalesce("credit_rows", F.lit(0)).alias("credit_rows"),
-                      F.coalesce("profile_rows", F.lit(0)).alias("profile_rows"))
-
-
 def customer_flight_items(customers: DataFrame, flights: DataFrame) -> DataFrame:
     """One nested item per customer: sorted distinct airports and airlines and flight count.
 
@@ -238,20 +223,16 @@ def stale_change_rows(customers: DataFrame, latest: DataFrame) -> DataFrame:
                  F.count_if(matched & ~newer).alias("stale_rows")))
 
 
-def mart_hot_keys(marts: dict[str, DataFrame], share: float = 0.01) -> DataFrame:
+def mart_hot_keys(row_counts: dict[str, DataFrame], share: float = 0.01) -> DataFrame:
     """Per mart, the customer ids holding more than ``share`` of its rows.
 
-    Each mart is counted per id with a partial aggregation and compared with
-    its total, a scalar subquery over the same counts evaluated once.
+    ``row_counts`` gives each mart's ``(id, row_count)``, which is compared
+    with its total, a scalar subquery over the same counts evaluated once.
     """
     frames = []
-    for name, mart in marts.items():
-        per_id = mart.groupBy("id").agg(F.count(F.lit(1)).alias("row_count"))
+    for name, per_id in row_counts.items():
         total = per_id.agg(F.sum("row_count")).scalar()
         frames.append(per_id.where(F.col("row_count") > F.lit(share) * total)
                       .select(F.lit(name).alias("table_name"), "id", "row_count",
                               (F.col("row_count") / total).cast("double").alias("row_share")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake import DEFAULT_RUN_DATE
 from tierlake.operators import marts, refine, reports
@@ -154,13 +155,10 @@ HAVING count(*) > 0.01 * (SELECT count(*) FROM flight)"""
 def profile_fanout_per_customer(spark: SparkSession, source_dir: str,
                                 as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Per customer: vehicle rows, credit rows and profile-mart rows."""
-    customers = read_table(spark, source_dir, "customers")
-    vehicles = read_table(spark, source_dir, "vehicle")
-    credit = read_table(spark, source_dir, "credit_score")
-    mart = marts.customer_profile(_silver(spark, source_dir, "customers", as_of),
-                                  _silver(spark, source_dir, "vehicle"),
-                                  _silver(spark, source_dir, "credit_score"))
-    return reports.profile_fanout(customers, vehicles, credit, mart)
+    people = _silver(spark, source_dir, "customers", as_of)
+    counts = marts.profile_rows(people, _silver(spark, source_dir, "vehicle"),
+                                _silver(spark, source_dir, "credit_score"))
+    return counts.withColumnRenamed("row_count", "profile_rows")
 
 
 PROFILE_FANOUT_SQL = f"""
@@ -250,11 +248,11 @@ def mart_hot_keys(spark: SparkSession, source_dir: str, share: float = 0.01,
                   as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Customers holding more than ``share`` of the rows of either gold mart."""
     people = _silver(spark, source_dir, "customers", as_of)
-    return reports.mart_hot_keys({
-        "customer_flights": marts.customer_flights(people, _silver(spark, source_dir, "flight")),
-        "customers": marts.customer_profile(people, _silver(spark, source_dir, "vehicle"),
-                                            _silver(spark, source_dir, "credit_score")),
-    }, share)
+    flights = marts.customer_flights(people, _silver(spark, source_dir, "flight"))
+    profiles = marts.profile_rows(people, _silver(spark, source_dir, "vehicle"),
+                                  _silver(spark, source_dir, "credit_score"))
+    return reports.mart_hot_keys({"customer_flights": flights.groupBy("id").agg(F.count("*").alias("row_count")),
+                                  "customers": profiles.select("id", "row_count")}, share)
 
 
 def _mart_hot_keys_sql(share: float = 0.01) -> str:

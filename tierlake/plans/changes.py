@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.operators import changes
-from tierlake.plans.sql_parts import LATEST_VERSIONS_SQL_BODY
+from tierlake.plans.sql_parts import LATEST_VERSIONS_SQL_BODY, silver_customers_sql
+from tierlake.sources.layers import TableStore
+from tierlake.sources.storage import run_folder
 from tierlake.sources.tables import read_table
 
 CUSTOMER_COLUMNS = ("id, name, sex, address, phone, email, photo_url, birth_date, "
@@ -91,3 +93,22 @@ WINDOW w AS (PARTITION BY id ORDER BY updated_at ASC NULLS FIRST, source DESC, o
              name ASC NULLS FIRST, sex ASC NULLS FIRST, address ASC NULLS FIRST,
              phone ASC NULLS FIRST, email ASC NULLS FIRST, photo_url ASC NULLS FIRST,
              birth_date ASC NULLS FIRST, profession ASC NULLS FIRST)"""
+
+
+def snapshot_change_capture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the changes between two customers snapshots as a change batch and read it back."""
+    store = TableStore(spark, run_folder(spark, "snapshot_change_capture"))
+    store.write("landing", "customer_updates",
+                changes.changes_between(read_table(spark, source_dir, "customers"),
+                                        read_table(spark, source_dir, "customers_next")))
+    return store.read("landing", "customer_updates")
+
+
+SNAPSHOT_CHANGES_SQL = """
+WITH gone AS (SELECT * FROM customers EXCEPT SELECT * FROM customers_next),
+come AS (SELECT * FROM customers_next EXCEPT SELECT * FROM customers)
+SELECT id, CASE WHEN id IN (SELECT id FROM customers) THEN 'U' ELSE 'I' END AS op, * EXCLUDE (id) FROM come
+UNION ALL
+SELECT id, 'D', * EXCLUDE (id) FROM gone WHERE id NOT IN (SELECT id FROM customers_next)"""
+
+REFINED_CURRENT_CUSTOMERS_SQL = silver_customers_sql(f"({CURRENT_CUSTOMERS_SQL})")

@@ -8,8 +8,8 @@ summary of the landing folders; with ``resume=True`` a table whose current
 version was committed under the same run key is kept, so a restarted job
 finishes only what is missing and never exposes a partial table.
 
-Refinements and marts are either the built-in ones or user SQL over
-temporary views named after the input tables; the result either replaces
+Refinements and marts are either the built-in ones or user SQL that names
+the input tables; the result either replaces
 the table or is merged into it (:class:`MergeSpec`).
 """
 
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from tierlake import DEFAULT_RUN_DATE
 from tierlake.operators import marts, refine
 from tierlake.operators.merge import merge_rows
+from tierlake.plans.sql_parts import (SILVER_CREDIT_SELECT, SILVER_FLIGHTS_SELECT, SILVER_VEHICLES_SELECT,
+                                      silver_customers_sql)
 from tierlake.sources.layers import Commit, TableStore
 from tierlake.sources.storage import Files, run_folder
 from tierlake.sources.tables import (ENTITY_TABLES, SCHEMAS, check_schema, scan_files,
@@ -116,26 +118,37 @@ def _done(store: TableStore, layer: str, table: str, key: str | None) -> bool:
 
 
 def scan_layer(store: TableStore, layer: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Current versions of stored layer tables, each also a temporary view named after it."""
-    frames = {}
-    for name in names:
-        frames[name] = store.read(layer, name)
-        frames[name].createOrReplaceTempView(name)
-    return frames
+    """Current versions of stored layer tables by name."""
+    return {name: store.read(layer, name) for name in names}
+
+
+def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
+    """The rows of a user's query that names ``tables``.
+
+    The names hold within the query alone: the session's own tables and views
+    stay as they were, also those of the same names.
+    """
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
+    for name, frame in tables.items():
+        frame.createTempView(views[name])
+    named = ", ".join(f"`{name}` AS (SELECT * FROM `{view}`)" for name, view in views.items())
+    try:
+        return spark.sql(f"WITH {named} SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def refine_with_sql(spark: SparkSession, store: TableStore, table: str, sql: str,
                     merge: MergeSpec | None = None, props: dict | None = None) -> Commit:
-    """Run user SQL over the stored bronze table (a view named ``table``) into silver."""
-    scan_layer(store, BRONZE, [table])
-    return save(store, SILVER, table, spark.sql(sql), merge, props)
+    """Run user SQL over the stored bronze table (named ``table``) into silver."""
+    return save(store, SILVER, table, run_sql(spark, scan_layer(store, BRONZE, [table]), sql), merge, props)
 
 
 def build_mart_with_sql(spark: SparkSession, store: TableStore, inputs: Sequence[str], mart: str,
                         sql: str, merge: MergeSpec | None = None, props: dict | None = None) -> Commit:
-    """Run user SQL over stored silver tables (views named after them) into a gold mart."""
-    scan_layer(store, SILVER, inputs)
-    return save(store, GOLD, mart, spark.sql(sql), merge, props)
+    """Run user SQL over stored silver tables (by their names) into a gold mart."""
+    return save(store, GOLD, mart, run_sql(spark, scan_layer(store, SILVER, inputs), sql), merge, props)
 
 
 def each_table(work: Callable[[str], object], tables: Sequence[str]) -> None:
@@ -314,6 +327,44 @@ def refine_with_user_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read(SILVER, "flight")
 
 
+SEGMENTS_SQL = """
+SELECT f.airline, c.age_band, s.credit_band, v.vehicle_band, count(DISTINCT c.id) AS customers
+FROM customers c
+JOIN (SELECT DISTINCT customer_key, airline FROM flight) f ON f.customer_key = c.id
+JOIN (SELECT DISTINCT customer_key, credit_band FROM credit_score) s ON s.customer_key = c.id
+JOIN (SELECT DISTINCT customer_key, vehicle_band FROM vehicle) v ON v.customer_key = c.id
+GROUP BY f.airline, c.age_band, s.credit_band, v.vehicle_band"""
+"""Customers per airline, age, credit and vehicle segment. Each child table is cut to its
+distinct segments per customer before the joins, so a busy customer makes few rows."""
+
+
+def gold_mart_from_user_sql(spark: SparkSession, source_dir: str, sql: str = SEGMENTS_SQL,
+                            name: str = "customer_segments", merge: MergeSpec | None = None,
+                            as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Build the silver tables, then a gold mart from user SQL over all four; read the mart back."""
+    store = TableStore(spark, run_folder(spark, "gold_mart_from_user_sql"))
+    write_bronze(spark, store, landing_paths(source_dir))
+    write_silver(store, as_of)
+    build_mart_with_sql(spark, store, ENTITY_TABLES, name, sql, merge)
+    return store.read(GOLD, name)
+
+
+def expire_versions(store: TableStore, keep: int = 2) -> DataFrame:
+    """Free replaced versions of every table and list those left.
+
+    One row per version: layer, table, version (1 is the current one) and the
+    rows read from it. See :meth:`TableStore.expire` for what may be deleted.
+    """
+    left = []
+    for layer, table in store.tables():
+        store.expire(layer, table, keep)
+        left += [store.read(layer, table, v).agg(F.count(F.lit(1)).alias("row_count"))
+                 .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
+                         F.lit(age).alias("version"), "row_count")
+                 for age, v in enumerate(store.versions(layer, table), start=1)]
+    return reduce(DataFrame.unionByName, left)
+
+
 def _count_sql(layer: str | None, name: str, sql: str) -> str:
     head = f"'{layer}' AS layer, " if layer else ""
     return f"SELECT {head}'{name}' AS table_name, count(*) AS row_count FROM ({sql})"
@@ -340,6 +391,13 @@ GOLD_COUNTS_SQL = " UNION ALL ".join(_gold_counts(None))
 LAYER_COUNTS_SQL = " UNION ALL ".join(
     _count_statements(BRONZE) + _count_statements(SILVER) + _gold_counts(GOLD))
 
+SEGMENT_CUSTOMERS_SQL = f"""
+SELECT f.airline, c.age_band, s.credit_band, v.vehicle_band, count(DISTINCT c.id) AS customers
+FROM ({silver_customers_sql()}) c, ({SILVER_FLIGHTS_SELECT}) f, ({SILVER_CREDIT_SELECT}) s,
+     ({SILVER_VEHICLES_SELECT}) v
+WHERE f.customer_key = c.id AND s.customer_key = c.id AND v.customer_key = c.id
+GROUP BY ALL"""
+
 REPLACED_FLIGHTS_SQL = """
 SELECT customer_id AS customer_key, airport, airline FROM flight WHERE airline IS NOT NULL"""
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake import DEFAULT_RUN_DATE
-from tierlake.operators import serving
+from tierlake.operators import marts, serving
 from tierlake.plans import refining
 from tierlake.plans.sql_parts import flight_mart_sql, profile_mart_sql, silver_customers_sql
 
@@ -15,7 +15,8 @@ from tierlake.plans.sql_parts import flight_mart_sql, profile_mart_sql, silver_c
 def serve_customer_items(spark: SparkSession, source_dir: str,
                          as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
     """One complete profile row per customer (last row by profile columns)."""
-    return serving.serve_customers(refining.gold_customer_profile(spark, source_dir, as_of))
+    return serving.complete_items(marts.last_profiles(*[
+        refining.silver_table(spark, source_dir, t, as_of) for t in ("customers", "vehicle", "credit_score")]))
 
 
 def serve_flight_items(spark: SparkSession, source_dir: str,

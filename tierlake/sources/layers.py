@@ -15,17 +15,17 @@ version N while version N+1 is written). A write that stops part-way leaves
 an uncommitted folder that no reader looks at; a later write takes the next
 number.
 
-The commit record lists the version's data files; the same list is written
-as a plain manifest after every write (overwrite or merge) so that outside
-engines can read the current version. Nothing is ever overwritten or
-deleted: each version has its own commit record and manifest. Commit records may carry properties,
-such as the run key that lets a restarted job skip tables it already
-finished. Old versions are kept; this assumes one writer per table at a time.
+The commit record names the version's folders (one, or several after an
+append); the data files in them are listed in a plain manifest written with
+every version, so that outside engines can read the current one. Nothing is
+ever overwritten. Commit records may carry properties, such as the run key
+that lets a restarted job skip tables it already finished. Old versions are
+kept until :meth:`TableStore.expire` frees them; this assumes one writer per
+table at a time.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from dataclasses import dataclass, field
 
@@ -39,14 +39,21 @@ _VERSION = re.compile(r"v(\d{8})(\.json|\.txt)?$")
 
 @dataclass(frozen=True)
 class Commit:
-    """One committed version of a layer table: its data files and properties."""
+    """One committed version of a layer table: its folders, schema and properties."""
     layer: str
     table: str
     version: int
-    path: str
-    files: tuple[str, ...]
+    folders: tuple[str, ...]
+    schema: T.StructType
     props: dict = field(default_factory=dict)
-    schema_json: str | None = None
+
+    @property
+    def path(self) -> str:
+        """The one folder that holds this version."""
+        if len(self.folders) != 1:
+            raise ValueError(f"{self.layer}/{self.table} lies in {len(self.folders)} folders; "
+                             "write it anew to have it in one")
+        return self.folders[0]
 
 
 class TableStore:
@@ -56,6 +63,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark)
+        self._made: set[str] = set()
 
     def location(self, layer: str, table: str) -> str:
         """Folder of a layer table."""
@@ -75,110 +83,97 @@ class TableStore:
         committed = self._versions(f"{loc}/_commits")
         if not committed:
             return None
-        v = committed[-1]
-        rec = self.files.read_json(f"{loc}/_commits/v{v:08d}.json")
-        return Commit(layer, table, v, rec["path"], tuple(rec["files"]), rec.get("props", {}),
-                      rec.get("schema"))
+        return self._committed(layer, table, committed[-1])
+
+    def _committed(self, layer: str, table: str, v: int) -> Commit:
+        rec = self.files.read_json(f"{self.location(layer, table)}/_commits/v{v:08d}.json")
+        return Commit(layer, table, v, tuple(rec["folders"]), T.StructType.fromJson(rec["schema"]),
+                      rec["props"])
+
+    def versions(self, layer: str, table: str) -> list[int]:
+        """Committed version numbers, newest first."""
+        return self._versions(f"{self.location(layer, table)}/_commits")[::-1]
 
     def exists(self, layer: str, table: str) -> bool:
         """Whether the table has a committed version."""
         return self.current(layer, table) is not None
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """Current content of a table; fails if it was never written."""
-        c = self.current(layer, table)
+    def read(self, layer: str, table: str, version: int | None = None) -> DataFrame:
+        """Content of a table, now or in an earlier version; fails if it was never written."""
+        c = self._committed(layer, table, version) if version else self.current(layer, table)
         if c is None:
             raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
-        schema = T.StructType.fromJson(json.loads(c.schema_json)) if c.schema_json else None
-        if c.props.get("partitioned"):
-            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-            return reader.parquet(c.path)
-        if c.props.get("whole_folder") and c.files:
-            # Every live file is in the version folder: let Spark list it.
-            return self.spark.read.schema(schema).parquet(c.path)
-        if not c.files:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*c.files)
+        if not c.folders:
+            return self.spark.createDataFrame([], c.schema)
+        return self.spark.read.schema(c.schema).parquet(*c.folders)
 
     def _next_version(self, loc: str) -> int:
         taken = self._versions(loc) + self._versions(f"{loc}/_commits") + self._versions(f"{loc}/_manifest")
         return (max(taken) + 1) if taken else 1
 
-    def _commit(self, layer, table, loc, v, path, files, schema, props) -> Commit:
+    def _commit(self, layer, table, v, folders, schema, props) -> Commit:
         # The commit record comes last: a version that counts always has its manifest.
+        loc = self.location(layer, table)
+        files = [f for folder in folders for f in self.files.list_data_files(folder)]
         self.files.write_text(f"{loc}/_manifest/v{v:08d}.txt", "".join(f + "\n" for f in files))
         self.files.write_json(f"{loc}/_commits/v{v:08d}.json",
-                              {"path": path, "files": files, "props": props,
-                               "schema": schema.json()})
-        return Commit(layer, table, v, path, tuple(files), props, schema.json())
+                              {"folders": folders, "props": props, "schema": schema.jsonValue()})
+        return Commit(layer, table, v, tuple(folders), schema, props)
+
+    def _new_folder(self, layer: str, table: str) -> tuple[int, str]:
+        loc = self.location(layer, table)
+        v = self._next_version(loc)
+        self._made.add(f"{loc}/v{v:08d}")
+        return v, f"{loc}/v{v:08d}"
 
     def write(self, layer: str, table: str, df: DataFrame, props: dict | None = None,
               partition_by: tuple[str, ...] = (), compression: str | None = None) -> Commit:
         """Replace the table's content with ``df`` as a new committed version."""
-        loc = self.location(layer, table)
-        v = self._next_version(loc)
-        path = f"{loc}/v{v:08d}"
+        v, path = self._new_folder(layer, table)
         writer = df.write.mode("errorifexists")
         if compression:
             writer = writer.option("compression", compression)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        props = dict(props or {}, partitioned=bool(partition_by), whole_folder=True)
-        return self._commit(layer, table, loc, v, path, self.files.list_data_files(path),
-                            df.schema, props)
+        return self._commit(layer, table, v, [path], df.schema, props or {})
 
     def append(self, layer: str, table: str, df: DataFrame, props: dict | None = None) -> Commit:
-        """Add ``df``'s rows as new files; the committed file list keeps every existing file."""
+        """Add ``df``'s rows in a folder of their own; the new version keeps the folders it had."""
         c = self.current(layer, table)
         if c is None:
             raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
-        loc = self.location(layer, table)
-        v = self._next_version(loc)
-        path = f"{loc}/v{v:08d}"
+        v, path = self._new_folder(layer, table)
         df.write.mode("errorifexists").parquet(path)
-        files = list(c.files) + self.files.list_data_files(path)
-        schema = T.StructType.fromJson(json.loads(c.schema_json))
-        props = dict(c.props, **(props or {}), whole_folder=False)
-        return self._commit(layer, table, loc, v, path, files, schema, props)
-
-    def add_files(self, layer: str, table: str, files: list[str], props: dict | None = None,
-                  after: Commit | None = None) -> Commit:
-        """Commit a new version holding the current files plus ``files`` (already written).
-
-        A metadata-only append: nothing is rewritten, the added files must
-        have the table's schema and stay where they are. A writer that just
-        made commit ``after`` may pass it to skip re-reading the table state.
-        """
-        c = after or self.current(layer, table)
-        if c is None:
-            raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
-        loc = self.location(layer, table)
-        v = c.version + 1 if after is not None else self._next_version(loc)
-        schema = T.StructType.fromJson(json.loads(c.schema_json))
-        return self._commit(layer, table, loc, v, c.path, list(c.files) + list(files), schema,
-                            dict(c.props, **(props or {}), whole_folder=False))
+        return self._commit(layer, table, v, [*c.folders, path], c.schema, c.props | (props or {}))
 
-    def truncate(self, layer: str, table: str, props: dict | None = None) -> Commit:
-        """Commit an empty version (metadata only; earlier versions stay on disk)."""
-        c = self.current(layer, table)
-        if c is None:
-            raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
+    def expire(self, layer: str, table: str, keep: int = 2) -> list[str]:
+        """Delete replaced versions and unfinished writes, keeping the newest ``keep`` versions.
+
+        The current version always stays, and so does every folder that a
+        kept version reads. Only folders that this store object wrote are
+        deleted; versions left by earlier sessions stay. Returns the deleted
+        folders. No write to the table may be under way.
+        """
         loc = self.location(layer, table)
-        v = self._next_version(loc)
-        schema = T.StructType.fromJson(json.loads(c.schema_json))
-        return self._commit(layer, table, loc, v, f"{loc}/v{v:08d}", [], schema,
-                            dict(c.props, **(props or {}), whole_folder=False))
+        for v in self.versions(layer, table)[max(keep, 1):]:
+            if f"{loc}/v{v:08d}" in self._made:
+                # Records go first, so no reader finds a version without its data.
+                self.files.delete(f"{loc}/_commits/v{v:08d}.json")
+                self.files.delete(f"{loc}/_manifest/v{v:08d}.txt")
+        live = {f for v in self.versions(layer, table) for f in self._committed(layer, table, v).folders}
+        gone = sorted(f for f in self._made - live if f.startswith(f"{loc}/"))
+        for folder in gone:
+            self.files.delete_folder(folder)
+            self._made.discard(folder)
+        return gone
 
     def create_if_absent(self, layer: str, table: str, schema: T.StructType) -> Commit:
         """Commit an empty first version with ``schema`` unless the table exists."""
         c = self.current(layer, table)
         if c is not None:
             return c
-        loc = self.location(layer, table)
-        v = self._next_version(loc)
-        return self._commit(layer, table, loc, v, f"{loc}/v{v:08d}", [], schema, {})
+        return self._commit(layer, table, self._next_version(self.location(layer, table)), [], schema, {})
 
     def manifest_path(self, layer: str, table: str) -> str | None:
         """Location of the manifest of the current version."""

@@ -126,6 +126,10 @@ class Files:
         """Delete one file (never a folder)."""
         self._fs(p).delete(self._path(p), False)
 
+    def delete_folder(self, p: str) -> None:
+        """Delete a folder with all it holds; only for folders that the caller made."""
+        self._fs(p).delete(self._path(p), True)
+
     def read_text(self, p: str) -> str:
         """Whole content of a small UTF-8 text file."""
         stream = self._fs(p).open(self._path(p))

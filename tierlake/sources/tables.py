@@ -7,6 +7,9 @@ types of every layer built on it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -52,6 +55,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "flight": FLIGHT,
     "vehicle": VEHICLE,
     "customer_updates": CUSTOMER_UPDATES,
+    "customers_next": CUSTOMERS,
     "log_lines": LOG_LINES,
     "log_records": LOG_RECORDS,
 }
@@ -104,30 +108,52 @@ class SchemaMismatch(ValueError):
     """A landing file whose columns or types differ from the declared schema."""
 
 
-def _comparable(t: T.DataType) -> str:
-    return t.simpleString()
+def _differences(found: dict[str, str], declared: dict[str, str]) -> str:
+    """How a file's columns (name to type) differ from the declared ones; empty if they don't."""
+    problems = [f"missing column {name}" for name in declared if name not in found]
+    problems += [f"column {name} is {found[name]}, declared {kind}"
+                 for name, kind in declared.items() if found.get(name, kind) != kind]
+    extra = sorted(set(found) - set(declared))
+    return "; ".join(problems + ([f"undeclared columns {extra}"] if extra else []))
+
+
+def _types(schema: T.StructType) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema.fields}
+
+
+def _check_footers(declared: dict[str, str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs, parquet
+        from pyspark.sql.pandas.types import from_arrow_schema
+        for batch in batches:
+            problems = []
+            for uri in batch["path"]:
+                store, path = fs.FileSystem.from_uri(uri)
+                with store.open_input_file(path) as file:
+                    found = from_arrow_schema(parquet.read_schema(file), prefer_timestamp_ntz=True)
+                problems.append(_differences(_types(found), declared))
+            yield batch.assign(problem=problems).query("problem != ''")
+    return check
 
 
 def check_schema(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet") -> None:
     """Fail loudly when the files at ``path`` do not carry the declared columns and types.
 
     A Parquet read with a declared schema fills a missing column with NULLs
-    without complaint, so the files' own schema (read from their footers,
-    not their data) is compared with the declaration first.
+    without complaint, so the schemas in the files' footers are compared with
+    the declaration first. Spark looks at one file; where a Parquet table has
+    several, the executors read the footer of each.
     """
-    found = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
-    problems = []
-    for f in declared.fields:
-        if f.name not in found:
-            problems.append(f"missing column {f.name}")
-        elif _comparable(found[f.name]) != _comparable(f.dataType):
-            problems.append(f"column {f.name} is {found[f.name].simpleString()}, "
-                            f"declared {f.dataType.simpleString()}")
-    extra = sorted(set(found) - set(declared.fieldNames()))
-    if extra:
-        problems.append(f"undeclared columns {extra}")
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    landed = spark.read.format(fmt).load(path)
+    problem = _differences(_types(landed.schema), _types(declared))
+    if problem:
+        raise SchemaMismatch(f"{path}: {problem}")
+    files = landed.inputFiles()
+    if fmt == "parquet" and len(files) > 1:
+        listed = spark.createDataFrame([(f,) for f in files], "path string")
+        for row in listed.mapInPandas(_check_footers(_types(declared)),
+                                      "path string, problem string").take(1):
+            raise SchemaMismatch(f"{row.path}: {row.problem}")
 
 
 def read_checked(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierlake.llm import chat, decontamination, fingerprints, licenses, mixing, near_duplicates, secret_scan, toxicity
+from tierlake.llm import (chat, decontamination, domain_scores, fingerprints, licenses, mixing, near_duplicates, secret_scan,
+                          toxicity)
 from tierlake.llm.components import connected_components
 from tierlake.llm.fm_index import FMIndex
-from tierlake.llm.ngram_model import SYMBOLS, kneser_ney
+from tierlake.llm.ngram_model import EDGE, ORDER, SYMBOLS, kneser_ney
 
 LETTERS = "abcdefghij"
 
@@ -151,9 +152,23 @@ def test_fingerprint_search_matches_brute_force(spark):
     assert {(tuple(r.query), tuple(r.match)) for r in fingerprints.fingerprints_nearby(df, df).collect()} == want
 
 
-def test_probabilities_sum_to_one():
-    counts = np.random.default_rng(4).poisson(0.4, (SYMBOLS,) * 2)
-    assert np.allclose(kneser_ney(counts).sum(axis=-1), 1)
+def test_probabilities_sum_to_one(spark):
+    rng = np.random.default_rng(4)
+    seen = np.unique(rng.integers(0, 4, (300, ORDER)) @ SYMBOLS ** np.arange(ORDER))
+    counts = spark.createDataFrame([(int(x), int(n)) for x, n in zip(seen, rng.poisson(1, len(seen)) + 1)], "gram long, n long")
+    contexts = [int(x) for x in np.unique(seen // SYMBOLS)[:20]] + [SYMBOLS ** 3 - 1]  # the last one is unknown
+    wanted = spark.createDataFrame([(c * SYMBOLS + b,) for c in contexts for b in range(EDGE)], "gram long")
+    got = kneser_ney(wanted, [counts]).groupBy(F.floor(F.col("gram") / SYMBOLS).alias("c")).agg(F.sum("p0").alias("p")).collect()
+    sums = {r.c: r.p for r in got}
+    assert np.allclose([sums[c] for c in contexts], 1)
+
+
+def test_rare_characters_are_told_apart(spark):
+    common = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" * 20
+    docs = frame(spark, [common, "3141 3141", "2787 2787", None, ""])
+    got = {r.row.doc_id: r for r in domain_scores.score_against_target(docs, docs.filter("doc_id = 1")).collect()}
+    assert got[1].target_loss < got[2].target_loss - 1
+    assert [got[i].n_tokens for i in range(5)] == [1040, 9, 9, 0, 0] and got[3].target_loss == got[4].background_loss == 0
 
 
 def test_toxicity_on_held_out_labels(spark, data_root):

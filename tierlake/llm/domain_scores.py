@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm.ngram_model import count_grams, losses, mean_losses, vocabulary
-from tierlake.llm.tables import map_texts, read_texts
+from tierlake.llm.ngram_model import text_losses
+from tierlake.llm.tables import read_texts
 
 
 def score_against_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``row`` (all other columns), ``n_tokens``, ``target_loss``, ``background_loss``, ``difference``.
 
     The background model counts all texts of ``docs`` and the target model all
-    of ``target``; both share the vocabulary learned from ``docs``. Losses are
-    bits per token, and a lower ``difference`` means closer to the target.
-    NULL and empty texts have no tokens and losses of 0.
+    of ``target``. Losses are bits per token, and a lower ``difference`` means
+    closer to the target. NULL and empty texts have no tokens and losses of 0.
     """
-    symbols = vocabulary(docs)
-    tables = [losses(count_grams(texts, symbols)) for texts in (target, docs)]
-    sent = docs.sparkSession.sparkContext.broadcast((symbols, tables))
-
-    def work(column: pa.Array) -> list[pa.Array]:
-        sizes, (near, far) = mean_losses(column, *sent.value)
-        return [pa.array(sizes), pa.array(near), pa.array(far), pa.array(near - far)]
-
-    return map_texts(docs, work, "n_tokens long, target_loss double, background_loss double, difference double")
+    near, far = F.col("losses")[0], F.col("losses")[1]
+    return text_losses(docs, [target, docs]).select(
+        "row", "n_tokens", near.alias("target_loss"), far.alias("background_loss"), (near - far).alias("difference"))
 
 
 def trusted_domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:

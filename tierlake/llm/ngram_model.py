@@ -1,10 +1,10 @@
 """Character n-gram models with interpolated modified Kneser-Ney smoothing.
 
-Texts are read as UTF-8 bytes. A vocabulary of 48 symbols holds the bytes that
-are most frequent in the corpus and one symbol for all others, so a model of
-order 4 is a table of 48**4 probabilities (21 MB), whatever the corpus holds.
-Counting is a Spark aggregation over all texts; each task sends one row for an
-n-gram it has seen.
+Texts are read as UTF-8 bytes, and every byte value is a symbol of its own, so
+no characters are taken for each other. The models are tables with a row for
+each n-gram seen; counting, smoothing and looking up are aggregations and joins.
+Texts travel in compressed chunks, and a chunk asks once for each n-gram that
+it holds, however many of its texts do.
 """
 
 from __future__ import annotations
@@ -13,44 +13,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tierlake.llm.tables import keep
 from tierlake.llm.words import Texts, text_blocks
 
-SYMBOLS = 48
 ORDER = 4
-OTHER, EDGE = 0, 1  # symbols of rare bytes and of the places before a text begins
+EDGE = 256  # the symbol of the places before a text begins
+SYMBOLS = 257
+CHUNK_BYTES = 4 << 20
 
 
-def _summed(texts: DataFrame, count: callable, size: int) -> np.ndarray:
-    """Sum of the count vectors that ``count`` makes of all blocks of ``texts``."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                total += count(block)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["key", "n"])
-
-    rows = texts.select("text").mapInArrow(work, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(size, np.int64)
-    total[rows["key"].to_numpy()] = rows["n"].to_numpy()
-    return total
-
-
-def vocabulary(texts: DataFrame) -> np.ndarray:
-    """The symbol of each byte value, learned from the bytes of all ``texts``."""
-    counts = _summed(texts, lambda block: np.bincount(block.data, minlength=256), 256)
-    symbols = np.full(256, OTHER, np.int64)
-    chosen = np.lexsort((np.arange(256), -counts))[:SYMBOLS - 2]
-    symbols[chosen[counts[chosen] > 0]] = np.arange(2, 2 + np.count_nonzero(counts[chosen]))
-    return symbols
-
-
-def grams(block: Texts, symbols: np.ndarray) -> np.ndarray:
+def grams(block: Texts) -> np.ndarray:
     """The n-gram number that ends at each byte; those at the start of a text are padded."""
-    coded = symbols[block.data]
+    coded = block.data.astype(np.int64)
     place = np.arange(len(coded)) - np.repeat(block.offsets[:-1], np.diff(block.offsets))
     found = coded.copy()
     for back in range(1, ORDER):
@@ -61,52 +39,105 @@ def grams(block: Texts, symbols: np.ndarray) -> np.ndarray:
     return found
 
 
-def count_grams(texts: DataFrame, symbols: np.ndarray) -> np.ndarray:
-    """How often each n-gram stands in ``texts``."""
-    return _summed(texts, lambda block: np.bincount(grams(block, symbols), minlength=SYMBOLS ** ORDER), SYMBOLS ** ORDER)
+def count_grams(texts: DataFrame) -> DataFrame:
+    """``gram`` and ``n``: how often each n-gram stands in ``texts``."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                found, counts = np.unique(grams(block), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["gram", "n"])
+
+    return texts.select("text").mapInArrow(work, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _mixed(counts: np.ndarray, discounts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Discounted counts, with what they lose given to the next lower order."""
-    taken = np.minimum(discounts[np.minimum(counts, 3)], counts)
-    total = counts.sum(axis=-1, keepdims=True)
-    some = np.maximum(total, 1)
-    return np.where(total > 0, (counts - taken + taken.sum(axis=-1, keepdims=True) * lower) / some, lower)
+def _discount(n: Column, sizes: list[int]) -> Column:
+    """What a count loses; ``sizes`` tells how many n-grams were counted once, twice, three and four times."""
+    n1, n2, n3, n4 = (max(1, size) for size in sizes)
+    rate = n1 / (n1 + 2 * n2)
+    one, two, more = np.clip([1 - 2 * rate * n2 / n1, 2 - 3 * rate * n3 / n2, 3 - 4 * rate * n4 / n3], 0.1, None).tolist()
+    return F.when(n == 0, 0.0).when(n == 1, min(one, 1.0)).when(n == 2, min(two, 2.0)).otherwise(F.least(F.lit(more), n))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of the last symbol after the others, for a table of counts with one axis per place.
+def kneser_ney(wanted: DataFrame, models: list[DataFrame]) -> DataFrame:
+    """``gram``, ``p0``, ``p1`` ...: probability of the last symbol after the others under each model.
 
-    Lower orders count in how many contexts an n-gram stands. Counts of one,
-    two and more are discounted by what their frequencies suggest.
+    ``models`` are tables of counts; the result has all their n-grams and those
+    of ``wanted``. Lower orders count in how many contexts an n-gram stands.
+    Counts of one, two and more are discounted by what their frequencies suggest.
     """
-    n1, n2, n3, n4 = (max(1, np.count_nonzero(counts == k)) for k in (1, 2, 3, 4))
-    rate = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0, 1 - 2 * rate * n2 / n1, 2 - 3 * rate * n3 / n2, 3 - 4 * rate * n4 / n3], 0.1, None)
-    discounts[0] = 0
-    if counts.ndim == 1:
-        return _mixed(counts, discounts, np.array(1 / len(counts)))
-    lower = kneser_ney(np.count_nonzero(counts, axis=0))
-    # One slice at a time: the table of the highest order is large, and only its result has to stay.
-    found = np.empty(counts.shape, np.float32)
-    for first, part in enumerate(counts):
-        found[first] = _mixed(part, discounts, lower)
+    each = range(len(models))
+    rows = wanted.select("gram", *[F.lit(0).cast("long").alias(f"n{i}") for i in each])
+    for k, model in enumerate(models):
+        rows = rows.unionAll(model.select("gram", *[(F.col("n") if i == k else F.lit(0).cast("long")).alias(f"n{i}") for i in each]))
+    tables = [keep(rows.groupBy("gram").agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in each]), "ngrams")]
+    for order in range(ORDER - 1, 0, -1):
+        tables.append(tables[-1].groupBy((F.col("gram") % SYMBOLS ** order).alias("gram")).agg(
+            *[F.count_if(F.col(f"n{i}") > 0).alias(f"n{i}") for i in each]))
+    found = None
+    for order, table in enumerate(reversed(tables), 1):
+        sizes = table.agg(*[F.count_if(F.col(f"n{i}") == k) for i in each for k in (1, 2, 3, 4)]).first()
+        context = Window.partitionBy(F.floor(F.col("gram") / SYMBOLS))  # at most one row for each symbol
+        lost = [_discount(F.col(f"n{i}"), sizes[4 * i:4 * i + 4]) for i in each]
+        table = table.select("gram", (F.col("gram") % SYMBOLS ** (order - 1)).alias("shorter"),
+                             *[(F.col(f"n{i}") - lost[i]).alias(f"left{i}") for i in each],
+                             *[F.sum(lost[i]).over(context).alias(f"lost{i}") for i in each],
+                             *[F.sum(f"n{i}").over(context).alias(f"total{i}") for i in each])
+        if found is None:
+            table = table.select("*", *[F.lit(1 / (SYMBOLS - 1)).alias(f"p{i}") for i in each])
+        else:
+            table = table.join(found.withColumnRenamed("gram", "shorter"), "shorter")
+        found = table.select("gram", *[F.when(F.col(f"total{i}") > 0, F.expr(f"(left{i} + lost{i} * p{i}) / total{i}"))
+                                       .otherwise(F.col(f"p{i}")).alias(f"p{i}") for i in each])
     return found
 
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Cross-entropy in bits of every n-gram under the model of these counts."""
-    table = kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).ravel()
-    return np.negative(np.log2(table, out=table), out=table)
+def _chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` (``row``, ``text``) in compressed chunks of whole texts, each with its distinct ``grams``."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packing = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            for block in text_blocks(batch.column(1), CHUNK_BYTES):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=packing) as out:
+                    out.write_batch(batch.slice(block.first_row, len(block.offsets) - 1))
+                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                                                  pa.array([np.unique(grams(block))], pa.list_(pa.int64()))], ["docs", "grams"])
+
+    return docs.mapInArrow(work, "docs binary, grams array<long>").withColumn("chunk", F.monotonically_increasing_id())
 
 
-def mean_losses(column: pa.Array, symbols: np.ndarray, tables: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Number of tokens of each text and its mean loss under each table (0 for empty texts)."""
-    sizes, means = [np.zeros(0, np.int64)], [[np.zeros(0)] for _ in tables]
-    for block in text_blocks(column):
-        size, found = np.diff(block.offsets), grams(block, symbols)
-        sizes.append(size)
-        for mean, table in zip(means, tables):
-            total = np.concatenate([[0], np.cumsum(table[found], dtype=np.float64)])
-            mean.append(np.diff(total[block.offsets]) / np.maximum(size, 1))
-    return np.concatenate(sizes), [np.concatenate(mean) for mean in means]
+def text_losses(docs: DataFrame, models: list[DataFrame], keep_text: bool = False) -> DataFrame:
+    """``row`` (all other columns), ``text`` if it is kept, ``n_tokens`` and ``losses`` of every row of ``docs``.
+
+    ``losses`` has the mean cross-entropy in bits of the text's bytes under a
+    model of all texts of each of ``models``; it is 0 for NULL and empty texts.
+    """
+    width = len(models)
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), F.col("text").cast("string"))
+    schema = StructType([*packed.schema.fields[:1 + keep_text], *StructType.fromDDL("n_tokens long, losses array<double>").fields])
+    chunks = keep(_chunks(packed), "chunks")
+    asked = chunks.select("chunk", F.explode("grams").alias("gram"))
+    chances = kneser_ney(asked.select("gram").distinct(), [count_grams(texts) for texts in models])
+    bits = [(-F.log2(f"p{i}")).cast("float").alias(f"loss{i}") for i in range(width)]
+    known = (asked.join(chances.select("gram", *bits), "gram").groupBy("chunk")
+             .agg(F.collect_list(F.struct("gram", *[f"loss{i}" for i in range(width)])).alias("known")))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for blob, table in zip(*batch.columns):
+                rows = pa.ipc.open_stream(blob.as_buffer()).read_next_batch()
+                numbers, *losses = [x.to_numpy() for x in table.values.flatten()] if table.is_valid else [np.zeros(0)] * (1 + width)
+                order = np.argsort(numbers)
+                sizes, means = [np.zeros(0, np.int64)], [np.zeros((0, width))]
+                for block in text_blocks(rows.column(1)):
+                    size = np.diff(block.offsets)
+                    at = order[np.searchsorted(numbers, grams(block), sorter=order)]
+                    totals = [np.concatenate([[0], np.cumsum(loss[at], dtype=np.float64)])[block.offsets] for loss in losses]
+                    sizes.append(size)
+                    means.append(np.diff(totals, axis=1).T / np.maximum(size, 1)[:, None])
+                edges = np.arange(rows.num_rows + 1, dtype=np.int32) * width
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns[:1 + keep_text], pa.array(np.concatenate(sizes)),
+                     pa.ListArray.from_arrays(edges, pa.array(np.concatenate(means).ravel()))], schema.names)
+
+    return chunks.select("chunk", "docs").join(known, "chunk", "left").select("docs", "known").mapInArrow(work, schema)

@@ -8,12 +8,11 @@ the same length.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm.ngram_model import count_grams, losses, mean_losses, vocabulary
-from tierlake.llm.tables import map_texts, read_texts
+from tierlake.llm.ngram_model import text_losses
+from tierlake.llm.tables import keep, read_texts
 
 #: The model and the limits are fitted on at most so many trusted texts, drawn by a hash of their id.
 TRUSTED_TEXTS = 50_000
@@ -37,23 +36,17 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, keep_text: bool = Fal
     """
     chosen = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS)
     trusted = docs.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most TRUSTED_TEXTS ids
-    symbols = vocabulary(docs)
-    sent = docs.sparkSession.sparkContext.broadcast((symbols, [losses(count_grams(trusted, symbols))]))
-
-    def work(column: pa.Array) -> list[pa.Array]:
-        sizes, (loss,) = mean_losses(column, *sent.value)
-        return [pa.array(sizes), pa.array(loss)]
-
-    def scored(texts: DataFrame, keep: bool) -> DataFrame:
-        return map_texts(texts, work, "n_tokens long, loss double", keep).withColumn("length_class", _length_class("n_tokens"))
+    scored = keep(text_losses(docs, [trusted], keep_text).withColumn("loss", F.col("losses")[0])
+                  .withColumn("length_class", _length_class("n_tokens")), "scores")
+    examples = scored.select("row.doc_id", "row.lang", "n_tokens", "loss", "length_class").join(F.broadcast(chosen), "doc_id", "left_semi")
 
     spread = F.percentile_approx("loss", [EDGE_SHARE, 0.5, 1 - EDGE_SHARE], 10_000)
-    limits = (scored(trusted, False).filter("n_tokens > 0").groupBy(F.col("row.lang").alias("of_lang"), "length_class")
+    limits = (examples.filter("n_tokens > 0").groupBy(F.col("lang").alias("of_lang"), "length_class")
               .agg(spread.alias("q"), F.count("*").alias("n")).filter(F.col("n") >= LEAST_TRUSTED)
               .select("of_lang", F.col("length_class").alias("of_class"),
                       (F.col("q")[1] - REACH * (F.col("q")[1] - F.col("q")[0])).alias("least"),
                       (F.col("q")[1] + REACH * (F.col("q")[2] - F.col("q")[1])).alias("most")))
-    judged = scored(docs, keep_text).join(
+    judged = scored.join(
         limits, F.expr("row.lang <=> of_lang AND length_class = of_class"), "left")
     return judged.select("row", *["text"] * keep_text, "n_tokens", F.pow(2.0, "loss").alias("perplexity"),
                          F.pow(2.0, "least").alias("lowest"), F.pow(2.0, "most").alias("highest"),

@@ -135,12 +135,13 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
                    "a/b/c/y.py": ("Apache-2.0", "a/b/LICENSE"), "a/b/z.py": ("CC-BY-NC-4.0", None), None: (None, None)}
 
 
-def test_fingerprint_search_matches_brute_force(spark):
+@pytest.mark.parametrize("limits, radius", [({"radius": 3, "blocks": 4}, 3), ({"radius": 15}, 15), ({}, 31)])
+def test_fingerprint_search_matches_brute_force(spark, limits, radius):
     rng = random.Random(2)
     base = [[rng.getrandbits(64) - (1 << 63) for _ in range(4)] for _ in range(5)]
     prints = [list(b) for b in base]
     for b in base:
-        for flips in (1, 3, 4):
+        for flips in (1, 3, 4, 14, 17, 30, 33):
             copy = list(b)
             for bit in rng.sample(range(256), flips):
                 word, at = divmod(bit, 64)
@@ -148,8 +149,18 @@ def test_fingerprint_search_matches_brute_force(spark):
             prints.append(copy)
     df = spark.createDataFrame([(p,) for p in prints], "fingerprint array<long>")
     apart = lambda a, b: sum(bin((x ^ y) & (2 ** 64 - 1)).count("1") for x, y in zip(a, b))
-    want = {(tuple(a), tuple(b)) for a in prints for b in prints if 0 < apart(a, b) <= 3}
-    assert {(tuple(r.query), tuple(r.match)) for r in fingerprints.fingerprints_nearby(df, df).collect()} == want
+    want = {(tuple(a), tuple(b)) for a in prints for b in prints if 0 < apart(a, b) <= radius}
+    assert {(tuple(r.query), tuple(r.match)) for r in fingerprints.fingerprints_nearby(df, df, **limits).collect()} == want
+
+
+def test_copies_with_one_changed_word_are_nearby(spark):
+    rng, docs = random.Random(8), []
+    for _ in range(10):
+        words = some_words(rng, 500).split()
+        docs += [" ".join(words), " ".join([*words[:250], "changed", *words[251:]])]
+    prints = fingerprints.fingerprints(frame(spark, docs)).select("row.doc_id", "fingerprint")
+    found = fingerprints.fingerprints_nearby(prints, prints).join(prints.toDF("doc_id", "query"), "query")
+    assert found.filter("doc_id % 2 = 0").count() == 10
 
 
 def test_probabilities_sum_to_one(spark):

@@ -7,8 +7,6 @@ sum is the bit, so texts that share most runs agree in most bits.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,33 +61,36 @@ def as_text(fingerprint: str) -> F.Column:
     return F.lower(F.concat(*[F.lpad(F.hex(F.col(fingerprint)[k]), 16, "0") for k in range(WORDS)]))
 
 
-def _tables(prints: DataFrame, blocks: int, radius: int) -> DataFrame:
-    """Each fingerprint once for every choice of blocks that stay equal within the radius."""
+def _tables(prints: DataFrame, blocks: int, flips: int) -> DataFrame:
+    """Each fingerprint once for every block, keyed by it, and with one ``flips`` also by every value one bit away."""
     width = BITS // blocks
     def block(k: int) -> F.Column:
         word, shift = divmod(k * width, 64)
         return F.shiftrightunsigned(F.col("fingerprint")[word], shift).bitwiseAND(
             F.lit(-1 if width == 64 else (1 << width) - 1))
 
-    kept = list(combinations(range(blocks), blocks - radius))
-    keys = F.array(*[F.struct(F.lit(n).alias("table"), F.xxhash64(*map(block, chosen)).alias("key"))
-                     for n, chosen in enumerate(kept)])
-    return prints.select("*", F.explode(keys).alias("slot")).select("*", "slot.*").drop("slot")
+    masks = [0, *[1 << bit if bit < 63 else -1 << 63 for bit in range(width)]] if flips else [0]
+    return prints.select("fingerprint", F.posexplode(F.array(*map(block, range(blocks)))).alias("table", "value")).select(
+        "fingerprint", "table", "value", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask")).select(
+        "fingerprint", "table", F.col("value").bitwiseXOR(F.col("mask")).alias("key"))
 
 
-def fingerprints_nearby(queries: DataFrame, stored: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
+def fingerprints_nearby(queries: DataFrame, stored: DataFrame, radius: int = 31, blocks: int = 16) -> DataFrame:
     """``query``, ``match``: all pairs of different fingerprints at most ``radius`` bits apart.
 
     Both inputs have a column ``fingerprint``. A fingerprint is cut into
-    ``blocks`` parts; at most ``radius`` of them can hold a changed bit, so the
-    others are equal. One table per choice of those others, keyed by them,
-    finds every match; a match in several tables is reported once. Copies share
-    a fingerprint and count once.
+    ``blocks`` parts. With fewer changed bits than blocks one part is equal, and
+    with fewer than twice as many one part differs in a single bit at most. So
+    each stored fingerprint is kept under its parts, and each query looks under
+    its own parts and, for a larger radius, under those one bit away. A match
+    found in several parts is reported once. Copies share a fingerprint and
+    count once. One changed word moves the fingerprint of a text of 500 words by
+    about 5 to 20 bits, so a smaller radius would miss edited copies.
     """
-    if BITS % blocks or 64 % (BITS // blocks) or not 0 <= radius < blocks:
-        raise ValueError("blocks must divide each 64-bit word evenly and outnumber the radius")
-    asked, there = (_tables(df.select("fingerprint").distinct(), blocks, radius).alias(name)
-                    for df, name in ((queries, "q"), (stored, "s")))
+    if BITS % blocks or 64 % (BITS // blocks) or not 0 <= radius < 2 * blocks:
+        raise ValueError("blocks must divide each 64-bit word evenly and be more than half the radius")
+    asked, there = (_tables(df.select("fingerprint").distinct(), blocks, flips).alias(name)
+                    for df, name, flips in ((queries, "q", radius // blocks), (stored, "s", 0)))
     close = (F.expr("q.table = s.table AND q.key = s.key AND q.fingerprint <> s.fingerprint")
              & (bits_apart("q.fingerprint", "s.fingerprint") <= radius))
     return asked.join(there, close).select(F.col("q.fingerprint").alias("query"),

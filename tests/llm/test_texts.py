@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierlake.llm import (chat, decontamination, domain_scores, fingerprints, licenses, mixing, near_duplicates, secret_scan,
-                          toxicity)
+from tierlake.llm import (chat, decontamination, domain_scores, fingerprints, licenses, mixing, near_duplicates, perplexity,
+                          secret_scan, toxicity)
 from tierlake.llm.components import connected_components
 from tierlake.llm.fm_index import FMIndex
 from tierlake.llm.ngram_model import EDGE, ORDER, SYMBOLS, kneser_ney
@@ -182,6 +182,13 @@ def test_rare_characters_are_told_apart(spark):
     assert [got[i].n_tokens for i in range(5)] == [1040, 9, 9, 0, 0] and got[3].target_loss == got[4].background_loss == 0
 
 
+def test_all_trusted_texts_count(spark):
+    docs = spark.range(110_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 22, "xx").otherwise("en").alias("lang"),
+                                       F.concat(F.lit("some words "), F.col("id") % 90 + 10).alias("text"))
+    judged = perplexity.judge_quality(docs, docs.select("doc_id")).filter("row.lang = 'xx'")
+    assert judged.filter("lowest IS NOT NULL").count() == 22
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     scored = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").filter("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from tierlake.llm.ngram_model import text_losses
 from tierlake.llm.tables import keep, read_texts
 
-#: The model and the limits are fitted on at most so many trusted texts, drawn by a hash of their id.
-TRUSTED_TEXTS = 50_000
 #: Texts as rare as this among trusted ones mark the edge; rejected are texts more than REACH times as far out.
 EDGE_SHARE, REACH = 0.01, 2.5
 #: Languages and lengths with fewer trusted texts than this have no limits.
@@ -34,11 +32,12 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, keep_text: bool = Fal
     needs ``lang``. Texts without tokens and texts without limits are good:
     nothing speaks against them.
     """
-    chosen = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS)
-    trusted = docs.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most TRUSTED_TEXTS ids
+    chosen = trusted_ids.select("doc_id").distinct()
+    trusted = docs.join(chosen, "doc_id", "left_semi")
     scored = keep(text_losses(docs, [trusted], keep_text).withColumn("loss", F.col("losses")[0])
                   .withColumn("length_class", _length_class("n_tokens")), "scores")
-    examples = scored.select("row.doc_id", "row.lang", "n_tokens", "loss", "length_class").join(F.broadcast(chosen), "doc_id", "left_semi")
+    examples = scored.select("row.doc_id", "row.lang", "n_tokens", "loss", "length_class").join(
+        chosen, "doc_id", "left_semi")
 
     spread = F.percentile_approx("loss", [EDGE_SHARE, 0.5, 1 - EDGE_SHARE], 10_000)
     limits = (examples.filter("n_tokens > 0").groupBy(F.col("lang").alias("of_lang"), "length_class")

@@ -189,6 +189,16 @@ def test_all_trusted_texts_count(spark):
     assert judged.filter("lowest IS NOT NULL").count() == 22
 
 
+def test_rare_lengths_and_languages_have_limits(spark):
+    rng = random.Random(9)
+    known = [some_words(rng, 30) for _ in range(60)]
+    docs = frame(spark, known + ["For " * 3000, "#" * 120, "", known[0]]).withColumn(
+        "lang", F.when(F.col("doc_id").isin(61, 63), "xx").otherwise("en"))
+    judged = {r.row.doc_id: r for r in perplexity.judge_quality(docs, docs.select("doc_id").filter("doc_id < 60")).collect()}
+    assert [judged[i].good for i in (60, 61, 62, 63)] == [False, False, True, True]
+    assert all(judged[i].lowest is not None for i in (60, 61, 63))
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     scored = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").filter("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

@@ -199,6 +199,14 @@ def test_rare_lengths_and_languages_have_limits(spark):
     assert all(judged[i].lowest is not None for i in (60, 61, 63))
 
 
+def test_long_strings_near_sensitive_words_are_secrets(spark):
+    # None of these credentials is real.
+    secret = "q7Zk2LwX9vRt4BnM8sYp"
+    said = [f"the token is {secret}", f"password {secret}", f"auth for service-account-production: {secret}", f"the colour is {secret}"]
+    found = {r.row.doc_id: [s.start for s in r.spans if s.kind == "novel"] for r in secret_scan.find_secrets(frame(spark, said)).collect()}
+    assert all(said[i].index(secret) in found[i] for i in range(3)) and found[3] == []
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     scored = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").filter("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

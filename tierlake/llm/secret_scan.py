@@ -1,8 +1,8 @@
 """Finding and removing secrets in texts.
 
 Three patterns find assigned passwords and tokens, cloud access keys and long
-hexadecimal strings. Other strings are judged by their novelty where the text
-speaks of credentials: the bytes by which a string lengthens the compressed
+hexadecimal strings. Besides, every long string near a word that speaks of
+credentials is judged by its novelty: the bytes by which a string lengthens the compressed
 text around it, with a compressor that already knows ordinary text of the
 corpus. Words and identifiers add few bytes, random strings almost all of
 theirs.
@@ -27,8 +27,11 @@ KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN = re.compile(rb"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([a-z0-9+/_.=-]+)")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(rb"[0-9a-f]{32,}")
-_SENSITIVE = re.compile(rb"(?:credential|bearer|private|passphrase|auth|pwd|[ _-]key)[^\n]{0,24}?[\x20\"'=:]([a-z0-9+/_=-]{16,})")
-_RANDOM = re.compile(rb"(?=.*[0-9].*[0-9])(?=.*[A-Za-z])")
+_LONG = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
+#: A long string is looked at if one of these stands at most NEAR bytes before or after it.
+SENSITIVE = (b"password", b"passwd", b"passphrase", b"pwd", b"secret", b"token", b"credential", b"bearer", b"private", b"auth",
+             b"apikey", b" key", b"_key", b"-key")
+NEAR = 100
 AROUND = 512
 #: Share of its own length that a string must add to the compressed text.
 NOVELTY = 0.7
@@ -50,12 +53,13 @@ def find_in_text(text: bytes, compressor: zstandard.ZstdCompressor) -> list[tupl
     if b"AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(found)
-    for m in _SENSITIVE.finditer(text.lower()):
-        start, end = m.span(1)
-        if _RANDOM.match(text[start:end]) and not any(a < end and start < b for a, _, b in known) and _novel(
-                text, start, end, compressor):
-            found.append((start, 3, end))
+    lower = text.lower()
+    if any(word in lower for word in SENSITIVE):
+        for m in _LONG.finditer(text):
+            start, end = m.span()
+            around = lower[max(0, start - NEAR):end + NEAR]
+            if any(word in around for word in SENSITIVE) and _novel(text, start, end, compressor):
+                found.append((start, 3, end))
     return sorted(found)
 
 

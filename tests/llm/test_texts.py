@@ -207,6 +207,16 @@ def test_long_strings_near_sensitive_words_are_secrets(spark):
     assert all(said[i].index(secret) in found[i] for i in range(3)) and found[3] == []
 
 
+def test_copied_secrets_stay_novel(spark):
+    # This credential is not real.
+    said = "the token is q7Zk2LwX9vRt4BnM8sYp " + "and more words follow " * 10
+    rng = random.Random(6)
+    others = [f"internationalization_service {some_words(rng, 60)}" for _ in range(100)]
+    docs = frame(spark, [said] * 50 + others + ["the token internationalization_service"])
+    found = {r.row.doc_id: [s.kind for s in r.spans] for r in secret_scan.find_secrets(docs).collect()}
+    assert all(found[i] == ["novel"] for i in range(50)) and found[150] == []
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     scored = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").filter("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

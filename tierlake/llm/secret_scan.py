@@ -3,15 +3,18 @@
 Three patterns find assigned passwords and tokens, cloud access keys and long
 hexadecimal strings. Besides, every long string near a word that speaks of
 credentials is judged by its novelty: the bytes by which a string lengthens the compressed
-text around it, with a compressor that already knows ordinary text of the
-corpus. Words and identifiers add few bytes, random strings almost all of
+text around it, with a compressor that already knows the words of many
+texts of the corpus. Words and identifiers add few bytes, random strings almost all of
 theirs.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +38,11 @@ NEAR = 100
 AROUND = 512
 #: Share of its own length that a string must add to the compressed text.
 NOVELTY = 0.7
-#: Whole texts of at most this length, and so many of them, prime the compressor.
-PRIMER_CHARS, PRIMER_TEXTS = 4_000, 32
+_WORD = re.compile(rb"\w{5,}")
+#: The compressor knows words that stand in texts of at least so many of 64 groups. Copies of a text are in one group.
+WIDESPREAD = 16
+#: Bytes that the compressor can look back; the most widespread words come first.
+REACH_BYTES = 1 << 20
 
 
 def _novel(text: bytes, start: int, end: int, compressor: zstandard.ZstdCompressor) -> bool:
@@ -63,6 +69,27 @@ def find_in_text(text: bytes, compressor: zstandard.ZstdCompressor) -> list[tupl
     return sorted(found)
 
 
+def common_words(docs: DataFrame) -> bytes:
+    """Words and identifiers that stand in many different texts of ``docs``, the most widespread ones first."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                groups: dict[bytes, int] = {}
+                for i in range(len(block.offsets) - 1):
+                    text = block.row(i)
+                    group = 1 << zlib.crc32(text) % 64
+                    for word in set(_WORD.findall(text)):
+                        groups[word] = groups.get(word, 0) | group
+                yield pa.RecordBatch.from_arrays([pa.array(groups.keys(), pa.binary()),
+                                                  pa.array(np.array([*groups.values()], np.uint64).view(np.int64))], ["word", "groups"])
+
+    spread = F.bit_count(F.bit_or("groups"))
+    found = (docs.select(F.col("text").cast("string")).mapInArrow(work, "word binary, groups long").groupBy("word")
+             .agg(spread.alias("spread")).filter(F.col("spread") >= WIDESPREAD)
+             .orderBy(F.desc("spread"), "word").limit(REACH_BYTES // 6).collect())  # a word takes six bytes at least
+    return b" ".join(bytes(r.word) for r in found)[:REACH_BYTES]
+
+
 def find_secrets(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     """``row`` (all other columns), ``text`` if it is kept, and ``spans`` of every row of ``docs``.
 
@@ -70,12 +97,11 @@ def find_secrets(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     ordered by start, then kind. Within a kind they never overlap. NULL and
     empty texts have none.
     """
-    primer = [r.text for r in docs.filter(F.char_length("text").between(200, PRIMER_CHARS)).select("text")
-              .orderBy(F.xxhash64("text"), "text").limit(PRIMER_TEXTS).collect()]
-    known = "\n".join(primer).encode()
+    known = common_words(docs)
 
     def work(column: pa.Array) -> list[pa.Array]:
         words = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        words.precompute_compress(level=3)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=words, write_content_size=False)
         spans = []
         for block in text_blocks(column):

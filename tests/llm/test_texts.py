@@ -217,6 +217,13 @@ def test_copied_secrets_stay_novel(spark):
     assert all(found[i] == ["novel"] for i in range(50)) and found[150] == []
 
 
+def test_licenses_are_found_in_long_lines(spark):
+    rng = random.Random(12)
+    files = [(str(n), f"{some_words(rng, n)} Released under the MIT License. {some_words(rng, 200)}") for n in range(0, 40, 3)]
+    got = licenses.find_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert [r.license for r in got] == ["MIT"] * len(files)
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     scored = toxicity.document_toxicity(spark, f"{data_root}/sf0.1").filter("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

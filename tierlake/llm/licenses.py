@@ -1,7 +1,7 @@
 """Licences of files, with SQL functions only.
 
 Every line that speaks of rights is compared with templates of licence texts
-by the cosine of sparse TF-IDF vectors. A file has the licence of its best
+by the cosine of sparse TF-IDF vectors, a long line in overlapping runs of words. A file has the licence of its best
 line. A file without any inherits from the licence file of the nearest folder
 above it.
 """
@@ -26,10 +26,18 @@ TEMPLATES = {
 RIGHTS = r"(?i)licen[cs]|copyright|permission|permitted|redistribut|spdx"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 LEAST_LIKENESS = 0.5
+#: Longer lines are cut into runs of so many words, one every RUN_STEP words, so each wording of up to 17 words is whole in one.
+RUN_WORDS, RUN_STEP = 24, 8
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9.]*[a-z0-9]"), F.lit(0)))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9.]*[a-z0-9]"), F.lit(0))
+
+
+def _runs(words: Column) -> Column:
+    """All words of a short line, or overlapping runs that cover a long one."""
+    last = F.ceil(F.greatest(F.size(words) - RUN_WORDS, F.lit(0)) / RUN_STEP).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(words, k * RUN_STEP + 1, RUN_WORDS))
 
 
 def license_lines(files: DataFrame) -> DataFrame:
@@ -37,21 +45,24 @@ def license_lines(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "said"))
              .filter(F.col("said").rlike(RIGHTS)))
-    said = lines.select("path", "line", F.explode(_terms(F.col("said"))).alias("term")).distinct()
+    runs = (lines.select("path", "line", _words(F.col("said")).alias("words"))
+            .select("path", "line", F.posexplode(_runs(F.col("words"))).alias("run", "words"))
+            .filter(F.array_join("words", " ").rlike(RIGHTS)))
+    said = runs.select("path", "line", "run", F.explode(F.array_distinct("words")).alias("term")).distinct()
     templates = spark.createDataFrame([(name, text) for name, texts in TEMPLATES.items() for text in texts],
                                       "license string, wording string").select(
-        "license", "wording", F.explode(_terms(F.col("wording"))).alias("term"))
+        "license", "wording", F.explode(F.array_distinct(_words(F.col("wording")))).alias("term"))
     rarity = F.log(1 + F.lit(float(sum(map(len, TEMPLATES.values())))) / F.count("*"))
     weights = templates.groupBy("term").agg(rarity.alias("weight"))
     unknown = F.lit(1.0)  # of words that no template has
     vectors = templates.join(weights, "term")
     lengths = vectors.groupBy("license", "wording").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_length"))
     known = said.join(F.broadcast(weights), "term", "left").withColumn("weight", F.coalesce("weight", unknown))
-    sizes = known.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("line_length"))
-    dots = (said.join(F.broadcast(vectors), "term").groupBy("path", "line", "license", "wording")
+    sizes = known.groupBy("path", "line", "run").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("line_length"))
+    dots = (said.join(F.broadcast(vectors), "term").groupBy("path", "line", "run", "license", "wording")
             .agg(F.sum(F.col("weight") ** 2).alias("dot")))
     likeness = F.col("dot") / F.col("line_length") / F.col("template_length")
-    return (dots.join(sizes, ["path", "line"]).join(F.broadcast(lengths), ["license", "wording"])
+    return (dots.join(sizes, ["path", "line", "run"]).join(F.broadcast(lengths), ["license", "wording"])
             .withColumn("likeness", likeness).filter(F.col("likeness") >= LEAST_LIKENESS)
             .groupBy("path", "line").agg(F.max(F.struct("likeness", "license")).alias("best"))
             .select("path", "line", "best.license", "best.likeness"))

@@ -58,6 +58,12 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert near_duplicates.link_near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_equal_parts_have_one_main_component(spark):
+    for order in ([1, 2, 3], [3, 2, 1], [2, 3, 1]):
+        members = spark.createDataFrame([(0, 7, c) for c in order], "band int, value long, component long").coalesce(1)
+        assert [r.main for r in near_duplicates._main_components(members).collect()] == [3]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(9)] + [(None, 3), (7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect())

@@ -148,6 +148,13 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
         F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
 
 
+def _main_components(placed: DataFrame) -> DataFrame:
+    """The component of the largest part of each band that has several; of equal parts, the one with the largest id."""
+    parts = placed.groupBy("band", "value", "component").agg(F.count("*").alias("n"))
+    return (parts.groupBy("band", "value")
+            .agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1"))
+
+
 def _pairs_across(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a band but are still in different components.
 
@@ -157,10 +164,7 @@ def _pairs_across(members: DataFrame, components: DataFrame, percent: int) -> Da
     """
     placed = (members.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
-    parts = placed.groupBy("band", "value", "component").agg(F.count("*").alias("n"))
-    mains = (parts.groupBy("band", "value")
-             .agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).filter("parts > 1"))
-    placed = placed.join(mains, ["band", "value"])
+    placed = placed.join(_main_components(placed), ["band", "value"])
     same_band = F.expr("""one.band = other.band AND one.value = other.value AND one.component <> other.component
         AND (other.component = other.main OR one.set_key < other.set_key)""")
     alike = same_band & may_link("one.", "other.", percent)

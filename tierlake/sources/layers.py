@@ -4,7 +4,7 @@ A table is a folder of immutable versions::
 
     <root>/<layer>/<table>/v00000003/part-*.parquet   data of version 3
     <root>/<layer>/<table>/_commits/v00000003.json    commit record of version 3
-    <root>/<layer>/<table>/_manifest/v00000003.txt     live data files of version 3
+    <root>/<layer>/<table>/_manifest/files.txt        live data files of the current version
 
 Writing a table writes a new version folder and then publishes its commit
 record; the highest committed version is the table's current content. A
@@ -16,25 +16,32 @@ an uncommitted folder that no reader looks at; a later write takes the next
 number.
 
 The commit record names the version's folders (one, or several after an
-append); the data files in them are listed in a plain manifest written with
-every version, so that outside engines can read the current one. Nothing is
-ever overwritten. Commit records may carry properties, such as the run key
-that lets a restarted job skip tables it already finished. Old versions are
-kept until :meth:`TableStore.expire` frees them; this assumes one writer per
-table at a time.
+append or where only some parts were written anew). The current version's data
+files are listed in a plain manifest at a fixed path, for outside engines. It
+is replaced in one step, so they find the old or the new list and never none.
+Data files are never changed. Commit records may carry properties, such as the
+run key that lets a restarted job skip tables it already finished. Old versions
+are kept until :meth:`TableStore.expire` frees them, and
+:meth:`TableStore.erase` takes rows out of all of them; this assumes one writer
+per table at a time.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.sources.storage import Files
 
-_VERSION = re.compile(r"v(\d{8})(\.json|\.txt)?$")
+_VERSION = re.compile(r"v(\d{8})(\.json)?$")
+_PART = re.compile(r"^(?P<root>.*/v\d{8})(/(?P<column>[^/=]+)=[^/]*)?$")
 
 
 @dataclass(frozen=True)
@@ -108,18 +115,20 @@ class TableStore:
         return self.spark.read.schema(c.schema).parquet(*c.folders)
 
     def _next_version(self, loc: str) -> int:
-        taken = self._versions(loc) + self._versions(f"{loc}/_commits") + self._versions(f"{loc}/_manifest")
+        taken = self._versions(loc) + self._versions(f"{loc}/_commits")
         return (max(taken) + 1) if taken else 1
 
     def _commit(self, layer, table, v, folders, schema, props) -> Commit:
-        # The commit record comes last: a version that counts always has its manifest.
         loc = self.location(layer, table)
-        files = [f for folder in folders for f in self.files.list_data_files(folder)]
-        self.files.write_text(f"{loc}/_manifest/v{v:08d}.txt", "".join(f + "\n" for f in files))
         self.files.write_json(f"{loc}/_commits/v{v:08d}.json",
                               {"folders": folders, "props": props, "schema": schema.jsonValue()})
+        self._list_files(layer, table, folders)
         return Commit(layer, table, v, tuple(folders), schema, props)
 
+    def _list_files(self, layer: str, table: str, folders) -> None:
+        listed = "".join(f + "\n" for f in self.files.list_data_files(*folders))
+        self.files.replace_text(self.manifest_path(layer, table), listed)
+
     def _new_folder(self, layer: str, table: str) -> tuple[int, str]:
         loc = self.location(layer, table)
         v = self._next_version(loc)
@@ -147,6 +156,103 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self._commit(layer, table, v, [*c.folders, path], c.schema, c.props | (props or {}))
 
+    def write_parts(self, layer: str, table: str, df: DataFrame, part: str, replaced: set[int]) -> Commit:
+        """Write some parts of a table anew; the new version keeps the folders of all others.
+
+        ``df`` holds the whole content of the parts numbered ``replaced`` in its
+        column ``part``, which is stored in the names of the folders alone.
+        """
+        c = self.current(layer, table)
+        v, path = self._new_folder(layer, table)
+        df.write.mode("errorifexists").partitionBy(part).parquet(path)
+        kept = [f for f in c.folders if int(f.rsplit("=", 1)[1]) not in replaced]
+        fresh = [f"{path}/{part}={n}" for n in sorted(replaced)]
+        return self._commit(layer, table, v, kept + [f for f in fresh if self.files.exists(f)], c.schema, c.props)
+
+    @contextmanager
+    def stage(self, df: DataFrame) -> Iterator[DataFrame]:
+        """The rows of ``df`` from a hidden folder that is deleted afterwards.
+
+        For rows that are costly to compute and needed in several steps.
+        """
+        folder = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        try:
+            df.write.parquet(folder)
+            yield self.spark.read.schema(df.schema).parquet(folder)
+        finally:
+            self.files.delete_folder(folder)
+
+    def erase(self, layer: str, table: str, column: str, values: DataFrame) -> tuple[int, int, list[str]]:
+        """Take the rows whose ``column`` is among ``values`` (one column) out of every version.
+
+        Folders without such rows stay. The others are written anew without
+        them, and then the commit records and the manifest name the new folders.
+        Returns how many rows the current version lost and kept, and the
+        replaced folders that were written by earlier sessions: these are not
+        deleted here and have to be removed by their owner. Replaced and
+        unfinished folders of this store object are deleted.
+        """
+        loc = self.location(layer, table)
+        doomed = values.toDF("__value").where("__value IS NOT NULL").distinct().withColumn("__gone", F.lit(True))
+        commits = [self._committed(layer, table, v) for v in self.versions(layer, table)]
+        rows: dict[str, tuple[int, int]] = {}
+        moved: dict[str, str | None] = {}
+        for c in commits:
+            unseen = [f for f in c.folders if f not in rows]
+            roots: dict[str, list[str]] = {}
+            for folder in unseen:
+                roots.setdefault(_PART.match(folder)["root"], []).append(folder)
+            for root, folders in roots.items():
+                counted = self._count(c.schema, root, folders, column, doomed)
+                rows |= {f: counted.get(f.removeprefix(root), (0, 0)) for f in folders}
+                touched = [f for f in folders if rows[f][0]]
+                if touched:
+                    moved |= self._write_without(c, root, touched, column, doomed)
+        lost, kept = (sum(rows[f][k] for f in commits[0].folders) for k in (0, 1)) if commits else (0, 0)
+        for c in commits if moved else ():
+            folders = [f for f in (moved.get(f, f) for f in c.folders) if f]
+            self.files.replace_json(f"{loc}/_commits/v{c.version:08d}.json",
+                                    {"folders": folders, "props": c.props, "schema": c.schema.jsonValue()})
+            if c is commits[0]:
+                self._list_files(layer, table, folders)
+        left = [f for f in moved if _PART.match(f)["root"] not in self._made]
+        for folder in moved.keys() - set(left):
+            self.files.delete_folder(folder)
+        self._drop_unused(layer, table)
+        return lost, kept, sorted(left)
+
+    def _read_parts(self, schema: T.StructType, root: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+    def _count(self, schema, root, folders, column, doomed) -> dict[str, tuple[int, int]]:
+        """Doomed and other rows of each folder, by what its name adds to ``root``."""
+        part = F.regexp_extract(F.col("_metadata.file_path"), r"/v\d{8}(/[^/=]+=[^/]*)?/[^/]*$", 1)
+        if folders == [root]:
+            part = F.lit("")
+        found = (self._read_parts(schema, root, folders).select(F.col(column).alias("__key"), part.alias("part"))
+                 .join(doomed, F.col("__key") == F.col("__value"), "left").groupBy("part")
+                 .agg(F.count("__gone").alias("gone"), F.count_if(F.col("__gone").isNull()).alias("kept")))
+        return {r.part: (r.gone, r.kept) for r in found.collect()}
+
+    def _write_without(self, c: Commit, root, folders, column, doomed) -> dict[str, str | None]:
+        """Write folders of one version anew without the doomed rows; where each has gone."""
+        _, path = self._new_folder(c.layer, c.table)
+        kept = self._read_parts(c.schema, root, folders).join(doomed, F.col(column) == F.col("__value"), "left_anti")
+        inner = [f.rstrip("/").rsplit("/", 1)[1] for f, is_folder, _ in self.files.list(root) if is_folder and "=" in f.rsplit("/", 1)[1]]
+        writer = kept.write.mode("errorifexists")
+        (writer.partitionBy(inner[0].split("=")[0]) if inner else writer).parquet(path)
+        return {f: new if self.files.exists(new := path + f.removeprefix(root)) else None for f in folders}
+
+    def _drop_unused(self, layer: str, table: str) -> list[str]:
+        """Delete the folders written by this object that no version reads."""
+        live = {_PART.match(f)["root"] for v in self.versions(layer, table)
+                for f in self._committed(layer, table, v).folders}
+        gone = sorted(f for f in self._made - live if f.startswith(f"{self.location(layer, table)}/"))
+        for folder in gone:
+            self.files.delete_folder(folder)
+            self._made.discard(folder)
+        return gone
+
     def expire(self, layer: str, table: str, keep: int = 2) -> list[str]:
         """Delete replaced versions and unfinished writes, keeping the newest ``keep`` versions.
 
@@ -160,30 +266,23 @@ class TableStore:
             if f"{loc}/v{v:08d}" in self._made:
                 # Records go first, so no reader finds a version without its data.
                 self.files.delete(f"{loc}/_commits/v{v:08d}.json")
-                self.files.delete(f"{loc}/_manifest/v{v:08d}.txt")
-        live = {f for v in self.versions(layer, table) for f in self._committed(layer, table, v).folders}
-        gone = sorted(f for f in self._made - live if f.startswith(f"{loc}/"))
-        for folder in gone:
-            self.files.delete_folder(folder)
-            self._made.discard(folder)
-        return gone
+        return self._drop_unused(layer, table)
 
-    def create_if_absent(self, layer: str, table: str, schema: T.StructType) -> Commit:
+    def create_if_absent(self, layer: str, table: str, schema: T.StructType, props: dict | None = None) -> Commit:
         """Commit an empty first version with ``schema`` unless the table exists."""
         c = self.current(layer, table)
         if c is not None:
             return c
-        return self._commit(layer, table, self._next_version(self.location(layer, table)), [], schema, {})
+        return self._commit(layer, table, self._next_version(self.location(layer, table)), [], schema, props or {})
 
-    def manifest_path(self, layer: str, table: str) -> str | None:
-        """Location of the manifest of the current version."""
-        c = self.current(layer, table)
-        return None if c is None else f"{self.location(layer, table)}/_manifest/v{c.version:08d}.txt"
+    def manifest_path(self, layer: str, table: str) -> str:
+        """Where the list of a table's live data files is; the same for all versions."""
+        return f"{self.location(layer, table)}/_manifest/files.txt"
 
     def manifest(self, layer: str, table: str) -> list[str]:
         """Live data files of the table as published in its current manifest."""
         path = self.manifest_path(layer, table)
-        if path is None:
+        if not self.files.exists(path):
             raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
         return [line for line in self.files.read_text(path).splitlines() if line]
 

@@ -18,6 +18,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+RENAMES_OVER_FILES = ("hdfs", "viewfs", "abfs", "abfss")
+"""File systems that replace a file by renaming another over it in one step."""
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (set for local runs if unset)."""
@@ -92,16 +95,17 @@ class Files:
         return [(str(s.getPath().toString()), bool(s.isDirectory()), int(s.getLen()))
                 for s in self._fs(p).listStatus(self._path(p))]
 
-    def list_data_files(self, p: str) -> list[str]:
-        """Data files under a folder at any depth, skipping names that start with ``_`` or ``.``.
+    def list_data_files(self, *folders: str) -> list[str]:
+        """Data files under some folders at any depth, skipping names that start with ``_`` or ``.``.
 
         Spark's own file index does the listing (in parallel for many
         folders, without opening any file), which costs one call per file
         name rather than several per folder entry.
         """
-        if not self.exists(p):
+        found = [p for p in folders if self.exists(p)]
+        if not found:
             return []
-        df = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+        df = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(found)
         return sorted(df.inputFiles())
 
     def publish_folder(self, src: str, dst: str) -> bool:
@@ -146,18 +150,59 @@ class Files:
         object stores, where rename is a copy, the single PUT of the final
         object is itself atomic.
         """
-        fs = self._fs(p)
+        fs = self._plain_fs(p)
         if fs.exists(self._path(p)):
             raise FileExistsError(p)
+        tmp = self._hidden(p)
+        self._create(tmp, text)
+        if not fs.rename(self._path(tmp), self._path(p)) or not fs.exists(self._path(p)):
+            raise OSError(f"could not publish {p}")
+
+    @staticmethod
+    def _hidden(p: str) -> str:
         parent, name = p.rstrip("/").rsplit("/", 1)
-        tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
-        out = fs.create(self._path(tmp), True)
+        return f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+
+    def _plain_fs(self, p: str):
+        """The file system of ``p``; for local disks without checksum files, which would outlive a replaced text."""
+        fs = self._fs(p)
+        return fs.getRawFileSystem() if str(fs.getUri().getScheme()) == "file" else fs
+
+    def _create(self, p: str, text: str) -> None:
+        out = self._plain_fs(p).create(self._path(p), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if not fs.rename(self._path(tmp), self._path(p)) or not fs.exists(self._path(p)):
-            raise OSError(f"could not publish {p}")
+
+    def replace_text(self, p: str, text: str) -> None:
+        """Give a small text file new content while others may be reading it.
+
+        A reader of ``p`` sees the whole old or the whole new text and always
+        finds the file. Local disks and HDFS rename over the old file in one
+        step; an object store shows a new object when it is complete.
+        """
+        fs = self._plain_fs(p)
+        scheme = str(fs.getUri().getScheme())
+        if scheme == "file":
+            tmp = self._hidden(p)
+            self._create(tmp, text)
+            if not fs.rename(self._path(tmp), self._path(p)):
+                raise OSError(f"could not replace {p}")
+        elif scheme in RENAMES_OVER_FILES:
+            tmp = self._hidden(p)
+            self._create(tmp, text)
+            rename = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Options.Rename
+            options = self._spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._spark.sparkContext._jvm.org.apache.hadoop.fs.FileContext
+            context.getFileContext(self._path(p).toUri(), self._conf).rename(self._path(tmp), self._path(p), options)
+        else:
+            self._create(p, text)
+
+    def replace_json(self, p: str, obj) -> None:
+        """Give a small JSON file new content (see :meth:`replace_text`)."""
+        self.replace_text(p, json.dumps(obj, sort_keys=True))
 
     def write_json(self, p: str, obj) -> None:
         """Publish a new small JSON file (see :meth:`write_text`)."""

@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from typing import Callable, Mapping, Sequence
+from typing import Callable, Mapping, Sequence, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ from tierlake.sources.storage import Files, run_folder
 from tierlake.sources.tables import (ENTITY_TABLES, SCHEMAS, check_schema, scan_files,
                                      table_path)
 
+T = TypeVar("T")
+
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 SELF_DESCRIBING = ("parquet", "orc")
@@ -151,7 +153,7 @@ def build_mart_with_sql(spark: SparkSession, store: TableStore, inputs: Sequence
     return save(store, GOLD, mart, run_sql(spark, scan_layer(store, SILVER, inputs), sql), merge, props)
 
 
-def each_table(work: Callable[[str], object], tables: Sequence[str]) -> None:
+def each_table(work: Callable[[T], object], tables: Sequence[T]) -> None:
     """Run one table's write per table, concurrently.
 
     The tables of one layer are independent, so their Spark jobs are

@@ -155,3 +155,22 @@ def test_only_one_strict_json_object_is_decoded(spark):
     got = {r.record_id: r.reason for r in logs.failed_records(rows).collect()}
     assert got == {"0": "bad_json", "1": "bad_json", "2": "bad_json", "3": "missing_message"}
     assert [r.message for r in logs.flatten_events(rows).orderBy("position").collect()] == ["m", None]
+
+
+def test_events_keep_the_types_and_numbers_of_the_json(spark):
+    # Payloads made up for the test: lists hidden in strings, numbers in several spellings, odd values.
+    texts = {
+        "string": '{"messageType": "DATA_MESSAGE", "logEvents": "[{\\"message\\": \\"m\\"}]"}',
+        "strings": '{"messageType": "DATA_MESSAGE", "logEvents": ["{\\"message\\": \\"m\\"}"]}',
+        "numbers": '{"messageType": "DATA_MESSAGE", "logEvents": [{"message": 1.50}, {"message": -0}, {"message": 1E5}]}',
+        "nested": '{"messageType": "DATA_MESSAGE", "logEvents": [{"message": {"a": [1.0, true, null, "é\\n"]}, "timestamp": 99999999999999999}]}',
+        "surrogate": '{"messageType": "DATA_MESSAGE", "logEvents": [{"message": "\\ud800"}]}',
+        "long": '{"messageType": "DATA_MESSAGE", "logEvents": [{"message": "' + "x" * 21_000_000 + '"}]}',
+    }
+    rows = spark.createDataFrame([(k, pack_one(t)) for k, t in texts.items()], "record_id string, data string")
+    got = {r.record_id: (r.reason, r.text if r.record_id != "long" else len(r.text))
+           for r in logs.routed_records(rows).collect()}
+    assert got == {"string": ("missing_events", None), "strings": ("missing_message", None),
+                   "numbers": (None, "1.50\r\n-0\r\n1E5"), "nested": (None, '{"a":[1.0,true,null,"é\\n"]}'),
+                   "surrogate": (None, "?"), "long": (None, 21_000_000)}
+    assert logs.flatten_events(rows.where("record_id = 'nested'")).first().event_ts is None

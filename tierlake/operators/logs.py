@@ -14,8 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.codecs import (BAD_JSON, CORRUPT, base64_line, pack_payload,
-                                       parse_envelope, parse_events, unpack_payload)
+from tierlake.functions.codecs import base64_line, decode_payload, pack_payload
 
 OK = "Ok"
 DROPPED = "Dropped"
@@ -32,23 +31,8 @@ CRLF = "\r\n"
 
 
 def decode_records(records: DataFrame, data_col: str = "data") -> DataFrame:
-    """Add ``__env`` (parsed envelope), ``__events`` (list or NULL), ``__decoded``
-    and ``__decode_failure`` (first failing unpack stage) to each record."""
-    unpacked = records.withColumn("__unpacked", unpack_payload(F.col(data_col)))
-    env = parse_envelope(F.col("__unpacked.text"))
-    with_env = unpacked.withColumn("__env", env)
-    text = F.col("__unpacked.text")
-    # A JSON object: the parser accepted it, and nothing but JSON white space
-    # surrounds its braces (the parser would ignore text after the object).
-    is_object = (text.isNotNull() & F.col("__env").isNotNull()
-                 & F.col(f"__env.{CORRUPT}").isNull()
-                 & text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$"))
-    failure = F.coalesce(F.col("__unpacked.failure"), F.when(~is_object, F.lit(BAD_JSON)))
-    return (with_env
-            .withColumn("__decoded", failure.isNull())
-            .withColumn("__decode_failure", failure)
-            .withColumn("__events", F.when(failure.isNull(), parse_events(F.col("__env.logEvents"))))
-            .drop("__unpacked"))
+    """Add ``__env`` (the fields of :data:`~tierlake.functions.codecs.DECODED`) to each record."""
+    return records.withColumn("__env", decode_payload(F.col(data_col)))
 
 
 def _has_missing_message(events: Column) -> Column:
@@ -57,23 +41,23 @@ def _has_missing_message(events: Column) -> Column:
 
 
 def route(decoded: DataFrame, hook: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Add ``result``, ``reason`` (first failing stage, NULL unless failed) and ``text``
-    (messages joined by CR LF, only for Ok). A ``hook`` turns a record's messages, an
-    array of text, into those to join."""
-    mtype = F.col("__env.messageType")
-    events = F.col("__events")
-    reason = (F.when(F.col("__decode_failure").isNotNull(), F.col("__decode_failure"))
+    """Add ``result``, ``reason`` (first failing stage, NULL unless failed) and, only for Ok,
+    ``messages`` and ``text`` (these joined by CR LF). A ``hook`` turns a record's messages,
+    an array of text, into those to deliver."""
+    mtype = F.col("__env.message_type")
+    events = F.col("__env.events")
+    reason = (F.when(F.col("__env.failure").isNotNull(), F.col("__env.failure"))
               .when(mtype == CONTROL_MESSAGE, F.lit(None))
               .when(mtype.isNull() | (mtype != DATA_MESSAGE), F.lit(UNKNOWN_TYPE))
               .when(events.isNull(), F.lit(MISSING_EVENTS))
               .when(_has_missing_message(events), F.lit(MISSING_MESSAGE)))
-    result = (F.when(F.col("__decoded") & (mtype == CONTROL_MESSAGE), F.lit(DROPPED))
+    result = (F.when(F.col("__env.failure").isNull() & (mtype == CONTROL_MESSAGE), F.lit(DROPPED))
               .when(reason.isNull(), F.lit(OK))
               .otherwise(F.lit(FAILED)))
     messages = F.transform(events, lambda e: e["message"])
-    text = F.when(result == OK, F.array_join(hook(messages) if hook else messages, CRLF))
     return (decoded.withColumn("reason", reason).withColumn("result", result)
-            .withColumn("text", text))
+            .withColumn("messages", F.when(result == OK, hook(messages) if hook else messages))
+            .withColumn("text", F.array_join("messages", CRLF)))
 
 
 def routed_records(records: DataFrame, hook: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -91,21 +75,15 @@ def transform_records(records: DataFrame) -> DataFrame:
 
 def envelope_fields(records: DataFrame) -> DataFrame:
     """Per record: whether it decodes, and its type, group, stream and event count."""
-    d = decode_records(records)
-    ok = F.col("__decoded")
-    return d.select(
-        "record_id", ok.alias("decoded"),
-        F.when(ok, F.col("__env.messageType")).alias("message_type"),
-        F.when(ok, F.col("__env.logGroup")).alias("log_group"),
-        F.when(ok, F.col("__env.logStream")).alias("log_stream"),
-        F.when(ok, F.size(F.col("__events"))).cast("int").alias("event_count"),
-    )
+    events = F.col("__env.events")
+    return decode_records(records).select(
+        "record_id", F.col("__env.failure").isNull().alias("decoded"), "__env.message_type", "__env.log_group",
+        "__env.log_stream", F.when(events.isNotNull(), F.size(events)).cast("int").alias("event_count"))
 
 
 def flatten_events(records: DataFrame) -> DataFrame:
     """One row per event of every decodable record whose logEvents is a list."""
-    d = decode_records(records).where(F.col("__decoded") & F.col("__events").isNotNull())
-    e = d.select("record_id", F.posexplode("__events").alias("position", "e"))
+    e = decode_records(records).select("record_id", F.posexplode("__env.events").alias("position", "e"))
     return e.select(
         "record_id", F.col("position").cast("int").alias("position"),
         F.col("e.id").alias("event_id"),
@@ -244,10 +222,9 @@ def delivery_by_group(records: DataFrame) -> DataFrame:
     """Per envelope log group (NULL when the record does not decode) and routing result:
     records and the events they carry."""
     d = route(decode_records(records))
-    group = F.when(F.col("__decoded"), F.col("__env.logGroup"))
-    return (d.groupBy(group.alias("log_group"), "result")
+    return (d.groupBy(F.col("__env.log_group").alias("log_group"), "result")
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.coalesce(F.sum(F.when(F.col("__events").isNotNull(), F.size("__events"))),
+                 F.coalesce(F.sum(F.when(F.col("__env.events").isNotNull(), F.size("__env.events"))),
                             F.lit(0)).cast("bigint").alias("events")))
 
 

@@ -11,6 +11,7 @@ from tierlake.streaming.ingest import bronze_rows, start_bronze_stream
 from tierlake import DEFAULT_RUN_DATE
 from tierlake.operators import refine
 from tierlake.operators.changes import compact
+from tierlake.operators.processors import process_records
 from tierlake.sources.layers import TableStore
 from tierlake.streaming import upserts
 
@@ -141,3 +142,54 @@ def test_hook_changes_messages_before_they_are_stored(spark, sf001):
         assert "values('" not in masked[row.record_id]
         changed += "values('" in row.payload
     assert changed
+
+
+def _processed(spark, rows, processor, per_batch=1000):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", per_batch)
+    try:
+        records = spark.createDataFrame(rows, "record_id string, data string").coalesce(1)
+        return sorted(((r.record_id, r.result, r.reason, r.text, r.data) for r in process_records(records, processor).collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_processor_answers_are_matched_to_records(spark):
+    import pandas as pd
+    # Answers made up for the test: in another order, missing, twice the same, contradicting, unknown and unreadable.
+    answers = [("same", "Ok", "w6k="), ("ok", "Ok", ""), ("same", "Ok", "w6k="), ("two", "Ok", "YQ=="), ("two", "Dropped", None),
+               ("odd", "Retry", None), ("broken", "Ok", "%"), ("none", "Ok", None), ("bytes", "Ok", "/w=="), ("gone", "Dropped", None)]
+    rows = [(k, "d") for k in ("ok", "same", "same", "two", "odd", "broken", "none", "bytes", "gone", "silent")] + [("silent", None)]
+    found = _processed(spark, rows, lambda batch: pd.DataFrame(answers, columns=["record_id", "result", "data"]))
+    failed = {"two": "contradicting_answers", "odd": "unknown_result", "broken": "unreadable_answer", "none": "unreadable_answer",
+              "bytes": "unreadable_answer", "silent": "unanswered"}
+    want = [(k, "ProcessingFailed", failed[k], None, d) for k, d in rows if k in failed]
+    want += [("ok", "Ok", None, "", None), ("same", "Ok", None, "é", None), ("same", "Ok", None, "é", None), ("gone", "Dropped", None, None, None)]
+    assert found == sorted(want, key=str)
+
+
+def test_processor_error_fails_only_its_batch(spark):
+    def processor(batch):
+        if "bad" in set(batch["record_id"]):
+            raise ValueError("made up for the test")
+        return batch.assign(result="Dropped")
+    found = _processed(spark, [("a", "d"), ("b", "d"), ("bad", "d"), ("c", None)], processor, per_batch=2)
+    assert [(r[0], r[2]) for r in found] == [("a", None), ("b", None), ("bad", "unanswered"), ("c", "unanswered")]
+
+
+def test_default_processor_keeps_error_messages(spark, odd):
+    from tierlake.streaming import jobs
+    records = logs.routed_records(read_table(spark, odd, "log_records"))
+    kept = F.filter("messages", lambda m: m.contains("Error"))
+    want = records.where((F.col("result") == "ProcessingFailed") | (F.size(kept) > 0)).select(
+        "record_id", "result", F.when(F.col("result") == "Ok", F.array_join(kept, "\r\n")).otherwise(F.col("data")))
+    assert rows_of(jobs.record_processor_delivery(spark, odd)) == rows_of(want)
+
+
+def test_delivered_files_have_about_the_set_size(spark, odd):
+    dest = run_folder(spark, "file-size-test")
+    records = read_table(spark, odd, "log_records").repartition(16)
+    delivery.deliver_batch(logs.routed_records(records), dest, 0, file_bytes=100_000)
+    sizes = [len(r.value.encode()) for r in delivery.delivered_text(spark, dest).collect()]
+    assert 1 < len(sizes) <= sum(sizes) / 100_000 + 1 and max(sizes) < 3 * min(sizes)
+    assert rows_of(delivery.delivered(spark, dest)) == rows_of(_batch_expectation(records))
+    assert Files(spark).list(f"{dest}/packed") == []

@@ -56,7 +56,8 @@ def route(decoded: DataFrame, hook: Callable[[Column], Column] | None = None) ->
               .otherwise(F.lit(FAILED)))
     messages = F.transform(events, lambda e: e["message"])
     return (decoded.withColumn("reason", reason).withColumn("result", result)
-            .withColumn("messages", F.when(result == OK, hook(messages) if hook else messages))
+            .withColumn("messages", F.when(result == OK, F.coalesce(F.array_compact(hook(messages)), F.array())
+                                          if hook else messages))
             .withColumn("text", F.array_join("messages", CRLF)))
 
 

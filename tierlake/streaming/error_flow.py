@@ -2,10 +2,9 @@
 
 Each micro-batch keeps the loader's events that contain the term (as the
 log subscription forwards them), packs them into DATA_MESSAGE records of one
-log stream each (events in time order, bounded size), stores the packed
-records, and delivers them through the same routing and delivery as
-:mod:`tierlake.streaming.delivery`. All writes of a batch go to folders named
-by the batch id once, so replaying a batch after a restart reuses its output.
+log stream each (events in time order, bounded size), and delivers them through
+the same routing and delivery as :mod:`tierlake.streaming.delivery`. The packed
+records are not stored; what was delivered is read back from the text files.
 """
 
 from __future__ import annotations
@@ -15,10 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators import logs
-from tierlake.streaming.delivery import (RECEIPTS, deliver_batch, publish_once, read_published,
-                                        with_trigger)
-
-PACKED = "packed"
+from tierlake.streaming.delivery import deliver_batch, delivered_messages, with_trigger
 
 
 def start_error_flow(lines: DataFrame, dest: str, checkpoint: str, term: str = logs.ERROR_TERM,
@@ -27,23 +23,14 @@ def start_error_flow(lines: DataFrame, dest: str, checkpoint: str, term: str = l
     def write(batch: DataFrame, batch_id: int) -> None:
         events = logs.error_events(batch, term)
         packed = logs.pack_events(events, per_record, id_prefix=f"b{batch_id}")
-        packed_path = publish_once(packed, dest, PACKED, batch_id)
-        stored = batch.sparkSession.read.parquet(packed_path)
-        deliver_batch(logs.routed_records(stored), dest, batch_id)
+        deliver_batch(logs.routed_records(packed), dest, batch_id)
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time).start()
 
 
 def delivered_events(spark: SparkSession, dest: str) -> DataFrame:
-    """``(log_stream, event_id, message)`` of every event delivered in an Ok record."""
-    packed = read_published(spark, f"{dest}/{PACKED}",
-                            "record_id string, log_stream string, data string, batch bigint")
-    receipts = read_published(spark, f"{dest}/{RECEIPTS}",
-                              "record_id string, result string, payload string, batch bigint")
-    ok = receipts.where(F.col("result") == logs.OK).select(F.col("record_id").alias("__r"))
-    sent = packed.join(ok, F.col("record_id") == F.col("__r"), "left_semi")
-    events = logs.flatten_events(sent.select("record_id", "data"))
-    return (events.join(sent.select(F.col("record_id").alias("__p"), "log_stream"),
-                        F.col("record_id") == F.col("__p"))
-            .select("log_stream", "event_id", "message"))
+    """``(log_stream, event_id, message)`` of every delivered event, its message cut from the delivered text."""
+    events = F.explode(F.arrays_zip("event_ids", "messages")).alias("e")
+    return (delivered_messages(spark, dest).select("log_stream", events)
+            .select("log_stream", F.col("e.event_ids").alias("event_id"), F.col("e.messages").alias("message")))

@@ -126,7 +126,7 @@ def enrich_left(customers: DataFrame, credit: DataFrame, flights: DataFrame,
     people = customers.select(*PERSON_COLUMNS).join(
         credit_counts, F.col("id") == F.col("credit_key"), "left")
     trips = flights.select(F.col("customer_key").alias("flight_key"), "airport", "airline")
-    joined = left_join_split(people, trips, "id", "flight_key")
+    joined = left_join_split(people, trips, "id", "flight_key", customers)
     return replicate(joined, F.coalesce(F.col("credit_rows"), F.lit(1))).select(*columns)
 
 

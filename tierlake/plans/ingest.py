@@ -13,10 +13,11 @@ from pyspark.sql import types as T
 from tierlake.operators import changes, logs, profiling
 from tierlake.plans.layered import each_table
 from tierlake.plans.quality import required_columns
+from tierlake.sources.catalog import list_tables, publish
 from tierlake.sources.layers import TableStore
 from tierlake.sources.snapshots import LANDING, matching_tables, snapshot
 from tierlake.sources.storage import run_folder
-from tierlake.sources.tables import CUSTOMERS, ENTITY_TABLES, read_checked, read_table
+from tierlake.sources.tables import CUSTOMERS, ENTITY_TABLES, read_checked, read_table, table_path
 
 
 def _landing_counts(store: TableStore, names: Sequence[str]) -> DataFrame:
@@ -56,12 +57,23 @@ def snapshot_matching(spark: SparkSession, store: TableStore, schema_tables: Seq
     return chosen
 
 
+def snapshot_schema(spark: SparkSession, store: TableStore, database: str, pattern: str = "%") -> list[str]:
+    """:func:`snapshot_matching` for a database of Spark's catalog, which lists its tables."""
+    return snapshot_matching(spark, store, list_tables(spark, database),
+                             lambda t: spark.table(f"`{database}`.`{t}`"), pattern)
+
+
 def snapshot_by_pattern(spark: SparkSession, source_dir: str, pattern: str = "%") -> DataFrame:
-    """Snapshot the operational tables whose names match ``pattern`` (``%`` selects all four)."""
+    """Catalog the operational tables as one database, then snapshot those whose names match
+    ``pattern`` (``%`` selects all of them)."""
     store = TableStore(spark, run_folder(spark, "snapshot_by_pattern"))
-    chosen = snapshot_matching(spark, store, ENTITY_TABLES,
-                               lambda t: read_table(spark, source_dir, t), pattern)
-    return _landing_counts(store, chosen)
+    database = store.root.rsplit("/", 1)[-1].replace("-", "_")
+    publish(spark, database, {t: table_path(source_dir, t) for t in ENTITY_TABLES})
+    try:
+        return _landing_counts(store, snapshot_schema(spark, store, database, pattern))
+    finally:
+        # The entries were made above; the files that they point to stay.
+        spark.sql(f"DROP DATABASE `{database}` CASCADE")
 
 
 ACCEPTED_LAYER = "validated"

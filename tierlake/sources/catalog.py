@@ -39,6 +39,11 @@ def publish(spark: SparkSession, database: str, locations: Mapping[str, str]) ->
     return names
 
 
+def list_tables(spark: SparkSession, database: str) -> list[str]:
+    """Names of the tables of a catalog database, without the session's own views."""
+    return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
+
+
 def describe_columns(spark: SparkSession, database: str, tables) -> DataFrame:
     """``(table_name, column_name, data_type, ordinal)`` of catalogued tables."""
     rows = []

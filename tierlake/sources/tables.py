@@ -7,9 +7,8 @@ types of every layer built on it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -121,19 +120,30 @@ def _types(schema: T.StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
-def _check_footers(declared: dict[str, str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs, parquet
-        from pyspark.sql.pandas.types import from_arrow_schema
-        for batch in batches:
-            problems = []
-            for uri in batch["path"]:
-                store, path = fs.FileSystem.from_uri(uri)
-                with store.open_input_file(path) as file:
-                    found = from_arrow_schema(parquet.read_schema(file), prefer_timestamp_ntz=True)
-                problems.append(_differences(_types(found), declared))
-            yield batch.assign(problem=problems).query("problem != ''")
-    return check
+FOOTER_THREADS = 16
+
+
+def _by_footer(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """One of the Parquet ``files`` for each schema that their footers hold.
+
+    Read with the session's own file-system settings, so this works wherever
+    Spark reads, and without a Spark job for each file.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    uri, path = jvm.java.net.URI, jvm.org.apache.hadoop.fs.Path
+    from_path = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath
+    open_file = jvm.org.apache.parquet.hadoop.ParquetFileReader.open
+
+    def schema(file: str) -> tuple[str, str]:
+        at = path(uri(file))
+        reader = open_file(from_path(at, conf))
+        try:
+            return str(reader.getFileMetaData().getSchema().toString()), str(at.toString())
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        return dict(pool.map(schema, files))
 
 
 def check_schema(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet") -> None:
@@ -142,18 +152,16 @@ def check_schema(spark: SparkSession, path: str, declared: T.StructType, fmt: st
     A Parquet read with a declared schema fills a missing column with NULLs
     without complaint, so the schemas in the files' footers are compared with
     the declaration first. Spark looks at one file; where a Parquet table has
-    several, the executors read the footer of each.
+    several, every footer is read and each different schema is checked.
     """
     landed = spark.read.format(fmt).load(path)
-    problem = _differences(_types(landed.schema), _types(declared))
-    if problem:
-        raise SchemaMismatch(f"{path}: {problem}")
     files = landed.inputFiles()
+    schemas = {path: landed.schema}
     if fmt == "parquet" and len(files) > 1:
-        listed = spark.createDataFrame([(f,) for f in files], "path string")
-        for row in listed.mapInPandas(_check_footers(_types(declared)),
-                                      "path string, problem string").take(1):
-            raise SchemaMismatch(f"{row.path}: {row.problem}")
+        schemas |= {file: spark.read.parquet(file).schema for file in _by_footer(spark, files).values()}
+    for where, found in schemas.items():
+        if problem := _differences(_types(found), _types(declared)):
+            raise SchemaMismatch(f"{where}: {problem}")
 
 
 def read_checked(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

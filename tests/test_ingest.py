@@ -71,7 +71,7 @@ def test_snapshot_by_pattern_leaves_the_catalog_as_it_was(spark, sf001):
 
 
 def test_files_are_checked_through_a_path_that_only_spark_reads(spark, sf001):
-    root = run_folder(spark, "view path")
+    root = run_folder(spark, "view-path")
     flight = read_table(spark, sf001, "flight")
     flight.repartition(3).write.parquet(f"{root}/good")
     flight.repartition(2).write.parquet(f"{root}/bad/a")

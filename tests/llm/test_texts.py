@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierlake.llm import (chat, decontamination, domain_scores, fingerprints, licenses, mixing, near_duplicates, perplexity,
+from tierlake.llm import (chat, decontamination, domain_scores, fingerprints, licenses, mixing, near_duplicates, ngram_model, perplexity,
                           secret_scan, toxicity)
 from tierlake.llm.components import connected_components
 from tierlake.llm.fm_index import FMIndex
@@ -235,3 +235,20 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     got = {(r.toxic, r.predicted): r["count"] for r in scored.join(labels, "doc_id").groupBy("toxic", "predicted").count().collect()}
     assert got[1, 1] >= 0.75 * (got[1, 1] + got.get((1, 0), 0)) and got.get((0, 1), 0) <= 0.02 * got[0, 0]
+
+
+def test_losses_sum_the_model_over_whole_texts_however_it_is_sharded(spark, monkeypatch):
+    rng = random.Random(4)
+    said = [None, "", "a", "é" * 5000] + [some_words(rng, rng.randrange(1, 40)) for _ in range(30)]
+    docs, target = frame(spark, said), frame(spark, said[4:12])
+    one = {r["row"]["doc_id"]: (r.n_tokens, r.losses) for r in ngram_model.text_losses(docs, [target, docs]).collect()}
+    monkeypatch.setattr(ngram_model, "SHARD_GRAMS", 150)
+    several = {r["row"]["doc_id"]: (r.n_tokens, r.losses) for r in ngram_model.text_losses(docs, [target, docs], keep_text=True).collect()}
+    table = {r.gram: (r.p0, r.p1) for r in kneser_ney(docs.limit(0).selectExpr("doc_id AS gram"), [
+        ngram_model.count_grams(t) for t in (target, docs)]).collect()}
+    for i, text in enumerate(said):
+        symbols = [EDGE] * (ORDER - 1) + list((text or "").encode())
+        found = [sum(s * SYMBOLS ** (ORDER - 1 - k) for k, s in enumerate(symbols[at:at + ORDER])) for at in range(len(symbols) - ORDER + 1)]
+        want = [-sum(np.log2(table[g][k]) for g in found) / max(1, len(found)) for k in (0, 1)]
+        assert one[i][0] == several[i][0] == len(found)
+        assert one[i][1] == pytest.approx(want, rel=1e-5) and several[i][1] == pytest.approx(want, rel=1e-5)

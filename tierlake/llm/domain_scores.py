@@ -25,4 +25,4 @@ def trusted_domain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's distance to the well-written, harmless documents among those labelled."""
     docs = read_texts(spark, source_dir, "documents").select("doc_id", "text")
     good = read_texts(spark, source_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    return score_against_target(docs, docs.join(good, "doc_id", "left_semi")).select("row.doc_id", F.expr("* EXCEPT (row)"))
+    return score_against_target(docs, docs.join(good.hint("merge"), "doc_id", "left_semi")).select("row.doc_id", F.expr("* EXCEPT (row)"))

@@ -3,8 +3,7 @@
 Texts are read as UTF-8 bytes, and every byte value is a symbol of its own, so
 no characters are taken for each other. The models are tables with a row for
 each n-gram seen; counting, smoothing and looking up are aggregations and joins.
-Texts travel in compressed chunks, and a chunk asks once for each n-gram that
-it holds, however many of its texts do.
+The finished model is brought to the texts in shards of bounded size.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tierlake.llm.tables import keep
 from tierlake.llm.words import Texts, text_blocks
@@ -23,7 +21,8 @@ from tierlake.llm.words import Texts, text_blocks
 ORDER = 4
 EDGE = 256  # the symbol of the places before a text begins
 SYMBOLS = 257
-CHUNK_BYTES = 4 << 20
+#: N-grams that come to the texts at once; about 64 MB for two models.
+SHARD_GRAMS = 4 << 20
 
 
 def grams(block: Texts) -> np.ndarray:
@@ -91,19 +90,32 @@ def kneser_ney(wanted: DataFrame, models: list[DataFrame]) -> DataFrame:
     return found
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` (``row``, ``text``) in compressed chunks of whole texts, each with its distinct ``grams``."""
+def _add_losses(texts: DataFrame, shard: DataFrame, width: int) -> DataFrame:
+    """``texts`` (``row``, ``text``, ``n_tokens``, ``losses``) with the bits of the n-grams in ``shard`` added.
+
+    The shard is small enough for every task to hold it; the texts stay where they are.
+    """
+    table = shard.toArrow().sort_by("gram")
+    numbers, bits = table["gram"].to_numpy(), np.stack([table[f"loss{i}"].to_numpy() for i in range(width)])
+    known = texts.sparkSession.sparkContext.broadcast((numbers, bits))
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packing = pa.ipc.IpcWriteOptions(compression="zstd")
+        numbers, bits = known.value
         for batch in batches:
-            for block in text_blocks(batch.column(1), CHUNK_BYTES):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=packing) as out:
-                    out.write_batch(batch.slice(block.first_row, len(block.offsets) - 1))
-                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                                                  pa.array([np.unique(grams(block))], pa.list_(pa.int64()))], ["docs", "grams"])
-
-    return docs.mapInArrow(work, "docs binary, grams array<long>").withColumn("chunk", F.monotonically_increasing_id())
+            sizes, sums = [np.zeros(0, np.int64)], [np.zeros((0, width))]
+            for block in text_blocks(batch.column(1)):
+                found = grams(block)
+                at = np.minimum(np.searchsorted(numbers, found), len(numbers) - 1)
+                here = numbers[at] == found if len(numbers) else np.zeros(0, bool)
+                totals = [np.concatenate([[0], np.cumsum(np.where(here, one[at], 0), dtype=np.float64)])[block.offsets] for one in bits]
+                sizes.append(np.diff(block.offsets))
+                sums.append(np.diff(totals, axis=1).T)
+            before = np.asarray(batch.column(3).flatten()).reshape(-1, width)
+            edges = np.arange(batch.num_rows + 1, dtype=np.int32) * width
+            losses = pa.ListArray.from_arrays(edges, pa.array((before + np.concatenate(sums)).ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.concatenate(sizes)), losses], batch.schema.names)
+
+    return texts.mapInArrow(work, texts.schema)
 
 
 def text_losses(docs: DataFrame, models: list[DataFrame], keep_text: bool = False) -> DataFrame:
@@ -111,33 +123,21 @@ def text_losses(docs: DataFrame, models: list[DataFrame], keep_text: bool = Fals
 
     ``losses`` has the mean cross-entropy in bits of the text's bytes under a
     model of all texts of each of ``models``; it is 0 for NULL and empty texts.
+    The model's n-grams come to the texts shard by shard, however many there
+    are, so that no text is shuffled.
     """
     width = len(models)
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), F.col("text").cast("string"))
-    schema = StructType([*packed.schema.fields[:1 + keep_text], *StructType.fromDDL("n_tokens long, losses array<double>").fields])
-    chunks = keep(_chunks(packed), "chunks")
-    asked = chunks.select("chunk", F.explode("grams").alias("gram"))
-    chances = kneser_ney(asked.select("gram").distinct(), [count_grams(texts) for texts in models])
+    counts = [count_grams(texts) for texts in models]
+    wanted = count_grams(docs) if all(texts is not docs for texts in models) else counts[0].limit(0)
     bits = [(-F.log2(f"p{i}")).cast("float").alias(f"loss{i}") for i in range(width)]
-    known = (asked.join(chances.select("gram", *bits), "gram").groupBy("chunk")
-             .agg(F.collect_list(F.struct("gram", *[f"loss{i}" for i in range(width)])).alias("known")))
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for blob, table in zip(*batch.columns):
-                rows = pa.ipc.open_stream(blob.as_buffer()).read_next_batch()
-                numbers, *losses = [x.to_numpy() for x in table.values.flatten()] if table.is_valid else [np.zeros(0)] * (1 + width)
-                order = np.argsort(numbers)
-                sizes, means = [np.zeros(0, np.int64)], [np.zeros((0, width))]
-                for block in text_blocks(rows.column(1)):
-                    size = np.diff(block.offsets)
-                    at = order[np.searchsorted(numbers, grams(block), sorter=order)]
-                    totals = [np.concatenate([[0], np.cumsum(loss[at], dtype=np.float64)])[block.offsets] for loss in losses]
-                    sizes.append(size)
-                    means.append(np.diff(totals, axis=1).T / np.maximum(size, 1)[:, None])
-                edges = np.arange(rows.num_rows + 1, dtype=np.int32) * width
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[:1 + keep_text], pa.array(np.concatenate(sizes)),
-                     pa.ListArray.from_arrays(edges, pa.array(np.concatenate(means).ravel()))], schema.names)
-
-    return chunks.select("chunk", "docs").join(known, "chunk", "left").select("docs", "known").mapInArrow(work, schema)
+    model = keep(kneser_ney(wanted.select("gram"), counts).select("gram", *bits), "model")
+    shards = 1 + model.count() // SHARD_GRAMS
+    texts = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), F.col("text").cast("string"),
+        F.lit(0).cast("long").alias("n_tokens"), F.array_repeat(F.lit(0.0), width).alias("losses"))
+    for k in range(shards):
+        texts = _add_losses(texts, model.filter(F.pmod(F.xxhash64("gram"), F.lit(shards)) == k), width)
+        if k < shards - 1:
+            texts = keep(texts, "partly-scored")
+    return texts.select("row", *["text"] * keep_text, "n_tokens", F.transform(
+        "losses", lambda total: total / F.greatest("n_tokens", F.lit(1))).alias("losses"))

@@ -57,7 +57,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, keep_text: bool = Fal
     trusted: nothing speaks against them.
     """
     chosen = trusted_ids.select("doc_id").distinct()
-    trusted = docs.join(chosen, "doc_id", "left_semi")
+    # Always a shuffle: where trusted ids just fit a broadcast, ten times as many would not.
+    trusted = docs.join(chosen.hint("merge"), "doc_id", "left_semi")
     scored = keep(text_losses(docs, [trusted], keep_text).withColumn("loss", F.col("losses")[0])
                   .withColumn("length_class", _length_class("n_tokens")), "scores")
     examples = scored.select("row.doc_id", "row.lang", "n_tokens", "loss", "length_class").join(

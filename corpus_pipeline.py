@@ -29,7 +29,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop texts whose perplexity lies outside the limits of their language."""
     judged = judge_quality(docs, trusted_labels(spark, source_dir), keep_text=True).filter("good")
-    return judged.select(*["text" if c == "text" else f"row.{c}" for c in docs.columns])
+    return judged.select(*["text" if c == "text" else f"row.`{c}`" for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Choose documents by the target weights of languages and sources; ``epoch`` counts repeats."""
-    return mix_sources(docs.withColumn("domain", source_family()), ["domain", "lang", "source"],
-                       {"lang": LANGUAGE_WEIGHTS})
+    named = docs.withColumn("source family", source_family())
+    return mix_sources(named, ["source family", "lang", "source"], {"lang": LANGUAGE_WEIGHTS}).drop("source family")
 
 
 STAGES = [

@@ -252,3 +252,37 @@ def test_losses_sum_the_model_over_whole_texts_however_it_is_sharded(spark, monk
         want = [-sum(np.log2(table[g][k]) for g in found) / max(1, len(found)) for k in (0, 1)]
         assert one[i][0] == several[i][0] == len(found)
         assert one[i][1] == pytest.approx(want, rel=1e-5) and several[i][1] == pytest.approx(want, rel=1e-5)
+
+
+LICENSE_LINES = {
+    "Licensed under the GNU General Public License, version 2": "GPL-2.0", "# This file is under the GPLv3 license": "GPL-3.0",
+    "Licensed under the GNU General Public License v3.0": "GPL-3.0", "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+    "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1", "Licensed under the LGPL v3": "LGPL-3.0",
+    "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+    "Licensed under the Apache Software License, Version 1.1": "Apache-1.1", "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+    "Licensed under the Eclipse Public License 2.0": "EPL-2.0", "Released under the ISC License": "ISC", "Released under the MIT License": "MIT",
+    "Licensed under the BSD 2-Clause License": "BSD-2-Clause", "Licensed under the BSD 3-Clause License": "BSD-3-Clause",
+    "Subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 1.1": "MPL-1.1",
+    "This work is not released under the MIT license": None, "Licensed under the Artistic License 2.0": None, "Copyright 2020 by us, all rights reserved": None,
+    "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0", "SPDX-License-Identifier: Zlib": "Zlib",
+}
+
+
+def test_neighbouring_licenses_are_told_apart(spark):
+    files = spark.createDataFrame(list(LICENSE_LINES.items()), "text string, path2 string").select(F.col("text").alias("path"), "text")
+    assert {r.path: r.license for r in licenses.find_licenses(files).collect()} == LICENSE_LINES
+
+
+def test_mixing_its_own_output_and_keeping_null_apart(spark):
+    docs = spark.createDataFrame([(i, "w " * 10, None if i % 2 else "", 7) for i in range(400)], "doc_id long, text string, `a.b` string, epoch int")
+    once = mixing.mix_sources(docs, ["a.b"], {"a.b": {"": 3.0}}, budget_share=0.4)
+    assert {r["a.b"]: r["count"] for r in once.groupBy("`a.b`").count().collect()} == pytest.approx({"": 120, None: 40}, abs=1)
+    assert once.columns == ["doc_id", "text", "a.b", "epoch"] and mixing.mix_sources(once, ["a.b"]).columns == once.columns
+
+
+def test_hits_keep_negative_item_ids_and_null(spark):
+    words = " ".join(f"word{i}" for i in range(30))
+    items = spark.createDataFrame([(-7, words), (None, words)], "item_id long, text string")
+    found = decontamination.find_passages(frame(spark, [words, "other"]), items).collect()
+    assert [{h["item"] for h in r.hits} for r in sorted(found, key=lambda r: r["row"]["doc_id"])] == [{-7, None}, set()]

@@ -127,7 +127,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, keep_text
     found, earlier = docs, []
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        ids = np.array([-1 if r.item_id is None else r.item_id for r in part], np.int64)
+        ids = pa.array([r.item_id for r in part], pa.int64())
         sent = docs.sparkSession.sparkContext.broadcast((collect_passages([r.text for r in part], window), ids))
 
         def work(column: pa.Array, sent=sent) -> list[pa.Array]:
@@ -141,8 +141,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, keep_text
                 base += len(n)
             hits = np.concatenate([np.zeros((0, 6), np.int64), *hits])
             edges = np.searchsorted(hits[:, 0], np.arange(base + 1)).astype(np.int32)
-            columns = [pa.array(hits[:, k]) for k in range(1, 5)] + [
-                pa.array(ids[hits[:, 5]] if len(hits) else hits[:, 5], mask=ids[hits[:, 5]] < 0 if len(hits) else None)]
+            columns = [pa.array(hits[:, k]) for k in range(1, 5)] + [ids.take(pa.array(hits[:, 5]))]
             spans = pa.StructArray.from_arrays(columns, ["first", "last", "start", "end", "item"])
             return [pa.array(np.concatenate([np.zeros(0, np.int64), *counts])), pa.ListArray.from_arrays(edges, spans)]
 

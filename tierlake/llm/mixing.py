@@ -55,6 +55,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: dict[str, dict[
                 budget_share: float = 0.5, most_epochs: int = 2, seed: int = 1) -> DataFrame:
     """Rows of ``docs`` in the target mix, with ``epoch``: a row that is repeated comes once per epoch.
 
+    A column ``epoch`` that ``docs`` already has is replaced.
+
     ``levels`` names the columns from the top of the tree to its leaves; NULL
     counts as a group of its own. The budget is a share of all tokens (runs of
     characters other than white space). No leaf gives more than
@@ -62,12 +64,13 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: dict[str, dict[
     ids stay together; texts without tokens cost nothing and come with the rest.
     """
     names = [f"level_{k}" for k in range(len(levels))]
-    groups = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(n) for c, n in zip(levels, names)]
+    # A mark before each value keeps NULL apart from empty text.
+    groups = [F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), F.lit("")).alias(n) for c, n in zip(levels, names)]
     sizes = keep(docs.select(*groups, F.col("doc_id"), F.coalesce(
         F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens")), "token-counts")
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     total = sizes.agg(F.sum("tokens")).first()[0] or 0
-    by_name = {n: (weights or {}).get(c, {}) for c, n in zip(levels, names)}
+    by_name = {n: {f"={value}": w for value, w in (weights or {}).get(c, {}).items()} for c, n in zip(levels, names)}
     plan = keep(leaf_budgets(leaves, names, total * budget_share, by_name, most_epochs).join(leaves, names).select(
         *names, F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)) + 1e-9).alias("whole"),
         (F.col("budget") % F.greatest("tokens", F.lit(1))).alias("rest")), "leaf-plan")
@@ -85,7 +88,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: dict[str, dict[
             .groupBy(*names).agg(F.min(F.when(F.col("upto") > F.col("rest"), F.col("place"))).alias("end")))
     plan = keep(plan.join(ends, names, "left"), "leaf-ends")
 
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *groups, F.col("doc_id"))
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "epoch"]).alias("row"), *groups, F.col("doc_id"))
     begun = (F.col("rest") > 0) & (F.col("end").isNull() | (F.xxhash64(F.lit(seed), "whole", "doc_id") < F.col("end")))
     epochs = F.col("whole").cast("int") + begun.cast("int")
     taken = row.join(plan, names).withColumn("epochs", epochs).filter("epochs > 0")

@@ -193,3 +193,10 @@ def test_delivered_files_have_about_the_set_size(spark, odd):
     assert 1 < len(sizes) <= sum(sizes) / 100_000 + 1 and max(sizes) < 3 * min(sizes)
     assert rows_of(delivery.delivered(spark, dest)) == rows_of(_batch_expectation(records))
     assert Files(spark).list(f"{dest}/packed") == []
+
+
+def test_batches_without_text_read_as_no_messages(spark):
+    dest = run_folder(spark, "no-text-test")
+    records = spark.createDataFrame([("r", None)], "record_id string, data string")
+    delivery.deliver_batch(logs.routed_records(records), dest, 0)
+    assert [tuple(r) for r in delivery.delivered(spark, dest).collect()] == [("r", "ProcessingFailed", None)]

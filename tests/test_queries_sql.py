@@ -2,7 +2,8 @@
 
 import pytest
 
-from tierlake.plans import analytics, changes, ingest, layered, logs, merging, quality, refining, serving
+from tierlake.plans import (analytics, backfill, changes, holders, ingest, layered, logs, merging, quality, refining, restore,
+                            serving)
 from tierlake.streaming import ingest as stream_ingest
 from tierlake.streaming import jobs as stream_jobs
 
@@ -49,6 +50,7 @@ CASES = [
     (analytics.stale_change_rows, analytics.STALE_CHANGES_SQL),
     (analytics.mart_hot_keys, analytics.MART_HOT_KEYS_SQL),
     (changes.customer_change_history, changes.CUSTOMER_HISTORY_SQL),
+    (holders.credit_holder_links, holders.CREDIT_HOLDERS_SQL),
 ]
 
 STORED_CASES = [
@@ -67,6 +69,8 @@ STORED_CASES = [
     (merging.gold_incremental_refresh, merging.GOLD_INCREMENTAL_SQL),
     (layered.gold_mart_from_user_sql, layered.SEGMENT_CUSTOMERS_SQL),
     (changes.snapshot_change_capture, changes.SNAPSHOT_CHANGES_SQL),
+    (backfill.mart_backfill, backfill.MONTHLY_FLIGHT_MARTS_SQL),
+    (restore.lake_restore, restore.RESTORED_ROWS_SQL),
     (logs.recover_rejected_rows, logs.RECOVERED_ROWS_SQL),
     (stream_jobs.streaming_customer_upserts, changes.REFINED_CURRENT_CUSTOMERS_SQL),
     (stream_jobs.error_log_end_to_end, stream_jobs.DELIVERED_ERROR_EVENTS_SQL),

@@ -71,6 +71,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.files = Files(spark)
         self._made: set[str] = set()
+        self._restored: set[str] = set()
 
     def location(self, layer: str, table: str) -> str:
         """Folder of a layer table."""
@@ -110,9 +111,40 @@ class TableStore:
         c = self._committed(layer, table, version) if version else self.current(layer, table)
         if c is None:
             raise FileNotFoundError(f"table {layer}/{table} does not exist under {self.root}")
-        if not c.folders:
-            return self.spark.createDataFrame([], c.schema)
-        return self.spark.read.schema(c.schema).parquet(*c.folders)
+        return self._read(c.schema, c.folders)
+
+    def _read(self, schema: T.StructType, folders) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def differing(self, layer: str, table: str, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the current and of an earlier version, both without the folders that they share."""
+        now, then = self.current(layer, table), self._committed(layer, table, version)
+        return (self._read(now.schema, [f for f in now.folders if f not in then.folders]),
+                self._read(then.schema, [f for f in then.folders if f not in now.folders]))
+
+    def restore(self, layer: str, table: str, version: int) -> Commit:
+        """Make an earlier version's content current again, as a new version of the same folders."""
+        c = self._committed(layer, table, version)
+        loc = self.location(layer, table)
+        v = self._next_version(loc)
+        self._restored.add(f"{loc}/v{v:08d}")
+        return self._commit(layer, table, v, list(c.folders), c.schema, c.props)
+
+    def record_run(self) -> int:
+        """Note the current versions of all tables as what one complete run left; its number, from 1."""
+        run = 1 + len(self.files.list(f"{self.root}/_runs"))
+        current = [[layer, table, self.current(layer, table).version] for layer, table in self.tables()]
+        self.files.write_json(f"{self.root}/_runs/{run:08d}.json", {"tables": current})
+        return run
+
+    def run_versions(self, run: int) -> dict[tuple[str, str], int]:
+        """``(layer, table)`` and version of every table that a recorded run left."""
+        path = f"{self.root}/_runs/{run:08d}.json"
+        if not self.files.exists(path):
+            raise FileNotFoundError(f"no run {run} is recorded under {self.root}")
+        return {(layer, table): version for layer, table, version in self.files.read_json(path)["tables"]}
 
     def _next_version(self, loc: str) -> int:
         taken = self._versions(loc) + self._versions(f"{loc}/_commits")
@@ -263,7 +295,7 @@ class TableStore:
         """
         loc = self.location(layer, table)
         for v in self.versions(layer, table)[max(keep, 1):]:
-            if f"{loc}/v{v:08d}" in self._made:
+            if f"{loc}/v{v:08d}" in self._made | self._restored:
                 # Records go first, so no reader finds a version without its data.
                 self.files.delete(f"{loc}/_commits/v{v:08d}.json")
         return self._drop_unused(layer, table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -156,7 +157,24 @@ def test_fingerprint_search_matches_brute_force(spark, limits, radius):
     df = spark.createDataFrame([(p,) for p in prints], "fingerprint array<long>")
     apart = lambda a, b: sum(bin((x ^ y) & (2 ** 64 - 1)).count("1") for x, y in zip(a, b))
     want = {(tuple(a), tuple(b)) for a in prints for b in prints if 0 < apart(a, b) <= radius}
-    assert {(tuple(r.query), tuple(r.match)) for r in fingerprints.fingerprints_nearby(df, df, **limits).collect()} == want
+    found = [(tuple(r.query), tuple(r.match)) for r in fingerprints.fingerprints_nearby(df, df, **limits).collect()]
+    assert set(found) == want and len(found) == len(want)
+    counts = {tuple(r.fingerprint): r.n_near for r in fingerprints.count_nearby(df, df, **limits).collect()}
+    assert counts == Counter(query for query, _ in want)
+    assert fingerprints.count_nearby(df.limit(0), df, **limits).count() == fingerprints.count_nearby(df, df.limit(0), **limits).count() == 0
+
+
+def test_fingerprint_search_in_small_steps(monkeypatch):
+    monkeypatch.setattr(fingerprints, "ASKED_AT_ONCE", 7)
+    monkeypatch.setattr(fingerprints, "CANDIDATES_AT_ONCE", 11)
+    draw = np.random.default_rng(4)
+    prints = np.repeat(draw.integers(0, 1 << 63, (5, 4), np.uint64), 12, axis=0)
+    for row in prints:
+        for bit in draw.integers(0, 256, draw.integers(0, 24)):
+            row[bit // 64] ^= np.uint64(1) << np.uint64(bit % 64)
+    apart = np.bitwise_count(prints[:, None] ^ prints).sum(axis=2)
+    found = np.concatenate([near for _, near in fingerprints.nearby(prints, prints, 31, 16)])
+    assert (found == ((apart > 0) & (apart <= 31))).all() and found.any()
 
 
 def test_copies_with_one_changed_word_are_nearby(spark):

@@ -51,6 +51,7 @@ CASES = [
     (analytics.mart_hot_keys, analytics.MART_HOT_KEYS_SQL),
     (changes.customer_change_history, changes.CUSTOMER_HISTORY_SQL),
     (holders.credit_holder_links, holders.CREDIT_HOLDERS_SQL),
+    (logs.personal_data_in_logs, logs.PERSONAL_DATA_SQL),
 ]
 
 STORED_CASES = [

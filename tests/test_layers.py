@@ -1,5 +1,8 @@
 """Versioned layer tables, manifests, the layered job, resume and the daily replay."""
 
+from collections import Counter
+from datetime import date, datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +102,24 @@ def test_daily_replay_stores_each_day_and_restarts_after_the_last(spark, sf001):
         assert rows_of(store.read("operational", "customers", version)) == rows_of(want)
 
 
+def test_daily_replay_rewrites_rows_only_around_their_changes(spark):
+    store = _store(spark, "replay-parts-test")
+    # Made up for the test: 500 rows, of which ids 0 to 9 change on some of 11 uneven days; id 1000 is new.
+    stored = {n: "old" for n in range(500)}
+    days = [date(2026, 1, 30) + timedelta(days=d) for d in (0, 1, 2, 3, 5, 8, 9, 31, 32, 40, 100)]
+    rows = [(i, "D" if (i + k) % 4 == 3 else "U", f"{i} on {k}", datetime(day.year, day.month, day.day, 12))
+            for k, day in enumerate(days) for i in (*range(10), 1000) if (i * 7 + k * 5) % 3 == 0]
+    store.write("operational", "t", spark.createDataFrame(list(stored.items()), "id long, name string"))
+    merging.replay_daily(store, "t", spark.createDataFrame(rows, "id long, op string, name string, updated_at timestamp_ntz"))
+    for version, day in enumerate(days, 2):
+        for i, op, name, _ in (r for r in rows if r[3].date() == day):
+            stored.pop(i, None) if op == "D" else stored.update({i: name})
+        assert rows_of(store.read("operational", "t", version)) == Counter(stored.items())
+    written = spark.read.option("recursiveFileLookup", True).schema("id long").parquet(
+        *[f"{store.location('operational', 't')}/v{v:08d}" for v in range(2, len(days) + 2)])
+    assert written.where("id >= 10 AND id < 1000").count() == 490
+
+
 def test_expiry_keeps_the_newest_versions_and_what_they_read(spark):
     store = _store(spark, "expiry-test")
     for n in (1, 2, 3):

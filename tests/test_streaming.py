@@ -1,5 +1,8 @@
 """Streams: delivery equals the batch transform, restarts deliver exactly once."""
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tierlake.operators import logs
@@ -200,3 +203,21 @@ def test_batches_without_text_read_as_no_messages(spark):
     records = spark.createDataFrame([("r", None)], "record_id string, data string")
     delivery.deliver_batch(logs.routed_records(records), dest, 0)
     assert [tuple(r) for r in delivery.delivered(spark, dest).collect()] == [("r", "ProcessingFailed", None)]
+
+
+def _python_bytes(function, *arrays):
+    """The result of an Arrow function, and how much memory its Python objects took at most."""
+    tracemalloc.start()
+    try:
+        return function(*arrays), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_delivered_text_is_cut_without_python_text():
+    # Messages made up for the test: several bytes a character, line breaks inside, empty ones and records without any.
+    records = [["é✈\r\n😀" * 400, "", "x\r\n"] * 50, [], [""], [], ["a" * 100_000]]
+    text = "".join("\r\n".join(r) + "\r\n" for r in records)
+    lengths = pa.array([[[len(m.encode()) for m in r] for r in records], [[]], []], pa.list_(pa.list_(pa.int32())))
+    cut, most = _python_bytes(delivery._cut.func, pa.array([text, "\r\n", ""]), lengths)
+    assert cut.to_pylist() == [records, [[]], []] and most < len(text.encode()) / 4

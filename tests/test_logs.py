@@ -4,8 +4,10 @@ import base64
 import gzip
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tierlake.functions import codecs
 from tierlake.functions.codecs import pack_one, unpack_one
 from tierlake.operators import logs
 
@@ -174,3 +176,17 @@ def test_events_keep_the_types_and_numbers_of_the_json(spark):
                    "numbers": (None, "1.50\r\n-0\r\n1E5"), "nested": (None, '{"a":[1.0,true,null,"é\\n"]}'),
                    "surrogate": (None, "?"), "long": (None, 21_000_000)}
     assert logs.flatten_events(rows.where("record_id = 'nested'")).first().event_ts is None
+
+
+def test_records_are_decoded_in_small_groups():
+    import tracemalloc
+    # Made up for the test: records that are far smaller packed than unpacked.
+    event = {"id": "e", "timestamp": 1, "message": "é" * 20_000}
+    packed = codecs.pack_one(json.dumps({"messageType": "DATA_MESSAGE", "logEvents": [event]}, ensure_ascii=False))
+    tracemalloc.start()
+    found = codecs.decode_payload.func(pa.array([packed] * 1000 + [None]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1001 and found[999].as_py()["events"][0]["message"] == event["message"]
+    assert found[1000].as_py()["failure"] == codecs.NULL_DATA and most < 10_000_000
+    assert len(codecs.decode_payload.func(pa.array([], pa.string()))) == 0

@@ -1,10 +1,13 @@
 """Streams: delivery equals the batch transform, restarts deliver exactly once."""
 
+import json
 import tracemalloc
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tierlake.functions import codecs
 from tierlake.operators import logs
 from tierlake.sources.storage import Files, run_folder
 from tierlake.sources.tables import read_table
@@ -221,3 +224,18 @@ def test_delivered_text_is_cut_without_python_text():
     lengths = pa.array([[[len(m.encode()) for m in r] for r in records], [[]], []], pa.list_(pa.list_(pa.int32())))
     cut, most = _python_bytes(delivery._cut.func, pa.array([text, "\r\n", ""]), lengths)
     assert cut.to_pylist() == [records, [[]], []] and most < len(text.encode()) / 4
+
+
+def test_delivered_records_are_read_back_without_python(spark):
+    dest = run_folder(spark, "read-back-test")
+    # Messages made up for the test: several bytes a character, line breaks inside, empty ones and records without any.
+    made_up = {"a": ["é✈\r\n😀", "", "x\r\n"], "b": [], "c": [""], "d": ["", ""], "é": ["\r", "plain"]}
+    packed = [(k, codecs.pack_one(json.dumps({"messageType": logs.DATA_MESSAGE, "logEvents": [{"message": m} for m in ms]})))
+              for k, ms in made_up.items()]
+    records = spark.createDataFrame(packed * 2, "record_id string, data string")
+    delivery.deliver_batch(logs.routed_records(records), dest, 0, file_bytes=40)
+    found = delivery.delivered(spark, dest)
+    assert rows_of(found) == Counter({(k, logs.OK, "\r\n".join(ms)): 2 for k, ms in made_up.items()})
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    messages = delivery.delivered_messages(spark, dest).select("record_id", "messages")
+    assert rows_of(messages) == Counter({(k, tuple(ms)): 2 for k, ms in made_up.items()})
